@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.functions import stock
 from circulation.functions.loans import open_loans
+from circulation.functions.ranking import with_positions
 
 
 def apply_borrows(db) -> DataFrame:
@@ -83,8 +84,8 @@ def apply_returns(db) -> ReturnsResult:
 
     With start stock `s` and total `t`, the first `t - s` events of a book are
     accepted. Counts come from a partial aggregate; the per-event decision
-    uses the event's rank, computed as (events of the book in earlier chunks)
-    plus (rank inside its own chunk), so no window spans a whole book.
+    uses the event's rank within its book from `with_positions`, so no window
+    spans a whole book.
     """
     qualifying = (
         db["stock_feed"]
@@ -96,27 +97,18 @@ def apply_returns(db) -> ReturnsResult:
         .select("seq", "book_id", "transaction_id")
     )
     books = _book_stock(db)
-    events = _chunked(qualifying).dropDuplicates(["seq"]).join(books.select("book_id"), "book_id", "left_semi")
-    per_chunk = events.groupBy("book_id", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    before = per_chunk.withColumn(
-        "before",
-        F.coalesce(
-            F.sum("n").over(Window.partitionBy("book_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
+    events = qualifying.dropDuplicates(["seq"]).join(books.select("book_id"), "book_id", "left_semi")
     ranked = (
-        events.withColumn("rank_in_chunk", F.row_number().over(Window.partitionBy("book_id", "chunk").orderBy("seq")))
-        .join(before.select("book_id", "chunk", "before"), ["book_id", "chunk"])
+        with_positions(events, ["seq"], ["book_id"], "rank")
         .join(books, "book_id")
         .select(
             "seq",
             "book_id",
             "transaction_id",
-            ((F.col("before") + F.col("rank_in_chunk")) <= (F.col("total_copies") - F.col("start"))).alias("accepted"),
+            (F.col("rank") <= (F.col("total_copies") - F.col("start"))).alias("accepted"),
         )
     )
-    counts = per_chunk.groupBy("book_id").agg(F.sum("n").alias("n"))
+    counts = events.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
     accepted = F.least(F.col("n"), F.greatest(F.col("total_copies") - F.col("start"), F.lit(0))).cast("long")
     result = counts.join(books, "book_id").select(
         "book_id",
