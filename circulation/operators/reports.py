@@ -99,9 +99,9 @@ FROM l JOIN members m ON m.member_id = l.member_id JOIN books b ON b.book_id = l
 """
 
 
-def fines_due(db, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Fine accruing on each open loan: days overdue times the member's current
-    tier daily rate, exact decimal, zero fines kept."""
+def fines_due_rows(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open loans whose member, tier and book exist, with `member_id` and the
+    fine accruing at `as_of`."""
     loans = open_loans(db["loan_records"], "transaction_id", "member_id", "book_id", "due_date")
     tiers = small(db["member_types"].select("type_id", "fine_per_day"), "member_types")
     return (
@@ -110,6 +110,7 @@ def fines_due(db, as_of=DEFAULT_AS_OF) -> DataFrame:
         .join(db["books"].select("book_id", "title"), "book_id")
         .select(
             "transaction_id",
+            "member_id",
             "member_number",
             "member_name",
             "title",
@@ -119,6 +120,14 @@ def fines_due(db, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def fines_due(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fine accruing on each open loan: days overdue times the member's current
+    tier daily rate, exact decimal, zero fines kept."""
+    return fines_due_rows(db, as_of).select(
+        "transaction_id", "member_number", "member_name", "title", "due_date", "fine_due"
+    )
+
+
 FINES_DUE_SQL = """
 WITH l AS (SELECT DISTINCT * FROM loan_records
            WHERE lower(transaction_type) = 'borrow' AND return_date IS NULL)
