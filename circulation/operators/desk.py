@@ -127,15 +127,9 @@ def new_loan_rows(requests: DataFrame, today, default_days: int = DEFAULT_LOAN_D
     )
 
 
-def process_loans(db, borrow_requests: DataFrame, today, now=None, default_days: int = DEFAULT_LOAN_DAYS) -> LoanBatch:
-    """Record resolved borrow requests as loans dated `today` and due after
-    `loan_days` (or `default_days`), keyed above the largest transaction id
-    in request-id order; then lower each book's stock by its new loans,
-    stopping at zero (a borrow at zero stock is still recorded)."""
-    loans = db["loan_records"]
-    rows = assign_ids(loans, new_loan_rows(borrow_requests, today, default_days), "transaction_id", ["request_id"])
-    ts = F.lit(now).cast("timestamp") if now is not None else as_date(today).cast("timestamp")
-    as_table = rows.select(
+def as_loan_rows(rows: DataFrame, ts: Column) -> DataFrame:
+    """New loans in the loan table's columns, with the declared defaults."""
+    return rows.select(
         "transaction_id",
         "member_id",
         "book_id",
@@ -148,19 +142,32 @@ def process_loans(db, borrow_requests: DataFrame, today, now=None, default_days:
         F.lit(None).cast("string").alias("notes"),
         ts.alias("created_at"),
     )
-    n = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
-    b = db["books"]
-    books = (
-        b.join(n, "book_id", "left")
+
+
+def lower_stock(books: DataFrame, new_loans: DataFrame) -> DataFrame:
+    """Books with one copy taken per new loan, stopping at zero."""
+    n = new_loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        books.join(n, "book_id", "left")
         .withColumn(
             "available_copies",
             F.when(F.col("_n").isNull(), F.col("available_copies")).otherwise(
                 F.greatest(F.col("available_copies") - F.col("_n"), F.lit(0))
             ),
         )
-        .select(*b.columns)
+        .select(*books.columns)
     )
-    return LoanBatch(loans=rows, loan_table=loans.unionByName(as_table), books=books)
+
+
+def process_loans(db, borrow_requests: DataFrame, today, now=None, default_days: int = DEFAULT_LOAN_DAYS) -> LoanBatch:
+    """Record resolved borrow requests as loans dated `today` and due after
+    `loan_days` (or `default_days`), keyed above the largest transaction id
+    in request-id order; then lower each book's stock by its new loans,
+    stopping at zero (a borrow at zero stock is still recorded)."""
+    loans = db["loan_records"]
+    rows = assign_ids(loans, new_loan_rows(borrow_requests, today, default_days), "transaction_id", ["request_id"])
+    ts = F.lit(now).cast("timestamp") if now is not None else as_date(today).cast("timestamp")
+    return LoanBatch(loans=rows, loan_table=loans.unionByName(as_loan_rows(rows, ts)), books=lower_stock(db["books"], rows))
 
 
 @dataclass

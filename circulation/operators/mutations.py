@@ -219,9 +219,10 @@ class UpdateResult:
 
 
 def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
-    """Keyed update: `changes` holds the key and the columns to set. A change
-    that would break a row-local rule is refused and reported; `updated_at`
-    moves to `now` only on rows where a value actually changed."""
+    """Keyed update: `changes` holds the key (unique per change) and the
+    columns to set. A change that would introduce a row-local violation is
+    refused and reported; `updated_at` moves to `now` only on rows where a
+    value actually changed."""
     s = spec(table)
     key = list(s.key)
     cols = [c for c in changes.columns if c not in key]
@@ -234,7 +235,11 @@ def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
             c, F.when(F.col("_hit"), F.col(f"_new_{c}").cast(s.column(c).dtype)).otherwise(F.col(c))
         )
     local = [r for k in ROW_LOCAL for r in ROW_LOCAL[k](s)]
-    candidate = candidate.withColumn("reasons", F.array_compact(F.array(*local)))
+    before = joined.select(*key, F.array_compact(F.array(*local)).alias("_before"))
+    candidate = candidate.withColumn("_after", F.array_compact(F.array(*local))).join(before, key)
+    # A change is refused only for violations it introduces; a rule the
+    # stored row already broke does not block changing another column.
+    candidate = candidate.withColumn("reasons", F.array_except("_after", "_before"))
     bad = F.col("_hit") & (F.size("reasons") > 0)
     changed = None
     for c in cols:
