@@ -45,3 +45,24 @@ def process_desk_requests(spark: SparkSession, root: str, today=DEFAULT_AS_OF, o
     day.loan_table.write.parquet(os.path.join(out, "loan_records"))
     day.books.write.parquet(os.path.join(out, "books"))
     return spark.read.parquet(os.path.join(out, "outcomes"))
+
+
+PROCESS_LOANS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM desk_requests),
+     m AS (SELECT lower(trim(member_number)) AS k, min(member_id) AS id FROM members
+           GROUP BY 1 HAVING count(DISTINCT member_id) = 1),
+     b AS (SELECT lower(regexp_replace(isbn, '[- ]', '', 'g')) AS k, min(book_id) AS id FROM books
+           GROUP BY 1 HAVING count(DISTINCT book_id) = 1),
+     s AS (SELECT lower(employee_id) AS k, min(staff_id) AS id FROM staff
+           GROUP BY 1 HAVING count(DISTINCT staff_id) = 1),
+     v AS (SELECT r.request_id, m.id AS member_id, b.id AS book_id, s.id AS staff_id, r.loan_days
+           FROM r JOIN m ON m.k = lower(trim(r.member_number))
+                  JOIN b ON b.k = lower(regexp_replace(r.isbn, '[- ]', '', 'g'))
+                  JOIN s ON s.k = lower(trim(r.employee_id))
+           WHERE lower(trim(r.action)) = 'borrow')
+SELECT request_id,
+       (SELECT coalesce(max(transaction_id), 0) FROM loan_records) + row_number() OVER (ORDER BY request_id) AS transaction_id,
+       member_id, book_id, staff_id, DATE '2024-03-01' AS transaction_date,
+       DATE '2024-03-01' + coalesce(loan_days, 14) AS due_date
+FROM v
+"""

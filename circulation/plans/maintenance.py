@@ -95,3 +95,17 @@ def query_views(spark: SparkSession, root: str, sql: str = FINES_BY_MEMBER_SQL)
     """Run a user's SQL over the named tables and the published views."""
     register_views(spark, root)
     return spark.sql(sql)
+
+
+SCAN_LOAN_RECORDS_SQL = "SELECT * FROM loan_records"
+
+DEDUPLICATE_LOAN_RECORDS_SQL = "SELECT DISTINCT * FROM loan_records"
+
+WRITE_CLUSTERED_LOANS_SQL = "SELECT * FROM loan_records"
+
+ARCHIVE_CLOSED_LOANS_SQL = """
+WITH l AS (SELECT DISTINCT transaction_id, transaction_date, return_date FROM loan_records)
+SELECT transaction_id, coalesce(return_date < DATE '2023-03-01', false) AS archived,
+       CASE WHEN return_date < DATE '2023-03-01' THEN date_trunc('month', transaction_date)::DATE END AS archive_month
+FROM l
+"""
