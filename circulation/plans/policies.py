@@ -107,3 +107,9 @@ def reconcile_feed_with_loans(spark: SparkSession, root: str) -> DataFrame:
 
 def late_feed_events(spark: SparkSession, root: str) -> DataFrame:
     return fd.late_feed_events(load_db(spark, root)["stock_feed"])
+
+
+def co_borrowing_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from circulation.operators.recommend import co_borrowing_recommendations as recommend
+
+    return recommend(load_db(spark, root))
