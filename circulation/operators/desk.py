@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circulation.functions import stock
+from circulation.functions.clock import as_timestamp
 from circulation.functions.loans import as_date, is_open, unique_loans
 from circulation.functions.ranking import with_positions
 from circulation.operators.inventory import replay_summaries
@@ -166,7 +167,7 @@ def process_loans(db, borrow_requests: DataFrame, today, now=None, default_days:
     stopping at zero (a borrow at zero stock is still recorded)."""
     loans = db["loan_records"]
     rows = assign_ids(loans, new_loan_rows(borrow_requests, today, default_days), "transaction_id", ["request_id"])
-    ts = F.lit(now).cast("timestamp") if now is not None else as_date(today).cast("timestamp")
+    ts = as_timestamp(now if now is not None else today)
     return LoanBatch(loans=rows, loan_table=loans.unionByName(as_loan_rows(rows, ts)), books=lower_stock(db["books"], rows))
 
 
@@ -192,7 +193,7 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
     `0..total` exactly like the change feed.
     """
     t = as_date(today)
-    ts = F.lit(now).cast("timestamp") if now is not None else t.cast("timestamp")
+    ts = as_timestamp(now if now is not None else today)
     resolved = resolve_desk_requests(db, requests)
     order = [F.col("received_at").asc_nulls_last(), F.col("request_id")]
     valid = resolved.where("valid")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import as_timestamp, day_of
 from circulation.functions.ranking import with_positions
 from circulation.functions.text import declared_spelling, folded
 from circulation.operators.integrity import ROW_LOCAL
@@ -24,11 +25,7 @@ from circulation.schema import NOW, TODAY, SCHEMA_TABLES, TableSpec, spec
 
 
 def _ts(now) -> Column:
-    if isinstance(now, Column):
-        return now.cast("timestamp")
-    if isinstance(now, str):
-        now = dt.datetime.fromisoformat(now)
-    return F.lit(now).cast("timestamp")
+    return as_timestamp(now)
 
 
 # Defaults ----------------------------------------------------------------
@@ -49,7 +46,7 @@ def apply_defaults(rows: DataFrame, table: str, now) -> DataFrame:
         elif c.default == NOW:
             out.append(ts.alias(c.name))
         elif c.default == TODAY:
-            out.append(F.to_date(ts).alias(c.name))
+            out.append(day_of(now).alias(c.name))
         else:
             out.append(F.lit(c.default).cast(c.dtype).alias(c.name))
     extra = [F.col(x) for x in rows.columns if x not in {c.name for c in s.columns}]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import as_timestamp
 from circulation.functions.loans import as_date, is_open, is_overdue, open_loans, unique_loans
 from circulation.functions.ranking import with_positions
 from circulation.functions.text import full_name, ieq
@@ -102,7 +103,7 @@ def renew_loans(db, requests: DataFrame, as_of=DEFAULT_AS_OF, now=None) -> Renew
     from circulation.operators.mutations import assign_ids
 
     a = as_date(as_of)
-    ts = F.lit(now).cast("timestamp") if now is not None else a.cast("timestamp")
+    ts = as_timestamp(now if now is not None else as_of)
     req = requests.select("transaction_id").distinct()
     loans = db["loan_records"]
     targets = (

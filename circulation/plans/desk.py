@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import as_timestamp
 from circulation.operators import desk
 from circulation.operators.reports import DEFAULT_AS_OF
 from circulation.runtime import run_dir
@@ -30,7 +31,7 @@ def process_loans(spark: SparkSession, root: str, today=DEFAULT_AS_OF, out: str
     loans_path = os.path.join(out, "new_loans")
     desk.process_loans(db, borrows, today).loans.write.parquet(loans_path)
     new_loans = spark.read.parquet(loans_path)
-    ts = F.lit(today).cast("timestamp")
+    ts = as_timestamp(today)
     db["loan_records"].unionByName(desk.as_loan_rows(new_loans, ts)).write.parquet(os.path.join(out, "loan_records"))
     desk.lower_stock(db["books"], new_loans).write.parquet(os.path.join(out, "books"))
     return new_loans.select("request_id", "transaction_id", "member_id", "book_id", "staff_id", "transaction_date", "due_date")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +54,13 @@ def load_library_dataset(spark: SparkSession, root: str, out: str | None = None)
             F.coalesce(F.col("_audit"), F.array().cast("array<string>")),
             F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>"),
         )
-        rows = rows.withColumn("reasons", why)
-        good = rows.where(F.size("reasons") == 0)
-        bad = rows.where(F.size("reasons") > 0)
+        # Both outputs come from one validated pass, kept until both are written.
+        rows = rows.withColumn("reasons", why).select(*s.names, "reasons").persist(StorageLevel.MEMORY_AND_DISK)
         apath = os.path.join(out, "accepted", s.name)
         rpath = os.path.join(out, "rejected", s.name)
-        in_declared_spelling(good.select(*s.names), s.name).write.parquet(apath)
-        bad.select(*s.names, "reasons").write.parquet(rpath)
+        in_declared_spelling(rows.where(F.size("reasons") == 0).select(*s.names), s.name).write.parquet(apath)
+        rows.where(F.size("reasons") > 0).write.parquet(rpath)
+        rows.unpersist()
         accepted[s.name] = spark.read.parquet(apath)
         summary.append((s.name, apath, rpath))
     labelled = spark.createDataFrame([(t, None) for t, _, _ in summary], "table_name string, ok boolean")

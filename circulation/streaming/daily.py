@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from circulation.functions.clock import utc_day
 from circulation.streaming.sinks import latest_per_key, read_batches, write_batch
 
 SCHEMA = "day date, op string, events long"
@@ -22,7 +23,7 @@ def daily_counts(feed_stream: DataFrame) -> DataFrame:
     return (
         feed_stream.select("seq", "op", "event_time")
         .dropDuplicates(["seq"])
-        .groupBy(F.to_date("event_time").alias("day"), "op")
+        .groupBy(utc_day("event_time").alias("day"), "op")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
