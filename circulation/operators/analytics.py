@@ -221,3 +221,111 @@ WITH l AS (SELECT DISTINCT transaction_id, book_id, date_diff('day', transaction
            WHERE lower(transaction_type) = 'return' AND return_date IS NOT NULL AND return_date >= transaction_date)
 SELECT b.category_id, l.delay FROM l JOIN books b ON b.book_id = l.book_id
 """
+
+
+def hold_pressure(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Books whose active, unexpired holds exceed the copies on the shelf:
+    `book_id, title, active_holds, available_copies, shortfall`, where the
+    shortfall is holds minus available copies (negative stock counts as 0).
+    A list for acquisitions. Holds are counted per book with a partial
+    aggregate, so the most-held book costs one row per map task."""
+    a = as_date(as_of)
+    holds = (
+        db["reservations"]
+        .where(ieq("status", "Active") & (F.col("expiry_date") >= a))
+        .groupBy("book_id")
+        .agg(F.count(F.lit(1)).alias("active_holds"))
+    )
+    shelf = F.greatest(F.col("available_copies"), F.lit(0))
+    return (
+        holds.join(db["books"].select("book_id", "title", "available_copies"), "book_id")
+        .where(F.col("active_holds") > shelf)
+        .select(
+            "book_id",
+            "title",
+            "active_holds",
+            "available_copies",
+            (F.col("active_holds") - shelf).cast("long").alias("shortfall"),
+        )
+    )
+
+
+HOLD_PRESSURE_SQL = """
+WITH h AS (SELECT book_id, count(*) AS active_holds FROM reservations
+           WHERE lower(status) = 'active' AND expiry_date >= DATE '2024-03-01' GROUP BY book_id)
+SELECT b.book_id, b.title, h.active_holds, b.available_copies,
+       h.active_holds - greatest(b.available_copies, 0) AS shortfall
+FROM h JOIN books b ON b.book_id = h.book_id
+WHERE h.active_holds > greatest(b.available_copies, 0)
+"""
+
+# Age bands of overdue loans, in days past due: (label, first day, last day).
+OVERDUE_BANDS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def overdue_aging(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open overdue loans per membership tier and age band (days past due:
+    1-7, 8-30, 31-90, 91+), with the fines accruing on them:
+    `type_id, band, loans, fines_due`. Loans whose member or tier is unknown
+    are left out, as in the fines view."""
+    from circulation.operators.reports import fines_due_rows
+
+    a = as_date(as_of)
+    rows = fines_due_rows(db, as_of).where(F.col("due_date") < a)
+    days = F.datediff(a, F.col("due_date"))
+    band = None
+    for label, lo, hi in OVERDUE_BANDS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    tiers = db["members"].select("member_id", "type_id")
+    return (
+        rows.join(tiers, "member_id")
+        .groupBy("type_id", band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.sum("fine_due").cast("decimal(28,2)").alias("fines_due"))
+    )
+
+
+OVERDUE_AGING_SQL = """
+WITH l AS (SELECT DISTINCT transaction_id, member_id, book_id, due_date FROM loan_records
+           WHERE lower(transaction_type) = 'borrow' AND return_date IS NULL AND due_date < DATE '2024-03-01'),
+     x AS (SELECT m.type_id, date_diff('day', l.due_date, DATE '2024-03-01') AS d, t.fine_per_day
+           FROM l JOIN members m ON m.member_id = l.member_id JOIN member_types t ON t.type_id = m.type_id
+                  JOIN books b ON b.book_id = l.book_id)
+SELECT type_id,
+       CASE WHEN d <= 7 THEN '1-7' WHEN d <= 30 THEN '8-30' WHEN d <= 90 THEN '31-90' ELSE '91+' END AS band,
+       count(*) AS loans, CAST(sum(d * fine_per_day) AS DECIMAL(28,2)) AS fines_due
+FROM x GROUP BY 1, 2
+"""
+
+
+def staff_desk_activity(db) -> DataFrame:
+    """Loan rows handled per employee and month, by type:
+    `staff_id, employee_id, month, borrows, returns, renews, other`. Rows of
+    unknown staff are left out; dirty type spellings count as `other`."""
+    loans = unique_loans(db["loan_records"].select("transaction_id", "staff_id", "transaction_type", "transaction_date"))
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    per = loans.groupBy("staff_id", F.trunc("transaction_date", "month").alias("month")).agg(
+        n(is_borrow()).alias("borrows"),
+        n(is_return()).alias("returns"),
+        n(is_renew()).alias("renews"),
+        n(~iin("transaction_type", TRANSACTION_TYPES) | F.col("transaction_type").isNull()).alias("other"),
+    )
+    from circulation.runtime import small
+
+    staff = small(db["staff"].select("staff_id", "employee_id"), "staff")
+    return per.join(staff, "staff_id").select("staff_id", "employee_id", "month", "borrows", "returns", "renews", "other")
+
+
+STAFF_DESK_ACTIVITY_SQL = """
+WITH l AS (SELECT DISTINCT transaction_id, staff_id, transaction_type, transaction_date FROM loan_records)
+SELECT s.staff_id, s.employee_id, date_trunc('month', l.transaction_date)::DATE AS month,
+       count(*) FILTER (WHERE lower(transaction_type) = 'borrow') AS borrows,
+       count(*) FILTER (WHERE lower(transaction_type) = 'return') AS returns,
+       count(*) FILTER (WHERE lower(transaction_type) = 'renew') AS renews,
+       count(*) FILTER (WHERE transaction_type IS NULL OR lower(transaction_type) NOT IN ('borrow', 'return', 'renew')) AS other
+FROM l JOIN staff s ON s.staff_id = l.staff_id
+GROUP BY 1, 2, 3
+"""

@@ -113,3 +113,15 @@ def co_borrowing_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from circulation.operators.recommend import co_borrowing_recommendations as recommend
 
     return recommend(load_db(spark, root))
+
+
+def hold_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return an.hold_pressure(load_db(spark, root))
+
+
+def overdue_aging(spark: SparkSession, root: str) -> DataFrame:
+    return an.overdue_aging(load_db(spark, root))
+
+
+def staff_desk_activity(spark: SparkSession, root: str) -> DataFrame:
+    return an.staff_desk_activity(load_db(spark, root))

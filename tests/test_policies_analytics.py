@@ -21,6 +21,9 @@ CASES = [
     ("popular_authors", an.popular_authors, an.POPULAR_AUTHORS_SQL),
     ("member_activity", an.member_activity, an.MEMBER_ACTIVITY_SQL),
     ("due_and_hold_reminders", an.due_and_hold_reminders, an.DUE_AND_HOLD_REMINDERS_SQL),
+    ("hold_pressure", an.hold_pressure, an.HOLD_PRESSURE_SQL),
+    ("overdue_aging", an.overdue_aging, an.OVERDUE_AGING_SQL),
+    ("staff_desk_activity", an.staff_desk_activity, an.STAFF_DESK_ACTIVITY_SQL),
     ("merge_feed_into_loans", lambda db: fd.merge_feed_into_loans(db["stock_feed"]), fd.MERGE_FEED_INTO_LOANS_SQL),
     ("reconcile_feed_with_loans", lambda db: fd.reconcile_feed_with_loans(db["stock_feed"], db["loan_records"]), fd.RECONCILE_FEED_WITH_LOANS_SQL),
     ("late_feed_events", lambda db: fd.late_feed_events(db["stock_feed"]), fd.LATE_FEED_EVENTS_SQL),
