@@ -61,12 +61,15 @@ def _book_stock(db) -> DataFrame:
     return db["books"].select("book_id", "total_copies", stock.start_stock().alias("start"))
 
 
-def _chunked(feed: DataFrame) -> DataFrame:
+def _chunked(feed: DataFrame, chunks: int | None = None) -> DataFrame:
     """Feed rows range-partitioned by `seq`, tagged with their chunk number.
 
     Chunks are contiguous, ascending `seq` ranges of balanced size; copies of
-    one event (same `seq`) always share a chunk."""
-    return feed.repartitionByRange("seq").withColumn("chunk", F.spark_partition_id())
+    one event (same `seq`) always share a chunk. `chunks` defaults to the
+    session's shuffle partitions; a (book, chunk) group holds at most one
+    chunk's events, so size it like any shuffle partition."""
+    n = chunks or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return feed.repartitionByRange(n, "seq").withColumn("chunk", F.spark_partition_id())
 
 
 @dataclass
@@ -132,7 +135,7 @@ FROM r GROUP BY book_id, total_copies, s
 """
 
 
-def replay_summaries(feed: DataFrame, books: DataFrame) -> DataFrame:
+def replay_summaries(feed: DataFrame, books: DataFrame, chunks: int | None = None) -> DataFrame:
     """`book_id, f, last_seq`: the composed clamp function of each book's feed
     events, and the highest `seq` among them.
 
@@ -142,7 +145,7 @@ def replay_summaries(feed: DataFrame, books: DataFrame) -> DataFrame:
     """
     ev = feed.select("seq", "book_id", stock.feed_delta().alias("delta"))
     chunks = (
-        _chunked(ev)
+        _chunked(ev, chunks)
         .groupBy("book_id", "chunk")
         .agg(
             F.collect_set(F.when(F.col("delta") != 0, F.struct("seq", "delta"))).alias("events"),
@@ -159,12 +162,12 @@ def replay_summaries(feed: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def replay_inventory(db) -> DataFrame:
+def replay_inventory(db, chunks: int | None = None) -> DataFrame:
     """Final available copies per book after applying the whole change feed in
     order, each event clamped into `0..total`; a book without events keeps its
     start stock (stored copies limited to `0..total`)."""
     books = _book_stock(db)
-    summaries = replay_summaries(db["stock_feed"], books)
+    summaries = replay_summaries(db["stock_feed"], books, chunks)
     return books.join(summaries, "book_id", "left").select(
         "book_id",
         "total_copies",

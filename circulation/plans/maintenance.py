@@ -54,10 +54,14 @@ def archive_closed_loans(spark: SparkSession, root: str, cutoff=dt.date(2023, 3,
     closed = F.col("return_date").isNotNull() & (F.col("return_date") < as_date(cutoff))
     flagged = loans.withColumn("_archived", F.coalesce(closed, F.lit(False)))
     archive, live = os.path.join(out, "archive"), os.path.join(out, "live")
+    # Range-partitioning by (month, id) gives each task a contiguous slice of
+    # months, so it writes files for one or two months instead of one file
+    # per month it happens to hold, and a busy month is split across tasks.
     (
         flagged.where("_archived")
         .drop("_archived")
         .withColumn("archive_month", F.trunc("transaction_date", "month"))
+        .repartitionByRange("archive_month", "transaction_id")
         .write.partitionBy("archive_month")
         .parquet(archive)
     )

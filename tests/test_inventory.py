@@ -64,9 +64,6 @@ def test_replay_equals_sequential_model_across_many_chunks(spark, seed):
             events.append((seq, book, op, typ, ret))  # redelivered copy
     feed = spark.createDataFrame(events, "seq long, book_id long, op string, transaction_type string, return_date date").repartition(5)
     bdf = spark.createDataFrame(books, "book_id long, total_copies int, available_copies int")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    try:
-        got = {r["book_id"]: r["available_copies"] for r in inv.replay_inventory(Db(spark, None, {"books": bdf, "stock_feed": feed})).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    db = Db(spark, None, {"books": bdf, "stock_feed": feed})
+    got = {r["book_id"]: r["available_copies"] for r in inv.replay_inventory(db, chunks=16).collect()}
     assert got == sequential_model(books, events)
