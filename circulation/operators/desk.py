@@ -185,10 +185,11 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
     """Apply a day's desk requests end to end.
 
     Borrows become new loans. The k-th return (in arrival order) of a member
-    and book closes the k-th oldest open loan of that member and book, and
-    the k-th renewal extends the k-th oldest one by the tier's loan period;
-    requests with nothing to close or renew are rejected, as are requests
-    with an unresolved member, book, employee or action. Stock then follows
+    and book closes the k-th oldest loan of that member and book that was
+    open when the day began, and the k-th renewal extends the k-th oldest one
+    by the tier's loan period; requests with nothing to close or renew are
+    rejected, as are requests with an unresolved member, book, employee or
+    action. Stock then follows
     the day's borrows and returns in arrival order, clamped into
     `0..total` exactly like the change feed.
     """

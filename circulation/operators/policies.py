@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.functions.clock import as_timestamp
-from circulation.functions.loans import as_date, is_open, is_overdue, open_loans, unique_loans
+from circulation.functions.loans import as_date, is_open, open_loans, unique_loans
 from circulation.functions.ranking import with_positions
 from circulation.functions.text import full_name, ieq
 from circulation.operators.reports import DEFAULT_AS_OF, FINE_TYPE, fines_due_rows
@@ -369,7 +369,3 @@ SELECT l.transaction_id, l.transaction_type, l.transaction_date, l.due_date, l.r
 FROM l JOIN members m ON m.member_id = l.member_id JOIN books b ON b.book_id = l.book_id
        JOIN staff s ON s.staff_id = l.staff_id
 """
-
-
-def overdue_open_loans(db, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return db["loan_records"].where(is_open() & is_overdue(as_of))

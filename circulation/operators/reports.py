@@ -7,7 +7,7 @@ database mapping and returns a DataFrame; nothing is collected.
 Plan shape: loan rows are filtered and projected first (the filters reach
 the Parquet scan), deduplicated by transaction id, and only then joined to
 members and books. Tier, category and publisher lookups are broadcast
-because those tables are fixed-size reference tables; joins to members and
+because those are fixed-size lookup tables; joins to members and
 books are left to adaptive execution, which broadcasts them only when their
 measured size is small and otherwise shuffles, splitting the partition of a
 hot book or member.

@@ -37,15 +37,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def small(df: DataFrame, table: str) -> DataFrame:
-    """Broadcast hint for the reference tables whose size is fixed by the
+    """Broadcast hint for the lookup tables whose size is fixed by the
     library's setup (genres, publishers, tiers, staff); any other table is
     returned unchanged so that adaptive execution decides from measured sizes."""
     return F.broadcast(df) if table in BOUNDED_TABLES else df
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> str:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path

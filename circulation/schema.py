@@ -384,7 +384,7 @@ ALL_TABLES: tuple[TableSpec, ...] = SCHEMA_TABLES + (STOCK_FEED, DESK_REQUESTS)
 
 SPECS: dict[str, TableSpec] = {t.name: t for t in ALL_TABLES}
 
-# Reference tables whose size does not grow with the circulation volume
+# Lookup tables whose size does not grow with the circulation volume
 # (genres, publishers, membership tiers, employees). Only these are
 # broadcast by hint; every other join is left to the optimizer's measured
 # sizes.

@@ -38,11 +38,12 @@ def stream_table(spark: SparkSession, root: str, table: str, max_files_per_trigg
     s = spec(table)
     reader = spark.readStream.schema(s.struct)
     path = table_path(root, table)
-    if os.path.isdir(path):
-        src = path
-    else:
+    if os.path.isfile(path):
+        # A table stored as a single local file: watch its folder for that name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         src = os.path.dirname(path) or "."
+    else:
+        src = path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(src).select(*s.names)

@@ -51,7 +51,7 @@ def test_open_loan_filter_reaches_the_scan_and_notes_are_pruned(spark, sf001, ca
     assert "notes" not in scans[0]
 
 
-def test_reference_tables_are_broadcast_and_facts_are_not(spark, sf001, capsys):
+def test_lookup_tables_are_broadcast_and_facts_are_not(spark, sf001, capsys):
     text = plan(rp.fines_due(load_db(spark, sf001)), capsys)
     assert "BroadcastExchange" in text
     broadcast_inputs = [b for b in text.split("\n\n") if "BroadcastExchange" in b.split("\n")[0]]
