@@ -1,0 +1,103 @@
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from circulation.operators import inventory as inv
+from circulation.operators import mutations as mu
+from circulation.operators import policies as po
+from circulation.operators import reports as rp
+from seed import seed_db
+
+D = dt.date
+
+
+@pytest.fixture(scope="module")
+def db(spark):
+    return seed_db(spark)
+
+
+def by_id(df, key, col):
+    return [r[col] for r in df.orderBy(key).collect()]
+
+
+def test_stock_after_the_four_borrows(db):
+    assert by_id(inv.apply_borrows(db), "book_id", "available_copies") == [4, 2, 3, 7, 2]
+
+
+@pytest.mark.parametrize(
+    "as_of,floored,signed,fines,late",
+    [
+        (D(2024, 1, 29), [0, 0, 0, 0], [0, -8, -2, -3], ["0.00"] * 4, []),
+        (D(2024, 2, 1), [3, 0, 1, 0], [3, -5, 1, 0], ["1.50", "0.00", "0.50", "0.00"], [1, 3]),
+        (D(2024, 3, 1), [32, 24, 30, 29], [32, 24, 30, 29], ["16.00", "6.00", "15.00", "0.00"], [1, 2, 3, 4]),
+    ],
+)
+def test_views_by_day(db, as_of, floored, signed, fines, late):
+    assert by_id(rp.currently_borrowed_books(db, as_of), "transaction_id", "days_overdue") == floored
+    assert by_id(rp.borrowed_books_signed(db, as_of), "transaction_id", "days_overdue") == signed
+    assert [str(x) for x in by_id(rp.fines_due(db, as_of), "transaction_id", "fine_due")] == fines
+    assert by_id(rp.members_with_overdue_books(db, as_of), "member_id", "member_id") == late
+
+
+def test_catalog_and_desk_reports(db):
+    cat = rp.book_catalog(db).collect()
+    assert len(cat) == 5 and all(r["authors"] and "," not in r["authors"] for r in cat)
+    stocked = db.replace(books=db["books"].drop("available_copies").join(inv.apply_borrows(db), "book_id"))
+    assert [tuple(r) for r in rp.available_books_by_category(stocked, "Fiction").collect()] == [(1, "Title 1", 4)]
+    hist = rp.member_borrowing_history(db, "m001").collect()
+    assert [(r["title"], r["transaction_date"], r["return_date"]) for r in hist] == [("Title 1", D(2024, 1, 15), None)]
+    assert [r["book_id"] for r in rp.books_by_author(db, "writer1 example").collect()] == [1]
+    top = rp.most_popular_books(db).collect()
+    assert [(r["book_id"], r["borrow_count"]) for r in top] == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    order = ["categories", "publishers", "authors", "books", "members", "staff", "loan_records", "reservations"]
+    counts = {r["table_name"]: r["record_count"] for r in rp.table_counts(db, order).collect()}
+    assert [counts[t] for t in order] == [10, 5, 5, 5, 4, 3, 4, 4]
+
+
+def test_deletes(spark, db):
+    res = mu.delete_rows(db, "categories", spark.createDataFrame([(4,)], "category_id long"))
+    assert {r["book_id"] for r in res.tables["books"].where(F.col("category_id").isNull()).collect()} == {3, 5}
+    res = mu.delete_rows(db, "books", spark.createDataFrame([(5,)], "book_id long"))
+    assert [r["deleted"] for r in res.outcome.collect()] == [True]
+    assert {r["book_id"] for r in res.tables["book_authors"].collect()} == {1, 2, 3, 4}
+    assert {r["reservation_id"] for r in res.tables["reservations"].collect()} == {2, 3, 4}
+    res = mu.delete_rows(db, "authors", spark.createDataFrame([(1,)], "author_id long"))
+    after = db.replace(authors=res.tables["authors"], book_authors=res.tables["book_authors"])
+    assert {r["book_id"]: r["authors"] for r in rp.book_catalog(after).collect()}[1] is None
+    for table, keys in [("books", [1]), ("members", [1, 2, 3, 4]), ("staff", [1, 2, 3]), ("member_types", [1, 2, 5])]:
+        key = db[table].columns[0]
+        res = mu.delete_rows(db, table, spark.createDataFrame([(k,) for k in keys], f"{key} long"))
+        assert all(not r["deleted"] for r in res.outcome.collect())
+        assert res.tables[table].count() == db[table].count()
+        for name, df in res.tables.items():
+            if name.endswith(":removed"):
+                assert df.count() == 0
+    res = mu.delete_rows(db, "member_types", spark.createDataFrame([(3,), (4,)], "type_id long"))
+    assert all(r["deleted"] for r in res.outcome.collect())
+
+
+def test_hold_expiry(db):
+    got = {r["reservation_id"]: r["status"] for r in po.expire_reservations(db, D(2024, 1, 31)).collect()}
+    assert got[1] == "Expired" and got[2] == "Active"
+
+
+def test_edge_cases_of_stock(spark):
+    books = spark.createDataFrame([(1, 2, 2)], "book_id long, total_copies int, available_copies int")
+
+    def replay(events):
+        feed = spark.createDataFrame(
+            [(i + 1, 1, op, typ, D(2024, 1, 2) if ret else None) for i, (op, typ, ret) in enumerate(events)],
+            "seq long, book_id long, op string, transaction_type string, return_date date",
+        )
+        from circulation.sources.tables import Db
+
+        return inv.replay_inventory(Db(spark, None, {"books": books, "stock_feed": feed})).first()["available_copies"]
+
+    borrow, ret = ("insert", "Borrow", False), ("update", "Return", True)
+    assert replay([borrow, borrow, borrow]) == 0  # a borrow at zero stock takes nothing
+    assert replay([ret, borrow]) == 1  # the return at full stock is refused
+    assert replay([borrow, ret]) == 2
+    assert replay([borrow, ("insert", "Return", True)]) == 1  # inserting a Return does not restock
+    assert replay([borrow, borrow, ret, ("update", "Return", True)]) == 2  # editing a returned row restocks again
+    assert replay([borrow, ("delete", "Borrow", False)]) == 1  # deletes leave stock alone
