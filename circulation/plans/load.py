@@ -44,7 +44,8 @@ def load_library_dataset(spark: SparkSession, root: str, out: str | None = None)
         rows = rows.join(mine, rows["_key"].eqNullSafe(mine["_rk"]), "left").drop("_rk")
         flags = []
         for fk in s.foreign_keys:
-            ok = accepted[fk.parent].select(F.col(fk.parent_column).alias(f"_p_{fk.column}")).distinct()
+            # Accepted parent keys are unique: the audit rejects every repeated key.
+            ok = accepted[fk.parent].select(F.col(fk.parent_column).alias(f"_p_{fk.column}"))
             ok = ok.withColumn(f"_ok_{fk.column}", F.lit(True))
             rows = rows.join(ok, F.col(fk.column) == F.col(f"_p_{fk.column}"), "left").drop(f"_p_{fk.column}")
             flags.append(
