@@ -1,0 +1,124 @@
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from circulation.operators import mutations as mu
+from circulation.operators import reports as rp
+from seed import seed_db
+
+D = dt.date
+AS_OF = D(2024, 3, 1)
+NOW = dt.datetime(2024, 3, 1, 8, 0)
+
+
+@pytest.fixture(scope="module")
+def db(spark):
+    return seed_db(spark)
+
+
+def with_loans(spark, db, extra):
+    """The seed with extra made-up loan rows appended."""
+    cols = db["loan_records"].columns
+    rows = [tuple(r.get(c) for c in cols) for r in extra]
+    return db.replace(loan_records=db["loan_records"].unionByName(spark.createDataFrame(rows, db["loan_records"].schema)))
+
+
+def test_renew_row_is_not_an_open_loan_but_accrues_in_the_all_rows_view(spark, db):
+    db2 = with_loans(spark, db, [{"transaction_id": 9, "member_id": 1, "book_id": 2, "staff_id": 1, "transaction_type": "Renew",
+                                   "transaction_date": D(2024, 1, 1), "due_date": D(2024, 2, 1)}])
+    assert 9 not in {r["transaction_id"] for r in rp.currently_borrowed_books(db2, AS_OF).collect()}
+    assert 9 not in {r["transaction_id"] for r in rp.fines_due(db2, AS_OF).collect()}
+    fines = {r["transaction_id"]: r["fine_due"] for r in rp.fines_all_transactions(db2, AS_OF).collect()}
+    assert fines[9] == Decimal("14.50")  # 29 days at the basic tier's 0.50
+
+
+def test_null_due_date(spark, db):
+    db2 = with_loans(spark, db, [{"transaction_id": 9, "member_id": 3, "book_id": 2, "staff_id": 1, "transaction_type": "Borrow",
+                                   "transaction_date": D(2024, 1, 1), "due_date": None}])
+    assert {r["transaction_id"]: r["days_overdue"] for r in rp.currently_borrowed_books(db2, AS_OF).collect()}[9] == 0
+    assert {r["transaction_id"]: r["fine_due"] for r in rp.fines_due(db2, AS_OF).collect()}[9] == Decimal("0.00")
+    assert {r["transaction_id"]: r["days_overdue"] for r in rp.borrowed_books_signed(db2, AS_OF).collect()}[9] is None
+
+
+def test_whole_fine_uses_the_current_tier(spark, db):
+    members = db["members"].withColumn("type_id", F.when(F.col("member_id") == 1, F.lit(2)).otherwise(F.col("type_id")))
+    fines = {r["transaction_id"]: r["fine_due"] for r in rp.fines_due(db.replace(members=members), AS_OF).collect()}
+    assert fines[1] == Decimal("8.00")  # 32 days at 0.25 instead of 0.50
+
+
+def test_shared_titles_and_author_lists(spark, db):
+    books = db["books"].withColumn("title", F.when(F.col("book_id").isin(1, 2), F.lit("Same Title")).otherwise(F.col("title")))
+    authors = db["authors"].withColumn("first_name", F.when(F.col("author_id") == 3, F.lit("Writer2")).otherwise(F.col("first_name")))
+    authors = authors.withColumn("last_name", F.lit("Example"))
+    links = db["book_authors"].unionByName(
+        spark.createDataFrame([(1, 3, "Co-Author", None), (1, 2, "Editor", None), (1, 2, "Translator", None)], db["book_authors"].schema)
+    ).where(~((F.col("book_id") == 5)))
+    db2 = db.replace(books=books, authors=authors, book_authors=links)
+    cat = {r["book_id"]: r["authors"] for r in rp.book_catalog(db2).collect()}
+    assert cat[1] == "Writer1 Example, Writer2 Example, Writer2 Example"  # namesakes repeat, by author id
+    assert cat[5] is None
+    top = rp.most_popular_books(db2).collect()
+    assert [r["title"] for r in top][:2] == ["Same Title", "Same Title"]
+
+
+def test_new_category_names_compare_ignoring_case_and_accents_not_spaces(spark, db):
+    rows = spark.createDataFrame([(11, "FICTION"), (12, "Fictión"), (13, "Fiction ")], "category_id long, category_name string")
+    res = mu.insert_rows(db, "categories", rows, NOW)
+    assert sorted(r["category_id"] for r in res.accepted.collect()) == [13]
+    assert {r["category_id"] for r in res.rejected.collect()} == {11, 12}
+
+
+def test_omitted_language_defaults_but_explicit_null_stays(spark, db):
+    rows = spark.createDataFrame(
+        [(21, "9790000000021", "New A", 3), (22, "9790000000022", "New B", 3)], "book_id long, isbn string, title string, total_copies int"
+    )
+    res = mu.add_books(db, rows, NOW)
+    got = {r["book_id"]: (r["language"], r["available_copies"]) for r in res.accepted.collect()}
+    assert got == {21: ("English", 1), 22: ("English", 1)}
+    rows = spark.createDataFrame([(23, "9790000000023", "New C", None)], "book_id long, isbn string, title string, language string")
+    assert mu.add_books(db, rows, NOW).accepted.first()["language"] is None
+
+
+def test_rows_breaking_rules_are_set_aside(spark, db):
+    d = D
+    rows = spark.createDataFrame(
+        [
+            (31, 1, 1, 1, "Borrow", d(2024, 2, 1), d(2024, 2, 1), None),  # due on the loan date: fine
+            (32, 1, 1, 1, "Borrow", d(2024, 2, 1), d(2024, 1, 31), None),  # due before the loan date
+            (33, 1, 1, 1, "Lost", d(2024, 2, 1), None, None),  # not a loan type
+            (34, 1, 1, 1, "borrow", d(2024, 2, 1), None, None),  # stored as Borrow
+            (35, 99, 1, 1, "Borrow", d(2024, 2, 1), None, None),  # unknown member
+            (36, 1, 1, 1, "Return", d(2024, 2, 1), None, d(2024, 1, 31)),  # returned before it was lent
+        ],
+        "transaction_id long, member_id long, book_id long, staff_id long, transaction_type string, transaction_date date, "
+        "due_date date, return_date date",
+    )
+    res = mu.insert_rows(db, "loan_records", rows, NOW)
+    acc = {r["transaction_id"]: r["transaction_type"] for r in res.accepted.collect()}
+    assert acc == {31: "Borrow", 34: "Borrow"}
+    why = {r["transaction_id"]: r["reasons"] for r in res.rejected.collect()}
+    assert "check:chk_due_after_transaction" in why[32]
+    assert "enum:transaction_type" in why[33]
+    assert "foreign_key:member_id" in why[35]
+    assert "check:chk_return_after_borrow" in why[36]
+
+
+def test_bounds(spark, db):
+    rows = spark.createDataFrame([(41, "9" * 21, "Long ISBN", 1)], "book_id long, isbn string, title string, total_copies int")
+    assert "bound:isbn" in mu.add_books(db, rows, NOW).rejected.first()["reasons"]
+    pubs = spark.createDataFrame([(9, "Old Press", 1900)], "publisher_id long, publisher_name string, established_year int")
+    assert "bound:established_year" in mu.insert_rows(db, "publishers", pubs, NOW).rejected.first()["reasons"]
+
+
+@pytest.mark.parametrize(
+    "rows,kept",
+    [
+        ([(1, "A", "x"), (2, "A", "y"), (3, "B", "y")], [1, 3]),
+        ([(1, "A", "x"), (2, "B", "x"), (3, "B", "y")], [1, 3]),
+    ],
+)
+def test_insert_ignore_examples(spark, rows, kept):
+    df = spark.createDataFrame(rows, "member_id long, member_number string, email string")
+    assert sorted(r["member_id"] for r in mu.insert_ignore(df, "members", "member_id").collect()) == kept
