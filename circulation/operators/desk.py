@@ -20,6 +20,7 @@ from circulation.functions.loans import as_date, is_open, unique_loans
 from circulation.functions.ranking import with_positions
 from circulation.operators.inventory import replay_summaries
 from circulation.operators.mutations import assign_ids
+from circulation.operators.policies import renew_loans
 from circulation.runtime import small
 
 ACTIONS = ("borrow", "return", "renew")
@@ -186,12 +187,12 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
 
     Borrows become new loans. The k-th return (in arrival order) of a member
     and book closes the k-th oldest loan of that member and book that was
-    open when the day began, and the k-th renewal extends the k-th oldest one
-    by the tier's loan period; requests with nothing to close or renew are
-    rejected, as are requests with an unresolved member, book, employee or
-    action. Stock then follows
-    the day's borrows and returns in arrival order, clamped into
-    `0..total` exactly like the change feed.
+    open when the day began, and the k-th renewal renews the k-th oldest one
+    as `renew_loans` does (one tier period more, and a `Renew` row); requests
+    with nothing to close or renew are rejected, as are requests with an
+    unresolved member, book, employee or action. Stock then follows the day's
+    borrows and returns in arrival order, clamped into `0..total` exactly
+    like the change feed.
     """
     t = as_date(today)
     ts = as_timestamp(now if now is not None else today)
@@ -216,22 +217,15 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
             "k",
         )
         matched[act] = reqs.join(open_.select("transaction_id", "member_id", "book_id", "k", "due_date"), ["member_id", "book_id", "k"], "left")
-    tiers = small(db["member_types"].select("type_id", "loan_period_days"), "member_types")
-    renew = (
-        matched["renew"]
-        .where(F.col("transaction_id").isNotNull())
-        .join(db["members"].select("member_id", "type_id"), "member_id")
-        .join(tiers, "type_id")
-        .select("transaction_id", F.date_add(F.col("due_date"), F.col("loan_period_days")).alias("_new_due"))
-    )
+    # Renewals follow the renewal policy: the due date moves by one tier
+    # period and a Renew row is logged, keyed after the day's new loans.
+    renewed = matched["renew"].where(F.col("transaction_id").isNotNull()).select("transaction_id")
+    table = renew_loans(db.replace(loan_records=batch.loan_table), renewed, today, now).loans
     closing = matched["return"].where(F.col("transaction_id").isNotNull()).select("transaction_id", F.lit(True).alias("_close"))
-    table = batch.loan_table
     updated = (
         table.join(closing, "transaction_id", "left")
-        .join(renew, "transaction_id", "left")
         .withColumn("transaction_type", F.when(F.col("_close"), F.lit("Return")).otherwise(F.col("transaction_type")))
         .withColumn("return_date", F.when(F.col("_close"), t).otherwise(F.col("return_date")))
-        .withColumn("due_date", F.when(F.col("_new_due").isNotNull(), F.col("_new_due")).otherwise(F.col("due_date")))
         .select(*table.columns)
     )
 

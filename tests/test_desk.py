@@ -69,6 +69,8 @@ def test_a_day_of_requests(spark):
     assert loans[100]["transaction_type"] == "Return" and loans[100]["return_date"] == TODAY
     assert loans[100]["due_date"] == dt.date(2024, 1, 29)
     assert loans[103]["due_date"] == dt.date(2024, 3, 8) and loans[104]["due_date"] == dt.date(2024, 3, 15)
+    renew_rows = [r for r in loans.values() if r["transaction_type"] == "Renew"]
+    assert [(r["transaction_id"], r["transaction_date"], r["due_date"]) for r in renew_rows] == [(105, TODAY, None)]
     stock = {r["book_id"]: r["available_copies"] for r in day.books.collect()}
     # Book 1: 0 copies, one return -> 1. Book 2: 1 copy, two borrows -> 0 (the second is recorded anyway).
     assert stock == {1: 1, 2: 0}
