@@ -145,13 +145,17 @@ class InsertResult:
 
 def insert_rows(db, table: str, rows: DataFrame, now, order_by: Sequence[str] | None = None) -> InsertResult:
     """Append rows that may omit columns: defaults, then keys for rows without
-    one (ordered by `order_by`), then validation against the current table.
+    one (ordered by `order_by`, then the other supplied columns), then
+    validation against the current table.
     The batch is expected to be free of exact repeats."""
     s = spec(table)
     current = db[table]
     full = apply_defaults(rows, table, now)
     if s.generated_key and len(s.key) == 1 and s.key[0] not in rows.columns:
-        full = assign_ids(current, full, s.key[0], order_by or [c for c in rows.columns][:1])
+        # Every supplied column breaks ties, so the order is total for a batch
+        # without exact repeats and keys are the same on every run.
+        order = list(order_by or []) + [c for c in rows.columns if c not in (order_by or [])]
+        full = assign_ids(current, full, s.key[0], order)
     checked = validate(db, table, full, existing=current)
     ok = F.size("reasons") == 0
     accepted = in_declared_spelling(checked.where(ok), table).select(*s.names)

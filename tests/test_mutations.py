@@ -114,3 +114,22 @@ def test_delete_restrict_refuses_referenced_members_and_cascades_holds(spark):
     assert {r["member_id"]: r["deleted"] for r in res.outcome.collect()} == {4: False, 3: True}
     assert sorted(r["member_id"] for r in res.tables["members"].collect()) == [1, 2, 4]
     assert sorted(r["reservation_id"] for r in res.tables["reservations"].collect()) == [5, 6]
+
+
+def test_insert_assigns_keys_when_omitted(spark):
+    db = _db(spark)
+    # Made-up holds without ids; two share a member, so ties are broken by the other columns.
+    rows = spark.createDataFrame(
+        [(1, 1, dt.date(2024, 3, 1), dt.date(2024, 3, 9), 2), (1, 1, dt.date(2024, 3, 1), dt.date(2024, 3, 8), 1)],
+        "member_id long, book_id long, reservation_date date, expiry_date date, priority_number int",
+    )
+    books = spark.createDataFrame([(1,)], "book_id long")
+    from circulation.schema import spec
+
+    held = spark.createDataFrame(
+        [(5, 4, 1, dt.date(2024, 2, 1), dt.date(2024, 2, 9), "Active", 1, None, None), (6, 1, 1, dt.date(2024, 2, 1), dt.date(2024, 2, 9), "Active", 2, None, None)],
+        spec("reservations").struct,
+    )
+    res = mu.insert_rows(db.replace(books=books, reservations=held), "reservations", rows, NOW, order_by=["member_id"])
+    got = sorted((r["reservation_id"], r["priority_number"], r["status"]) for r in res.accepted.collect())
+    assert got == [(7, 1, "Active"), (8, 2, "Active")]
