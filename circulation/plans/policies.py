@@ -1,4 +1,5 @@
-"""Lending-policy and analytics jobs at the snapshot day of the extract."""
+"""Lending-policy jobs at the snapshot day of the extract: due dates, limits,
+the hold queue, expiry of holds and memberships, fines, the audit trail."""
 
 from __future__ import annotations
 
@@ -6,8 +7,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulation.operators import analytics as an
-from circulation.operators import feed as fd
 from circulation.operators import policies as po
 from circulation.runtime import run_dir
 from circulation.sources import load_db
@@ -61,67 +60,3 @@ def fines_and_fees_by_tier(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     return po.transaction_audit_trail(load_db(spark, root))
-
-
-def usage_statistics_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return an.usage_statistics_rollup(load_db(spark, root))
-
-
-def popular_authors(spark: SparkSession, root: str) -> DataFrame:
-    return an.popular_authors(load_db(spark, root))
-
-
-def member_activity(spark: SparkSession, root: str) -> DataFrame:
-    return an.member_activity(load_db(spark, root))
-
-
-def due_and_hold_reminders(spark: SparkSession, root: str) -> DataFrame:
-    return an.due_and_hold_reminders(load_db(spark, root))
-
-
-def approx_distinct_borrowers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return an.approx_distinct_borrowers_by_month(load_db(spark, root))
-
-
-def approx_return_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return an.approx_return_delay_quantiles(load_db(spark, root))
-
-
-def merge_feed_into_loans(spark: SparkSession, root: str, state_in: str | None = None, state_out: str | None = None) -> DataFrame:
-    """Upsert the feed into a loan state table: merge the feed with the state
-    at `state_in` (none for a first load), write the new state to
-    `state_out` (a fresh run folder when omitted) and return it. Merging a
-    feed into a state that already contains it yields the same state."""
-    db = load_db(spark, root)
-    state = spark.read.parquet(state_in) if state_in else None
-    merged = fd.merge_feed_into_loans(db["stock_feed"], state)
-    out = state_out or os.path.join(run_dir(spark, "merge_feed_into_loans"), "loan_state")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
-
-
-def reconcile_feed_with_loans(spark: SparkSession, root: str) -> DataFrame:
-    db = load_db(spark, root)
-    return fd.reconcile_feed_with_loans(db["stock_feed"], db["loan_records"])
-
-
-def late_feed_events(spark: SparkSession, root: str) -> DataFrame:
-    return fd.late_feed_events(load_db(spark, root)["stock_feed"])
-
-
-def co_borrowing_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    from circulation.operators.recommend import co_borrowing_recommendations as recommend
-
-    return recommend(load_db(spark, root))
-
-
-def hold_pressure(spark: SparkSession, root: str) -> DataFrame:
-    return an.hold_pressure(load_db(spark, root))
-
-
-def overdue_aging(spark: SparkSession, root: str) -> DataFrame:
-    return an.overdue_aging(load_db(spark, root))
-
-
-def staff_desk_activity(spark: SparkSession, root: str) -> DataFrame:
-    return an.staff_desk_activity(load_db(spark, root))

@@ -4,7 +4,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from circulation.operators import feed as fd
-from circulation.plans import integrity, policies
+from circulation.plans import feed as feed_jobs
+from circulation.plans import integrity
 from circulation.sources import load_db
 
 
@@ -22,8 +23,8 @@ def test_merge_is_idempotent_and_incremental(spark, sf001):
 
 def test_merge_job_writes_state_and_resumes(spark, sf001):
     out = tempfile.mkdtemp(prefix="merge-")
-    a = policies.merge_feed_into_loans(spark, sf001, state_out=os.path.join(out, "v1"))
-    b = policies.merge_feed_into_loans(spark, sf001, state_in=os.path.join(out, "v1"), state_out=os.path.join(out, "v2"))
+    a = feed_jobs.merge_feed_into_loans(spark, sf001, state_out=os.path.join(out, "v1"))
+    b = feed_jobs.merge_feed_into_loans(spark, sf001, state_in=os.path.join(out, "v1"), state_out=os.path.join(out, "v2"))
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
