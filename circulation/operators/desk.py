@@ -208,15 +208,14 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
         ["member_id", "book_id"],
         "k",
     )
-    matched = {}
-    for act in ("return", "renew"):
-        reqs = with_positions(
-            valid.where(F.col("action") == act).select("request_id", "member_id", "book_id", "received_at"),
-            order,
-            ["member_id", "book_id"],
-            "k",
-        )
-        matched[act] = reqs.join(open_.select("transaction_id", "member_id", "book_id", "k", "due_date"), ["member_id", "book_id", "k"], "left")
+    # Returns and renewals are numbered in one pass, per member, book and action.
+    reqs = with_positions(
+        valid.where(F.col("action").isin("return", "renew")).select("request_id", "member_id", "book_id", "action", "received_at"),
+        order,
+        ["member_id", "book_id", "action"],
+        "k",
+    ).join(open_.select("transaction_id", "member_id", "book_id", "k", "due_date"), ["member_id", "book_id", "k"], "left")
+    matched = {act: reqs.where(F.col("action") == act).drop("action") for act in ("return", "renew")}
     # Renewals follow the renewal policy: the due date moves by one tier
     # period and a Renew row is logged, keyed after the day's new loans.
     renewed = matched["renew"].where(F.col("transaction_id").isNotNull()).select("transaction_id")
