@@ -46,8 +46,8 @@ def co_borrowing_recommendations(
     seed: int = 42,
     matrix: DataFrame | None = None,
 ) -> DataFrame:
-    """Up to `k` books per member that the member has not borrowed, taken from
-    the model's `k` best books for that member: `member_id, book_id, score,
+    """The `k` books each member has not borrowed that the model scores
+    highest (fewer only when fewer remain): `member_id, book_id, score,
     rank` (rank 1 is the strongest)."""
     from pyspark.ml.recommendation import ALS
 
@@ -73,12 +73,32 @@ def co_borrowing_recommendations(
         seed=seed,
     )
     model = als.fit(train)
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "r"))
-    recs = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"), "pos")
-    out = recs.join(members.select(F.col("u").cast("int").alias("u"), "member_id"), "u").join(
+
+    # The best k books a member has not borrowed are among the model's best
+    # k + (books the member borrowed). Most members are asked for k + c
+    # candidates, c being the 99th percentile of history sizes; the few with
+    # longer histories are asked for k + their own maximum, so every member
+    # gets exactly min(k, books not yet borrowed) recommendations.
+    sizes = train.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    c = int(sizes.approxQuantile("n", [0.99], 0.001)[0] or 0)
+    heavy = sizes.where(F.col("n") > c)
+    most = model.recommendForUserSubset(sizes.where(F.col("n") <= c).select("u"), k + c)
+    parts = [most]
+    top_heavy = heavy.agg(F.max("n")).first()[0]
+    if top_heavy:
+        parts.append(model.recommendForUserSubset(heavy.select("u"), k + int(top_heavy)))
+    recs = parts[0]
+    for p in parts[1:]:
+        recs = recs.unionByName(p)
+    recs = recs.select("u", F.explode("recommendations").alias("r")).select(
+        "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score")
+    )
+    seen = train.select("u", "i")
+    fresh = recs.join(seen, ["u", "i"], "left_anti")
+    out = fresh.join(members.select(F.col("u").cast("int").alias("u"), "member_id"), "u").join(
         books.select(F.col("i").cast("int").alias("i"), "book_id"), "i"
     )
-    out = out.join(m.select("member_id", "book_id"), ["member_id", "book_id"], "left_anti")
-    # At most k rows per member remain, so this window is small per member.
+    # At most k + c candidates (k + the largest history for heavy members) per member.
     by_score = Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id")
-    return out.select("member_id", "book_id", "score", F.row_number().over(by_score).cast("int").alias("rank"))
+    ranked = out.select("member_id", "book_id", "score", F.row_number().over(by_score).cast("int").alias("rank"))
+    return ranked.where(F.col("rank") <= k)

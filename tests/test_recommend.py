@@ -21,4 +21,7 @@ def test_recommendations_find_held_out_borrows(spark):
     assert hits >= 3 * random_hits
     per_member = recs.groupBy("member_id").agg(F.max("rank").alias("k"), F.count("*").alias("n"))
     assert per_member.where("k > 10 OR n > 10").count() == 0
+    # Every member who has at least ten unborrowed books gets exactly ten.
+    assert per_member.where("n < 10").count() == 0
+    assert per_member.count() == train.select("member_id").distinct().count()
     assert recs.join(train, ["member_id", "book_id"]).count() == 0
