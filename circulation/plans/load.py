@@ -1,7 +1,7 @@
 """Fresh load of the ten schema tables into validated, typed tables.
 
-Each table is read with its declared schema and reduced to distinct rows.
-One integrity audit over the reduced tables names every violating key; a
+Each table is read with its declared schema, reduced to distinct rows and
+written once. One integrity audit over the reduced tables names every violating key; a
 row is rejected when its key is named, or when a non-null reference points
 to a parent that is missing or was itself rejected. Tables are loaded
 parents first, and each accepted table is written before its children are
@@ -28,7 +28,14 @@ def load_library_dataset(spark: SparkSession, root: str, out: str | None = None)
     """Write accepted and rejected rows per table under `out` and return
     `table_name, accepted_rows, rejected_rows`."""
     out = out or run_dir(spark, "load_library_dataset")
-    reduced = {t.name: scan_table(spark, root, t.name).distinct() for t in SCHEMA_TABLES}
+    # Each table is deduplicated once and written; the audit and the
+    # per-table pass both read the written copy (one shuffle per table, and
+    # a lineage cut that survives losing executors).
+    reduced = {}
+    for t in SCHEMA_TABLES:
+        path = os.path.join(out, "distinct", t.name)
+        scan_table(spark, root, t.name).distinct().write.parquet(path)
+        reduced[t.name] = spark.read.schema(t.struct).parquet(path)
     vpath = os.path.join(out, "violations")
     integrity_audit(Db(spark, None, reduced)).write.parquet(vpath)
     reasons = (
