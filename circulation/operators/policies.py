@@ -228,10 +228,12 @@ FROM l JOIN members m ON m.member_id = l.member_id JOIN member_types t ON t.type
 """
 
 
-def loans_with_assessed_fines(db) -> DataFrame:
-    """The loan table with `fine_amount` set on returned loans."""
+def loans_with_assessed_fines(db, assessed: DataFrame | None = None) -> DataFrame:
+    """The loan table with `fine_amount` set on returned loans (`assessed`
+    may pass in already computed `assessed_fine_rows`)."""
     loans = db["loan_records"]
-    fines = assess_fines(db).withColumnRenamed("fine_amount", "assessed")
+    rows = assessed if assessed is not None else assessed_fine_rows(db)
+    fines = rows.select("transaction_id", F.col("fine_amount").alias("assessed"))
     return (
         loans.join(fines, "transaction_id", "left")
         .withColumn(
@@ -242,8 +244,9 @@ def loans_with_assessed_fines(db) -> DataFrame:
     )
 
 
-def _fine_sums(db, as_of) -> DataFrame:
-    assessed = assessed_fine_rows(db).select("member_id", F.col("fine_amount").alias("amount"), F.lit(0).alias("kind"))
+def _fine_sums(db, as_of, assessed_rows: DataFrame | None = None) -> DataFrame:
+    rows = assessed_rows if assessed_rows is not None else assessed_fine_rows(db)
+    assessed = rows.select("member_id", F.col("fine_amount").alias("amount"), F.lit(0).alias("kind"))
     accruing = fines_due_rows(db, as_of).select("member_id", F.col("fine_due").alias("amount"), F.lit(1).alias("kind"))
     return (
         assessed.unionByName(accruing)
@@ -255,10 +258,10 @@ def _fine_sums(db, as_of) -> DataFrame:
     )
 
 
-def member_fine_totals(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def member_fine_totals(db, as_of=DEFAULT_AS_OF, assessed: DataFrame | None = None) -> DataFrame:
     """Total fines per member: assessed fines on returned loans plus fines
     accruing on open loans; 0.00 when none. The stored total is ignored."""
-    sums = _fine_sums(db, as_of)
+    sums = _fine_sums(db, as_of, assessed)
     total = F.coalesce(F.col("assessed"), F.lit(0)) + F.coalesce(F.col("accruing"), F.lit(0))
     return (
         db["members"]
@@ -291,10 +294,10 @@ FROM members m LEFT JOIN a ON a.member_id = m.member_id LEFT JOIN c ON c.member_
 """
 
 
-def members_with_fine_totals(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def members_with_fine_totals(db, as_of=DEFAULT_AS_OF, assessed: DataFrame | None = None) -> DataFrame:
     """The members table with `total_fines` recomputed."""
     m = db["members"]
-    totals = member_fine_totals(db, as_of).withColumnRenamed("total_fines", "_total")
+    totals = member_fine_totals(db, as_of, assessed).withColumnRenamed("total_fines", "_total")
     return m.join(totals, "member_id", "left").withColumn("total_fines", F.col("_total").cast("decimal(8,2)")).select(*m.columns)
 
 

@@ -25,10 +25,15 @@ def nightly_circulation_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS
     `table_name, rows_written, rows_changed` per written table."""
     out = out or run_dir(spark, "nightly_circulation_refresh")
     db = load_db(spark, root)
+    # Fines on returned loans feed both the loan table and member totals:
+    # computed once and written, then read by both.
+    assessed_path = os.path.join(out, "assessed_fines")
+    po.assessed_fine_rows(db).write.parquet(assessed_path)
+    assessed = spark.read.parquet(assessed_path)
     holds = po.expire_reservations(db, as_of)
     members = po.refresh_member_status(db, as_of)
-    members = po.members_with_fine_totals(db.replace(members=members), as_of)
-    loans = po.loans_with_assessed_fines(db)
+    members = po.members_with_fine_totals(db.replace(members=members), as_of, assessed)
+    loans = po.loans_with_assessed_fines(db, assessed)
     written = {"reservations": holds, "members": members, "loan_records": loans}
     keys = {"reservations": "reservation_id", "members": "member_id", "loan_records": "transaction_id"}
     for name, df in written.items():
