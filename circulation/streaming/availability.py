@@ -28,33 +28,34 @@ OUTPUT_SCHEMA = "kind string, book_id long, available_copies int, last_seq long,
 STATE_SCHEMA = "available long, last_seq long"
 
 
-def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    total = int(pdf["total_copies"].iloc[0])
-    if state.exists:
-        available, last_seq = state.get
-        available = int(available)
-        last_seq = None if pd.isna(last_seq) else int(last_seq)
-    else:
-        available, last_seq = int(pdf["start"].iloc[0]), None
-    skipped_kind, skipped_seq = [], []
-    for seq, delta in zip(pdf["seq"].tolist(), pdf["delta"].tolist()):
-        if last_seq is not None and seq <= last_seq:
-            skipped_kind.append("redelivered" if seq == last_seq else "stale")
-            skipped_seq.append(seq)
-            continue
-        available = min(max(available + int(delta), 0), total)
-        last_seq = seq
-    state.update((available, last_seq))
-    book = int(key[0])
-    rows = [("state", book, available, last_seq, None)]
-    rows += [(k, book, None, last_seq, s) for k, s in zip(skipped_kind, skipped_seq)]
-    yield pd.DataFrame(rows, columns=["kind", "book_id", "available_copies", "last_seq", "seq"])
-
-
 def availability_updates(books: DataFrame, feed_stream: DataFrame) -> DataFrame:
     """Streaming DataFrame of per-book state rows (`kind = 'state'`) and of
     skipped events (`stale`, `redelivered`)."""
+    # Defined here rather than at module level so that it is shipped to the
+    # Python workers by value and needs no installed copy of this package.
+    def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        total = int(pdf["total_copies"].iloc[0])
+        if state.exists:
+            available, last_seq = state.get
+            available = int(available)
+            last_seq = None if pd.isna(last_seq) else int(last_seq)
+        else:
+            available, last_seq = int(pdf["start"].iloc[0]), None
+        skipped_kind, skipped_seq = [], []
+        for seq, delta in zip(pdf["seq"].tolist(), pdf["delta"].tolist()):
+            if last_seq is not None and seq <= last_seq:
+                skipped_kind.append("redelivered" if seq == last_seq else "stale")
+                skipped_seq.append(seq)
+                continue
+            available = min(max(available + int(delta), 0), total)
+            last_seq = seq
+        state.update((available, last_seq))
+        book = int(key[0])
+        rows = [("state", book, available, last_seq, None)]
+        rows += [(k, book, None, last_seq, s) for k, s in zip(skipped_kind, skipped_seq)]
+        yield pd.DataFrame(rows, columns=["kind", "book_id", "available_copies", "last_seq", "seq"])
+
     b = books.select("book_id", "total_copies", stock.start_stock().alias("start"))
     ev = feed_stream.select("seq", "book_id", stock.feed_delta().alias("delta")).join(b, "book_id")
     return ev.groupBy("book_id").applyInPandasWithState(
