@@ -10,10 +10,11 @@ evaluated in one pass per table: every rule becomes a `when(broken, name)`
 entry of an array that is compacted and exploded, so a table is scanned once
 however many rules it has. Keyed rules pre-aggregate before they shuffle:
 duplicate keys are found with a partial count per key, unique collisions with
-a min/max of the key per folded value, and orphans by first reducing the
-child column to its distinct values, anti-joining those to the parent keys,
-and semi-joining the (usually tiny) orphan set back to the child rows. A key
-that holds a third of the rows therefore never lands in one task whole.
+a min/max of the key per folded value, and orphans by first reducing each
+reference column to its distinct values, anti-joining those to the parent
+keys, and joining the (usually tiny) orphan sets back to the child rows in
+one pass. A key that holds a third of the rows therefore never lands in one
+task whole.
 """
 
 from __future__ import annotations
@@ -184,20 +185,30 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_colum
 
 
 def check_foreign_keys(db, tables=None) -> DataFrame:
-    """Non-null references with no parent row."""
+    """Non-null references with no parent row.
+
+    Per child table, each reference column is reduced to its orphan values
+    first; the child is then read once and left-joined to every (usually
+    tiny, so broadcast) orphan set, flagging all of its references in one
+    pass."""
     parts = []
     for s in _tables(tables):
+        if not s.foreign_keys:
+            continue
+        child = db[s.name].select(s.row_key().alias("row_key"), *[fk.column for fk in s.foreign_keys])
+        flags = []
         for fk in s.foreign_keys:
-            orphans = orphan_values(db[s.name], fk.column, db[fk.parent], fk.parent_column)
-            parts.append(
-                db[s.name]
-                .join(orphans, fk.column, "left_semi")
-                .select(
-                    F.lit(s.name).alias("table_name"),
-                    F.lit(f"foreign_key:{s.name}.{fk.column}").alias("rule"),
-                    s.row_key().alias("row_key"),
-                )
+            hit = f"_orphan_{fk.column}"
+            orphans = orphan_values(db[s.name], fk.column, db[fk.parent], fk.parent_column).withColumn(hit, F.lit(True))
+            child = child.join(orphans, fk.column, "left")
+            flags.append(F.when(F.col(hit), F.lit(f"foreign_key:{s.name}.{fk.column}")))
+        parts.append(
+            child.select(
+                F.lit(s.name).alias("table_name"),
+                F.explode(F.array_compact(F.array(*flags))).alias("rule"),
+                "row_key",
             )
+        )
     out = _union(parts)
     return (out if out is not None else _empty(db)).distinct()
 
