@@ -80,13 +80,14 @@ def co_borrowing_recommendations(
     # longer histories are asked for k + their own maximum, so every member
     # gets exactly min(k, books not yet borrowed) recommendations.
     sizes = train.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    c = int(sizes.approxQuantile("n", [0.99], 0.001)[0] or 0)
-    heavy = sizes.where(F.col("n") > c)
+    # Two scalars in one aggregate: the 99th percentile and the largest size.
+    p99, largest = sizes.agg(F.percentile_approx("n", 0.99, 1000), F.max("n")).first()
+    c = int(p99 or 0)
     most = model.recommendForUserSubset(sizes.where(F.col("n") <= c).select("u"), k + c)
     parts = [most]
-    top_heavy = heavy.agg(F.max("n")).first()[0]
-    if top_heavy:
-        parts.append(model.recommendForUserSubset(heavy.select("u"), k + int(top_heavy)))
+    if largest and largest > c:
+        heavy = sizes.where(F.col("n") > c).select("u")
+        parts.append(model.recommendForUserSubset(heavy, k + int(largest)))
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
