@@ -104,7 +104,10 @@ def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cel
             for texts in slices(batch["text"]):
                 found = deal(texts, window)
                 row = np.searchsorted(found.offsets, found.first, "right") - 1 + texts.first
-                keep = wanted.reported(mix(keys[row] ^ found.rank))
+                name = mix(keys[row] ^ found.rank)
+                keep = np.flatnonzero(wanted.reported(name))
+                if not earlier:  # where a text repeats itself, one place tells enough
+                    keep = np.sort(keep[np.unique(name[keep], return_index=True)[1]])
                 first, count = found.first[keep], (found.last - found.first + 1)[keep]
                 at = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
                 yield located(batch, texts, found.offsets, at, {"window": lambda _: pa.array(found.prefix.spans(at, at + window.size).view(np.int64))})

@@ -9,6 +9,7 @@ exact steps that follow have more to do, with the same results.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,14 +23,17 @@ FLUSH = 1 << 21
 
 
 class Sketch:
-    """Which cells reached the wanted count, as bits that every worker holds."""
+    """Which cells reached the wanted count, as bits that every worker holds. They are few and travel compressed."""
 
-    def __init__(self, bits: Broadcast[np.ndarray], cells: int):
-        self.bits, self.cells = bits, cells
+    def __init__(self, packed: Broadcast[bytes], cells: int):
+        self.packed, self.cells = packed, cells
+        self.bits: np.ndarray | None = None
 
     def reported(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether it may have reached the wanted count."""
-        found, bits = np.ones(len(keys), bool), self.bits.value
+        if self.bits is None:
+            self.bits = np.frombuffer(zlib.decompress(self.packed.value), np.uint8)
+        found, bits = np.ones(len(keys), bool), self.bits
         for cell in cells_of(keys, self.cells):
             found &= (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
         return found
@@ -83,4 +87,4 @@ def sketch(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
     bits = np.zeros(2 * cells // 8, np.uint8)
     for row in merged.collect():
         bits[row.part * each // 8 : (row.part + 1) * each // 8] = np.frombuffer(row.bits, np.uint8)
-    return Sketch(df.sparkSession.sparkContext.broadcast(bits), cells)
+    return Sketch(df.sparkSession.sparkContext.broadcast(zlib.compress(bits, 1)), cells)
