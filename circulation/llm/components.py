@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulation.llm.store import materialise
+from circulation.llm.store import Scratch, materialise
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,17 +17,19 @@ def components(links: DataFrame) -> DataFrame:
     out, and the number of rounds grows with the logarithm of the longest chain.
     """
     state, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), None
-    while True:
-        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.join(least, "a").where("b > a and b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        root = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(root, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
-        state = materialise(smaller, "components")
-        now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
+    with Scratch(links.sparkSession, "components") as scratch:
+        while True:
+            both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+            larger = both.join(least, "a").where("b > a and b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+            root = larger.groupBy("a").agg(F.min("b").alias("least"))
+            smaller = larger.join(root, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+            state = scratch.keep(smaller)
+            now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+            if now == before:
+                break
+            before = now
+        state = materialise(state, "components")
     centres = state.select("b").distinct()
     return state.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres.select(F.col("b").alias("id"), F.col("b").alias("component")))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from circulation.llm.components import components, groups
 from circulation.llm.rolling import Prefix, Texts, mix, slices, words
 from circulation.llm.sketch import CELLS, sketch
-from circulation.llm.store import materialise
+from circulation.llm.store import Scratch, materialise
 
 COMMON = 16
 
@@ -76,15 +76,16 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int
                     ["doc_id", "n_shingles", "node", "shingles"],
                 )
 
-    table = materialise(docs.mapInArrow(described, "doc_id long, n_shingles long, node long, shingles binary"), "shingle-sets")
-    sets = materialise(table.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")), "distinct-sets")
-    links = similar_sets(sets, percent, cells)
-    grouped = groups(table.where("node is not null").select("node", F.col("doc_id").alias("member"), "n_shingles"), links)
-    alone = table.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.select(F.col("member").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")).unionByName(alone)
+    with Scratch(docs.sparkSession, "shingles") as scratch:
+        table = scratch.keep(docs.mapInArrow(described, "doc_id long, n_shingles long, node long, shingles binary"))
+        sets = scratch.keep(table.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")))
+        links = similar_sets(sets, percent, cells, scratch)
+        grouped = groups(table.where("node is not null").select("node", F.col("doc_id").alias("member"), "n_shingles"), links)
+        alone = table.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        return materialise(grouped.select(F.col("member").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")).unionByName(alone), "document-groups")
 
 
-def similar_sets(sets: DataFrame, percent: int, cells: int) -> DataFrame:
+def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between distinct sets (node, shingles) that join all sets connected by sufficient similarity."""
 
     def members(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -108,16 +109,16 @@ def similar_sets(sets: DataFrame, percent: int, cells: int) -> DataFrame:
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)], ["shingle", "node", "n", "found", "place"])
 
-    lists = materialise(sets.mapInArrow(indexed, "shingle long, node long, n int, found int, place int"), "shingle-lists")
+    lists = scratch.keep(sets.mapInArrow(indexed, "shingle long, node long, n int, found int, place int"))
     fullest = lists.groupBy("shingle").agg(F.min(F.struct((1 - F.col("found") / F.col("n")).alias("rest"), "node")).alias("lead"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
     shared = lists.join(fullest, "shingle").where("node <> lead.node").groupBy("node", F.col("lead.node").alias("lead")).agg(F.count(F.lit(1)).alias("shared"))
     first = shared.groupBy("node").agg(F.max_by("lead", F.struct("shared", "lead")).alias("lead")).select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    links = materialise(verified(first, sets, percent), "set-links")
+    links = scratch.keep(verified(first, sets, percent))
 
     group = components(links)
     placed = lists.join(group.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    placed = materialise(placed.join(open_lists, "shingle", "left_semi").withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / percent)))), "open-lists")
+    placed = scratch.keep(placed.join(open_lists, "shingle", "left_semi").withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / percent)))))
     left = placed.select("shingle", "block", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "found", "place", "component")))
     right = placed.withColumn("block", F.explode(F.array("block", F.col("block") + 1, F.col("block") - 1)))
     overlap = F.least(F.col("found") - F.col("place"), F.col("found_a") - F.col("place_a")) + F.least("place", "place_a")

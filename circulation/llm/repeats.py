@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from circulation.llm.rolling import Prefix, Texts, byte_codes, mix, runs, slices, window_mask, words
 from circulation.llm.sketch import CELLS, sketch
-from circulation.llm.store import materialise
+from circulation.llm.store import Scratch, materialise
 
 
 class Window(NamedTuple):
@@ -69,6 +69,11 @@ def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cel
     with `earlier`, if it also starts in a text with a smaller doc_id. Rows
     with a null doc_id then neither cause nor suffer removal.
     """
+    with Scratch(docs.sparkSession, "repeats") as scratch:
+        return found_windows(docs, window, earlier, cells, scratch)
+
+
+def found_windows(docs: DataFrame, window: Window, earlier: bool, cells: int, scratch: Scratch) -> DataFrame:
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for texts in slices(batch["text"]):
@@ -88,7 +93,7 @@ def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cel
                 })
 
     place = "key long, doc_id long, first int"
-    table = materialise(docs.mapInArrow(candidates, f"{place}, last int, cover int, rank long"), "repeated-anchors")
+    table = scratch.keep(docs.mapInArrow(candidates, f"{place}, last int, cover int, rank long"))
     kinds = table.groupBy("rank").agg(
         F.min("cover").alias("cover"), F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"), F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("specimen")
     )
@@ -112,13 +117,13 @@ def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cel
                 at = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
                 yield located(batch, texts, found.offsets, at, {"window": lambda _: pa.array(found.prefix.spans(at, at + window.size).view(np.int64))})
 
-    windows = materialise(docs.mapInArrow(single, f"{place}, window long"), "single-windows")
+    windows = scratch.keep(docs.mapInArrow(single, f"{place}, window long"))
     if earlier:
         known = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where("other > owner").select("window", "owner")
     else:
         known = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     partly = windows.join(known, "window").where("doc_id > owner" if earlier else "true").select("key", "first", F.col("first").alias("last"))
-    return whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return materialise(whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-windows")
 
 
 def located(batch: pa.RecordBatch, texts: Texts, offsets: np.ndarray, at: np.ndarray, more: dict) -> pa.RecordBatch:

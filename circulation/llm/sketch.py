@@ -45,6 +45,11 @@ def cells_of(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys & low).astype(np.int64), ((keys >> np.uint64(64 - cells.bit_length() + 1)) & low).astype(np.int64) + cells
 
 
+def gaps(cells: np.ndarray) -> bytes:
+    """Sorted cells, written as the small steps between them."""
+    return zlib.compress(np.diff(cells, prepend=np.uint32(0)).tobytes(), 1)
+
+
 def sketch(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], reach: int = 2, cells: int = CELLS) -> Sketch:
     """The sketch of the well-mixed 64-bit keys that `keys` draws from each batch; it reports those seen `reach` (up to 100) times.
 
@@ -62,7 +67,7 @@ def sketch(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
             cuts = np.searchsorted(cell, np.arange(PARTS + 1, dtype=np.uint64) * each)
             some = np.flatnonzero(np.diff(cuts))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([cell[cuts[i] : cuts[i + 1]].tobytes() for i in some], pa.binary())], ["part", "cells"])
+            return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([gaps(cell[cuts[i] : cuts[i + 1]]) for i in some], pa.binary())], ["part", "cells"])
 
         for batch in batches:
             for found in keys(batch):
@@ -76,7 +81,7 @@ def sketch(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
         counters: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, some in zip(batch["part"].to_pylist(), batch["cells"], strict=True):
-                cell, times = np.unique(np.frombuffer(some.as_buffer(), np.uint32), return_counts=True)
+                cell, times = np.unique(np.cumsum(np.frombuffer(zlib.decompress(some.as_py()), np.uint32), dtype=np.uint32), return_counts=True)
                 cell = cell - np.uint32(part * each)
                 own = counters.setdefault(part, np.zeros(each, np.uint8))
                 own[cell] = np.minimum(own[cell] + np.minimum(times, reach), reach)

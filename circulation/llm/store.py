@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from types import TracebackType
+
+from pyspark.sql import DataFrame, SparkSession
 
 from circulation.runtime import run_dir
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once and read them back: later steps neither repeat the work nor depend on the executors that did it."""
-    spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """A folder for tables that are only needed until a result is written. It goes when the block ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, run_dir(spark, name), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        if self.tables:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -23,7 +23,7 @@ from circulation.llm.repeats import Window, covered, keyed, repeated_windows
 SPANS = "array<struct<start:int,stop:int>>"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, sample: int = 150) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, sample: int = 130) -> DataFrame:
     """Cut from each text the bytes covered by a `length`-byte string that also starts anywhere else.
 
     Returns doc_id, n_bytes, spans (the maximal removed stretches, as byte
