@@ -113,37 +113,123 @@ def split(text: str, pieces: Pieces) -> list[int]:
     return ids
 
 
+class Lookup:
+    """Fingerprints of the beginnings of pieces, with the id and cost of those that are pieces (else -1)."""
+
+    SLOTS = 22
+
+    def __init__(self, pieces: Pieces):
+        self.longest = pieces.longest
+        names = list(pieces.starts)
+        prints = np.zeros(len(names), np.uint64)
+        for i in range(self.longest):
+            some = np.array([k for k, name in enumerate(names) if len(name) > i])
+            prints[some] = self.next(prints[some], np.array([ord(names[k][i]) for k in some], np.uint64))
+        order = np.argsort(prints)
+        self.prints = prints[order]
+        self.costs, self.ids = (np.array([pieces.starts[names[k]][j] for k in order]) for j in (0, 1))
+        slot = (self.prints >> np.uint64(64 - self.SLOTS)).astype(np.int64)
+        self.slots = np.full(1 << self.SLOTS, -1, np.int32)
+        self.slots[slot] = np.arange(len(slot))
+        crowded = slot[1:][slot[1:] == slot[:-1]]
+        self.slots[crowded] = -2
+
+    @staticmethod
+    def next(prints: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        x = (prints ^ codes) * np.uint64(0x9E3779B97F4A7C15)
+        return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+    def find(self, prints: np.ndarray) -> np.ndarray:
+        """The place of each fingerprint, or -1."""
+        at = self.slots[prints >> np.uint64(64 - self.SLOTS)]
+        crowded = np.flatnonzero(at == -2)
+        at[crowded] = np.minimum(np.searchsorted(self.prints, prints[crowded]), len(self.prints) - 1)
+        return np.where(self.prints[at] == prints, at, -1)
+
+
+def split_words(words: list[str], lookup: Lookup) -> tuple[list[int], list[int]]:
+    """The same search for many short words at once, position by position.
+
+    Returns the ids of all words and where each word's begin. A word with a
+    character in no piece gets a negative id.
+    """
+    sizes = np.array(list(map(len, words)))
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), sizes)
+    ends = np.cumsum(sizes)
+    start, prints, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
+    for size in range(1, lookup.longest + 1):
+        room = start + size <= ends[word[start]]
+        start = start[room]
+        prints = lookup.next(prints[room], codes[start + size - 1])
+        at = lookup.find(prints)
+        real = np.flatnonzero((at >= 0) & (lookup.ids[at] >= 0))
+        edges.append((start[real], np.full(len(real), size), lookup.costs[at[real]], lookup.ids[at[real]]))
+        if size == 1:
+            none = np.setdiff1d(start, start[real], assume_unique=True)
+            edges.append((none, np.ones(len(none), int), np.full(len(none), 50.0), np.full(len(none), -1)))
+        start, prints = start[at >= 0], prints[at >= 0]
+    start, size, cost, ids = map(np.concatenate, zip(*edges, strict=True))
+    here = start + word[start]  # boundaries: one more than characters in each word
+    stop = here + size
+    depth = start + size - (ends - sizes)[word[start]]
+    order = np.lexsort((stop, depth))
+    here, stop, cost, ids, depth = here[order], stop[order], cost[order], ids[order], depth[order]
+    best, back = np.zeros(len(codes) + len(words)), np.zeros(len(codes) + len(words), np.int64)
+    cuts = np.searchsorted(depth, np.arange(1, depth[-1] + 2))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        total, to = best[here[a:b]] + cost[a:b], stop[a:b]
+        first = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
+        least = np.minimum.reduceat(total, first)
+        best[to[first]] = least
+        won = np.flatnonzero(total == np.repeat(least, np.diff(np.r_[first, b - a])))
+        back[to[won]] = won + a
+    at, open_, found = ends + np.arange(len(words)), np.arange(len(words)), []
+    begin = ends - sizes + np.arange(len(words))
+    while len(open_):
+        edge = back[at]
+        found.append((open_, ids[edge]))
+        at = here[edge]
+        left = at > begin[open_]
+        at, open_ = at[left], open_[left]
+    owner, ids = np.concatenate([w for w, _ in reversed(found)]), np.concatenate([i for _, i in reversed(found)])
+    return ids[np.argsort(owner, kind="stable")].tolist(), np.r_[0, np.cumsum(np.bincount(owner, minlength=len(words)))].tolist()
+
+
 class Encoder:
-    """Encodes texts, remembering the pieces of up to 300,000 words."""
+    """Encodes texts, remembering the pieces of some hundred thousand words."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces = pieces
+        self.pieces, self.lookup = pieces, Lookup(pieces)
         self.known: dict[str, list[int]] = {}
         self.words = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+") if pieces.by_word else regex.compile("(?s).+")
 
-    def __call__(self, text: str) -> list[int]:
-        """A space is put before the text and taken off again when decoding. The sign that stands for spaces is spelt in bytes where a text itself has it."""
-        ids: list[int] = []
-        if SPACE in text:
-            for i, part in enumerate(text.split(SPACE)):
-                ids += [self.pieces.first_byte + b for b in SPACE.encode()] if i else []
-                ids += self.marked((SPACE if not i else "") + part.replace(" ", SPACE))
-            return ids
-        return self.marked(SPACE + text.replace(" ", SPACE)) if text else ids
-
-    def marked(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def __call__(self, texts: list[str | None]) -> list[list[int] | None]:
+        """A space is put before each text and taken off again when decoding."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t and SPACE not in t else [] for t in texts]
+        self.learn(list({w for own in found for w in own if w not in self.known}))
         known = self.known
-        for word in self.words.findall(text):
-            own = known.get(word)
-            if own is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                own = split(word, self.pieces)
-                if len(word) <= 64:
-                    known[word] = own
-            ids += own
-        return ids
+        return [None if t is None else self.spelt(t) if SPACE in t else [i for w in own for i in known[w]] for t, own in zip(texts, found, strict=True)]
+
+    def learn(self, words: list[str]) -> None:
+        short = [w for w in words if len(w) <= 48]
+        if short:
+            ids, cuts = split_words(short, self.lookup)
+            self.known.update((w, ids[a:b]) for w, a, b in zip(short, cuts[:-1], cuts[1:], strict=True))
+        for w in words:
+            if len(w) > 48 or min(self.known[w]) < 0:
+                self.known[w] = split(w, self.pieces)
+
+    def spelt(self, text: str) -> list[int]:
+        """A text that itself has the sign which stands for spaces: that sign is spelt in bytes."""
+        sign = [self.pieces.first_byte + b for b in SPACE.encode()]
+        parts: list[list[int]] = []
+        for i, part in enumerate(text.split(SPACE)):
+            parts += [sign] if i else []
+            parts.append(split(("" if i else SPACE) + part.replace(" ", SPACE), self.pieces))
+        return [i for part in parts for i in part]
 
 
 def joined(ids: list[int], pieces: Pieces) -> str:
@@ -165,7 +251,7 @@ def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = [None if t is None else np.array(encoder(t), np.int32) for t in part["text"].to_pylist()]
+                ids = [None if own is None else np.array(own, np.int32) for own in encoder(part["text"].to_pylist())]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, "doc_id long, ids array<int>")

@@ -94,10 +94,10 @@ def found_windows(docs: DataFrame, window: Window, earlier: bool, cells: int, sc
 
     place = "key long, doc_id long, first int"
     table = scratch.keep(docs.mapInArrow(candidates, f"{place}, last int, cover int, rank long"))
-    kinds = table.groupBy("rank").agg(
-        F.min("cover").alias("cover"), F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner"), F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("specimen")
-    )
-    whole = table.join(kinds.where("n > 1").select("rank", "owner"), "rank").where("doc_id > owner" if earlier else "true").select("key", "first", "last")
+    specimen = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")) if earlier else F.min("key")
+    more = [F.min("doc_id").alias("owner")] if earlier else []
+    kinds = table.groupBy("rank").agg(F.min("cover").alias("cover"), F.count(F.lit(1)).alias("n"), specimen.alias("specimen"), *more)
+    whole = table.join(kinds.where("n > 1"), "rank").where("doc_id > owner" if earlier else "true").select("key", "first", "last")
 
     mixed = kinds.groupBy("cover").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("cover")
     specimens = kinds.join(mixed, "cover", "left_semi").select(F.col("specimen").bitwiseXOR(F.col("rank")).alias("id"))

@@ -25,14 +25,16 @@ FLUSH = 1 << 21
 class Sketch:
     """Which cells reached the wanted count, as bits that every worker holds. They are few and travel compressed."""
 
-    def __init__(self, packed: Broadcast[bytes], cells: int):
+    def __init__(self, packed: Broadcast[dict[int, bytes]], cells: int):
         self.packed, self.cells = packed, cells
         self.bits: np.ndarray | None = None
 
     def reported(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether it may have reached the wanted count."""
         if self.bits is None:
-            self.bits = np.frombuffer(zlib.decompress(self.packed.value), np.uint8)
+            self.bits = np.zeros(2 * self.cells // 8, np.uint8)
+            for part, some in self.packed.value.items():
+                self.bits.reshape(PARTS, -1)[part] = np.frombuffer(zlib.decompress(some), np.uint8)
         found, bits = np.ones(len(keys), bool), self.bits
         for cell in cells_of(keys, self.cells):
             found &= (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
@@ -86,10 +88,7 @@ def sketch(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
                 own = counters.setdefault(part, np.zeros(each, np.uint8))
                 own[cell] = np.minimum(own[cell] + np.minimum(times, reach), reach)
         for part, own in counters.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(own >= reach, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([zlib.compress(np.packbits(own >= reach, bitorder="little").tobytes(), 1)], pa.binary())], ["part", "bits"])
 
     merged = df.mapInArrow(count, "part int, cells binary").repartition(PARTS, "part").mapInArrow(merge, "part int, bits binary")
-    bits = np.zeros(2 * cells // 8, np.uint8)
-    for row in merged.collect():
-        bits[row.part * each // 8 : (row.part + 1) * each // 8] = np.frombuffer(row.bits, np.uint8)
-    return Sketch(df.sparkSession.sparkContext.broadcast(zlib.compress(bits, 1)), cells)
+    return Sketch(df.sparkSession.sparkContext.broadcast({row.part: bytes(row.bits) for row in merged.collect()}), cells)
