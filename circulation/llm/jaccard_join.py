@@ -7,9 +7,9 @@ share one of. Lists of that index are read with two kinds of skipping:
 
 - Within lists: sets are filed by position and size, and a pair is skipped
   when what is left of either set could not reach the wanted overlap.
-- Between sets: each set is first compared with the fullest set of its lists.
-  Sets that link with it take over its group, and a list is only read further
-  where it still holds sets of several groups.
+- Between sets: each set is first compared with one leading set of its lists,
+  then with another. Sets that link take over each other's group,
+  and a list is only read further where it still holds sets of several groups.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from circulation.llm.sketch import CELLS, sketch
 from circulation.llm.store import Scratch, materialise
 
 COMMON = 16
+TURNS = 2
 
 
 def shingles(texts: Texts, size: int) -> Iterator[np.ndarray]:
@@ -110,15 +111,19 @@ def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)], ["shingle", "node", "n", "found", "place"])
 
     lists = scratch.keep(sets.mapInArrow(indexed, "shingle long, node long, n int, found int, place int"))
-    fullest = lists.groupBy("shingle").agg(F.min(F.struct((1 - F.col("found") / F.col("n")).alias("rest"), "node")).alias("lead"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = lists.join(fullest, "shingle").where("node <> lead.node").groupBy("node", F.col("lead.node").alias("lead")).agg(F.count(F.lit(1)).alias("shared"))
-    first = shared.groupBy("node").agg(F.max_by("lead", F.struct("shared", "lead")).alias("lead")).select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    links = scratch.keep(verified(first, sets, percent))
-
-    group = components(links)
-    placed = lists.join(group.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    placed = scratch.keep(placed.join(open_lists, "shingle", "left_semi").withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / percent)))))
+    placed, links = lists.withColumn("component", F.col("node")), None
+    for turn in range(TURNS):
+        # The set with the smallest share of shingles of its own leads first, then any other.
+        order = (1 - F.col("found") / F.col("n")) if turn == 0 else F.xxhash64("node", F.lit(turn))
+        lead = placed.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("lead"))
+        shared = placed.join(lead, "shingle").where("component <> lead.component").groupBy("node", F.col("lead.node").alias("lead")).agg(F.count(F.lit(1)).alias("shared"))
+        pairs = shared.groupBy("node").agg(F.max_by("lead", F.struct("shared", "lead")).alias("lead")).select(F.col("node").alias("a"), F.col("lead").alias("b"))
+        found = scratch.keep(verified(pairs, sets, percent))
+        links = found if links is None else links.unionByName(found)
+        placed = placed.drop("component").join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+        placed = scratch.keep(placed.join(several, "shingle", "left_semi"))
+    placed = placed.withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / percent))))
     left = placed.select("shingle", "block", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "found", "place", "component")))
     right = placed.withColumn("block", F.explode(F.array("block", F.col("block") + 1, F.col("block") - 1)))
     overlap = F.least(F.col("found") - F.col("place"), F.col("found_a") - F.col("place_a")) + F.least("place", "place_a")
@@ -126,9 +131,12 @@ def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) ->
         left.join(right, ["shingle", "block"])
         .where("node_a < node and component_a <> component")
         .where(100 * overlap >= percent * (F.col("n") + F.col("n_a") - overlap))
-        .select(F.col("node_a").alias("a"), F.col("node").alias("b"))
-        .distinct()
+        .groupBy(F.col("node_a").alias("a"), F.col("node").alias("b"), "n", "n_a")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
+    # Beyond the shingles that both have in the index, no more than either's unindexed rest can agree.
+    most = F.least(F.col("shared") + F.greatest(*(F.ceil(F.col(c) * percent / 100) - 1 for c in ("n", "n_a"))), "n", "n_a")
+    pairs = pairs.where(100 * most >= percent * (F.col("n") + F.col("n_a") - most)).select("a", "b")
     return links.unionByName(verified(pairs, sets, percent))
 
 
