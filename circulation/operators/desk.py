@@ -153,9 +153,7 @@ def lower_stock(books: DataFrame, new_loans: DataFrame) -> DataFrame:
         books.join(n, "book_id", "left")
         .withColumn(
             "available_copies",
-            F.when(F.col("_n").isNull(), F.col("available_copies")).otherwise(
-                F.greatest(F.col("available_copies") - F.col("_n"), F.lit(0))
-            ),
+            F.greatest(F.col("available_copies") - F.coalesce("_n", F.lit(0)), F.lit(0)).cast("int"),
         )
         .select(*books.columns)
     )
@@ -208,14 +206,21 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
         ["member_id", "book_id"],
         "k",
     )
-    # Returns and renewals are numbered in one pass, per member, book and action.
-    reqs = with_positions(
-        valid.where(F.col("action").isin("return", "renew")).select("request_id", "member_id", "book_id", "action", "received_at"),
-        order,
-        ["member_id", "book_id", "action"],
-        "k",
-    ).join(open_.select("transaction_id", "member_id", "book_id", "k", "due_date"), ["member_id", "book_id", "k"], "left")
+    # Returns close a member's open loans of a book from the oldest on. A
+    # renewal goes to the oldest one still open when it comes in: the one after
+    # as many as were returned before it.
+    desk = valid.where(F.col("action").isin("return", "renew")).select("request_id", "member_id", "book_id", "action", "received_at")
+    desk = with_positions(with_positions(desk, order, ["member_id", "book_id"], "n"), order, ["member_id", "book_id", "action"], "k")
+    desk = desk.withColumn("turn", F.col("n")).withColumn("k", F.when(F.col("action") == "renew", F.col("n") - F.col("k") + 1).otherwise(F.col("k")))
+    reqs = desk.drop("n").join(open_.select("transaction_id", "member_id", "book_id", "k", "due_date"), ["member_id", "book_id", "k"], "left")
     matched = {act: reqs.where(F.col("action") == act).drop("action") for act in ("return", "renew")}
+    # Only a loan's first renewal counts, and only members of a known tier have a period to renew for.
+    tiers = db["members"].join(db["member_types"].select("type_id"), "type_id", "left_semi").select("member_id", F.lit(True).alias("tier"))
+    earliest = matched["renew"].groupBy("transaction_id").agg(F.min("turn").alias("earliest"))
+    renew = matched["renew"].join(earliest, "transaction_id", "left").join(tiers, "member_id", "left")
+    refusal = F.when(F.col("transaction_id").isNull(), F.lit("no open loan")).when(F.col("tier").isNull(), F.lit("unknown tier")).when(F.col("turn") > F.col("earliest"), F.lit("already renewed"))
+    renew = renew.withColumn("refusal", refusal)
+    matched["renew"] = renew.withColumn("transaction_id", F.when(F.col("refusal").isNull(), F.col("transaction_id")))
     # Renewals follow the renewal policy: the due date moves by one tier
     # period and a Renew row is logged, keyed after the day's new loans.
     renewed = matched["renew"].where(F.col("transaction_id").isNotNull()).select("transaction_id")
@@ -257,14 +262,14 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
 
     borrow_out = batch.loans.select("request_id", "transaction_id")
     ret = matched["return"].select("request_id", "transaction_id")
-    ren = matched["renew"].select("request_id", "transaction_id")
-    done = borrow_out.unionByName(ret).unionByName(ren)
+    ren = matched["renew"].select("request_id", "transaction_id", "refusal")
+    done = borrow_out.unionByName(ret).unionByName(ren, allowMissingColumns=True)
     reason = (
         F.when(F.col("member_id").isNull(), F.lit("unknown member"))
         .when(F.col("book_id").isNull(), F.lit("unknown book"))
         .when(F.col("staff_id").isNull(), F.lit("unknown employee"))
         .when(F.col("action").isNull(), F.lit("unknown action"))
-        .when(F.col("transaction_id").isNull(), F.lit("no open loan"))
+        .when(F.col("transaction_id").isNull(), F.coalesce("refusal", F.lit("no open loan")))
     )
     outcomes = resolved.join(done, "request_id", "left").select(
         "request_id",

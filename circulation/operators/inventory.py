@@ -97,7 +97,7 @@ def apply_returns(db) -> ReturnsResult:
             & (F.lower(F.col("transaction_type")) == "return")
             & F.col("return_date").isNotNull()
         )
-        .select("seq", "book_id", "transaction_id")
+        .select("seq", "book_id", "transaction_id", "return_date")
     )
     books = _book_stock(db)
     events = qualifying.dropDuplicates(["seq"]).join(books.select("book_id"), "book_id", "left_semi")
@@ -108,6 +108,7 @@ def apply_returns(db) -> ReturnsResult:
             "seq",
             "book_id",
             "transaction_id",
+            "return_date",
             (F.col("rank") <= (F.col("total_copies") - F.col("start"))).alias("accepted"),
         )
     )

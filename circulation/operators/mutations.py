@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ def _ts(now) -> Column:
 def apply_defaults(rows: DataFrame, table: str, now) -> DataFrame:
     """Complete rows that omit columns: an omitted column takes its declared
     default (a constant, the date of `now`, or `now`), or null. A supplied
-    column is kept as given, explicit nulls included. The generated key is
+    column is kept as given, explicit nulls included; text that is no value of
+    the column's type becomes null. The generated key is
     left null when omitted; `assign_ids` fills it."""
     s = spec(table)
     ts = _ts(now)
@@ -41,7 +44,7 @@ def apply_defaults(rows: DataFrame, table: str, now) -> DataFrame:
     out = []
     for c in s.columns:
         if c.name in present:
-            out.append(F.col(c.name).cast(c.dtype).alias(c.name))
+            out.append(F.col(c.name).try_cast(c.dtype).alias(c.name))
         elif c.default == NOW:
             out.append(ts.alias(c.name))
         elif c.default == TODAY:
@@ -150,13 +153,18 @@ def insert_rows(db, table: str, rows: DataFrame, now, order_by: Sequence[str] |
     The batch is expected to be free of exact repeats."""
     s = spec(table)
     current = db[table]
-    full = apply_defaults(rows, table, now)
+    unread = [
+        F.when(F.col(c).isNotNull() & F.col(c).try_cast(s.column(c).dtype).isNull(), F.lit(f"malformed:{c}"))
+        for c in rows.columns
+        if c in s.names
+    ]
+    full = apply_defaults(rows.withColumn("_unread", F.array_compact(F.array(*unread))), table, now)
     if s.generated_key and len(s.key) == 1 and s.key[0] not in rows.columns:
         # Every supplied column breaks ties, so the order is total for a batch
         # without exact repeats and keys are the same on every run.
         order = list(order_by or []) + [c for c in rows.columns if c not in (order_by or [])]
         full = assign_ids(current, full, s.key[0], order)
-    checked = validate(db, table, full, existing=current)
+    checked = validate(db, table, full, existing=current).withColumn("reasons", F.concat("_unread", "reasons")).drop("_unread")
     ok = F.size("reasons") == 0
     accepted = in_declared_spelling(checked.where(ok), table).select(*s.names)
     rejected = checked.where(~ok)
@@ -174,12 +182,18 @@ def insert_ignore(rows: DataFrame, table: str, order_by: str, existing: DataFram
     aggregates and joins and the lineage is checkpointed between rounds.
     """
     s = spec(table)
-    keys = [k for k in s.key] + list(s.unique)
-    names = [f"_k_{k}" for k in keys]
-    pending = rows.select("*", *[_key_expr(s, k).alias(n) for k, n in zip(keys, names)])
+    keys = [list(s.key)] + [[u] for u in s.unique]
+    names = [f"_k_{'_'.join(k)}" for k in keys]
+
+    def value(columns: list[str]) -> Column:
+        """A key as one value, null if any of its columns is."""
+        parts = [_key_expr(s, c) for c in columns]
+        return parts[0] if len(parts) == 1 else F.when(reduce(and_, [p.isNotNull() for p in parts]), F.struct(*parts))
+
+    pending = rows.select("*", *[value(k).alias(n) for k, n in zip(keys, names)])
     if existing is not None:
         for k, n in zip(keys, names):
-            ex = existing.select(_key_expr(s, k).alias(n)).where(F.col(n).isNotNull()).distinct()
+            ex = existing.select(value(k).alias(n)).where(F.col(n).isNotNull()).distinct()
             pending = pending.join(ex, n, "left_anti")
     shared_dir(rows.sparkSession)
     kept_parts = []
@@ -203,6 +217,8 @@ def insert_ignore(rows: DataFrame, table: str, order_by: str, existing: DataFram
         for n in names:
             rest = rest.join(kept.select(n).where(F.col(n).isNotNull()).distinct(), n, "left_anti")
         pending = rest
+    if not kept_parts:
+        return rows.limit(0)
     out = kept_parts[0]
     for p in kept_parts[1:]:
         out = out.unionByName(p)
@@ -220,8 +236,9 @@ class UpdateResult:
 
 def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
     """Keyed update: `changes` holds the key (unique per change) and the
-    columns to set. A change that would introduce a row-local violation is
-    refused and reported; `updated_at` moves to `now` only on rows where a
+    columns to set. A change is refused and reported if it would introduce a
+    row-local violation, name a parent that does not exist, or take a unique
+    text value that another row has before or after the batch; `updated_at` moves to `now` only on rows where a
     value actually changed."""
     s = spec(table)
     key = list(s.key)
@@ -229,17 +246,32 @@ def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
     current = db[table]
     ch = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
     joined = current.join(ch, key, "left")
-    candidate = joined
+    local = [r for k in ROW_LOCAL for r in ROW_LOCAL[k](s)]
+    candidate = joined.withColumn("_before", F.array_compact(F.array(*local)))
     for c in cols:
         candidate = candidate.withColumn(f"_old_{c}", F.col(c)).withColumn(
             c, F.when(F.col("_hit"), F.col(f"_new_{c}").cast(s.column(c).dtype)).otherwise(F.col(c))
         )
-    local = [r for k in ROW_LOCAL for r in ROW_LOCAL[k](s)]
-    before = joined.select(*key, F.array_compact(F.array(*local)).alias("_before"))
-    candidate = candidate.withColumn("_after", F.array_compact(F.array(*local))).join(before, key)
+    candidate = candidate.withColumn("_after", F.array_compact(F.array(*local)))
     # A change is refused only for violations it introduces; a rule the
     # stored row already broke does not block changing another column.
     candidate = candidate.withColumn("reasons", F.array_except("_after", "_before"))
+    flags = []
+    for fk in [f for f in s.foreign_keys if f.column in cols]:
+        parents = db[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct().withColumn(f"_has_{fk.column}", F.lit(True))
+        candidate = candidate.join(parents, fk.column, "left")
+        moved = F.col(fk.column).isNotNull() & ~F.col(fk.column).eqNullSafe(F.col(f"_old_{fk.column}"))
+        flags.append(F.when(moved & F.col(f"_has_{fk.column}").isNull(), F.lit(f"foreign_key:{fk.column}")))
+    for u in [u for u in s.unique if u in cols]:
+        # A value is taken if a row of another key has it before or after the batch.
+        now_and_then = F.explode(F.array(_key_expr(s, u), folded(f"_old_{u}")))
+        holders = candidate.select(now_and_then.alias("_value"), F.struct(*key).alias("_holder")).where("_value is not null")
+        holders = holders.groupBy("_value").agg((F.min("_holder") != F.max("_holder")).alias(f"_taken_{u}"))
+        candidate = candidate.withColumn("_value", _key_expr(s, u)).join(holders, "_value", "left").drop("_value")
+        moved = ~_key_expr(s, u).eqNullSafe(folded(f"_old_{u}"))
+        flags.append(F.when(moved & F.col(f"_taken_{u}"), F.lit(f"exists:{u}")))
+    if flags:
+        candidate = candidate.withColumn("reasons", F.concat("reasons", F.array_compact(F.array(*flags))))
     bad = F.col("_hit") & (F.size("reasons") > 0)
     changed = None
     for c in cols:
@@ -278,6 +310,9 @@ def delete_rows(db, table: str, keys: DataFrame) -> DeleteResult:
     rows of CASCADE relationships are removed (one level deep, repeated rows
     each) and SET NULL references are nulled."""
     s = spec(table)
+    if len(s.key) > 1:  # no table refers to a composite key
+        gone = keys.select(*s.key).distinct()
+        return DeleteResult(gone.withColumn("deleted", F.lit(True)), {table: db[table].join(gone, list(s.key), "left_anti")})
     pk = s.key[0]
     targets = keys.select(pk).distinct()
     blocked = None

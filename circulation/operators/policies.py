@@ -238,7 +238,7 @@ def loans_with_assessed_fines(db, assessed: DataFrame | None = None) -> DataFram
         loans.join(fines, "transaction_id", "left")
         .withColumn(
             "fine_amount",
-            F.when(F.col("assessed").isNotNull(), F.col("assessed").cast("decimal(8,2)")).otherwise(F.col("fine_amount")),
+            F.when(F.col("assessed").isNotNull(), F.least(F.col("assessed"), F.lit("999999.99").cast("decimal(8,2)")).cast("decimal(8,2)")).otherwise(F.col("fine_amount")),
         )
         .select(*loans.columns)
     )
@@ -295,10 +295,11 @@ FROM members m LEFT JOIN a ON a.member_id = m.member_id LEFT JOIN c ON c.member_
 
 
 def members_with_fine_totals(db, as_of=DEFAULT_AS_OF, assessed: DataFrame | None = None) -> DataFrame:
-    """The members table with `total_fines` recomputed."""
+    """The members table with `total_fines` recomputed. The stored column holds
+    at most 999,999.99; `member_fine_totals` has larger totals in full."""
     m = db["members"]
     totals = member_fine_totals(db, as_of, assessed).withColumnRenamed("total_fines", "_total")
-    return m.join(totals, "member_id", "left").withColumn("total_fines", F.col("_total").cast("decimal(8,2)")).select(*m.columns)
+    return m.join(totals, "member_id", "left").withColumn("total_fines", F.least(F.col("_total"), F.lit("999999.99").cast("decimal(8,2)")).cast("decimal(8,2)")).select(*m.columns)
 
 
 def fines_and_fees_by_tier(db, as_of=DEFAULT_AS_OF) -> DataFrame:

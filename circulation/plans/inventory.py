@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circulation.operators import inventory as inv
 from circulation.runtime import run_dir
@@ -16,12 +17,15 @@ def apply_borrows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply qualifying return updates; write the new stock per book and the
-    return events split into accepted and refused, so refused returns can be
-    withheld from the loan table update."""
+    """Apply qualifying return updates; write the new stock per book, the
+    return events split into accepted and refused, and the changes of the loan
+    table that follow from the accepted ones."""
     out = out or run_dir(spark, "apply_returns")
     res = inv.apply_returns(load_db(spark, root))
     res.events.write.partitionBy("accepted").parquet(os.path.join(out, "return_events"))
+    events = spark.read.parquet(os.path.join(out, "return_events"))
+    changes = events.where("accepted").groupBy("transaction_id").agg(F.max_by("return_date", "seq").alias("return_date"))
+    changes.withColumn("transaction_type", F.lit("Return")).write.parquet(os.path.join(out, "loan_changes"))
     res.stock.write.parquet(os.path.join(out, "stock"))
     return spark.read.parquet(os.path.join(out, "stock"))
 

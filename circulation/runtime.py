@@ -41,3 +41,10 @@ def small(df: DataFrame, table: str) -> DataFrame:
     library's setup (genres, publishers, tiers, staff); any other table is
     returned unchanged so that adaptive execution decides from measured sizes."""
     return F.broadcast(df) if table in BOUNDED_TABLES else df
+
+
+def stored(spark: SparkSession, path: str):
+    """What lies at a path in any file system Spark can open: its Hadoop file status, or None."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from circulation.runtime import stored
 from circulation.schema import SPECS, spec
 
 
@@ -38,8 +39,9 @@ def stream_table(spark: SparkSession, root: str, table: str, max_files_per_trigg
     s = spec(table)
     reader = spark.readStream.schema(s.struct)
     path = table_path(root, table)
-    if os.path.isfile(path):
-        # A table stored as a single local file: watch its folder for that name.
+    found = stored(spark, path)
+    if found is not None and found.isFile():
+        # A table stored as a single file: watch its folder for that name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         src = os.path.dirname(path) or "."
     else:

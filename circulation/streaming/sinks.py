@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.runtime import stored
+
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Write one micro-batch's rows to `<root>/<name>/batch_id=<id>`,
@@ -18,7 +20,7 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     path = os.path.join(root, name)
-    if not os.path.isdir(path) and not path.startswith(("s3", "gs", "hdfs", "abfs")):
+    if stored(spark, path) is None:
         return spark.createDataFrame([], schema + ", batch_id long")
     return spark.read.schema(schema + ", batch_id long").option("basePath", path).parquet(path)
 

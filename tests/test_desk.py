@@ -61,13 +61,13 @@ def test_a_day_of_requests(spark):
     day = desk.process_desk_requests(_db(spark), TODAY)
     out = {r["request_id"]: r for r in day.outcomes.collect()}
     assert out[1]["outcome"] == "recorded" and out[1]["transaction_id"] == 100  # oldest open loan closes first
-    assert out[2]["outcome"] == "recorded" and out[2]["transaction_id"] == 100  # k-th renewal: the oldest open loan
+    assert out[2]["outcome"] == "recorded" and out[2]["transaction_id"] == 101  # 100 is back by then
     assert out[3]["transaction_id"] == 103 and out[4]["transaction_id"] == 104
     assert out[5]["reason"] == "unknown member" and out[6]["reason"] == "unknown action"
     assert out[7]["reason"] == "no open loan"
     loans = {r["transaction_id"]: r for r in day.loan_table.collect()}
     assert loans[100]["transaction_type"] == "Return" and loans[100]["return_date"] == TODAY
-    assert loans[100]["due_date"] == dt.date(2024, 1, 29)
+    assert loans[100]["due_date"] == dt.date(2024, 1, 15) and loans[101]["due_date"] == dt.date(2024, 2, 29)
     assert loans[103]["due_date"] == dt.date(2024, 3, 8) and loans[104]["due_date"] == dt.date(2024, 3, 15)
     renew_rows = [r for r in loans.values() if r["transaction_type"] == "Renew"]
     assert [(r["transaction_id"], r["transaction_date"], r["due_date"]) for r in renew_rows] == [(105, TODAY, None)]
