@@ -68,3 +68,11 @@ def test_daily_counts_and_ingest_count_redeliveries_once(spark):
     rejected = {r["transaction_id"] for r in outcomes.where("NOT accepted").collect()}
     bad = loans.where(~F.lower("transaction_type").isin("borrow", "return", "renew"))
     assert {r["transaction_id"] for r in bad.select("transaction_id").collect()} <= rejected
+
+
+def test_a_file_uri_gives_the_same_result(spark, sf001, tmp_path):
+    from circulation.plans import streams
+
+    plain = streams.stream_daily_circulation(spark, sf001, out=str(tmp_path / "plain"))
+    uri = streams.stream_daily_circulation(spark, f"file://{sf001}", out=f"file://{tmp_path}/uri")
+    assert plain.count() > 0 and sorted(map(str, plain.collect())) == sorted(map(str, uri.collect()))
