@@ -24,7 +24,7 @@ def apply_returns(spark: SparkSession, root: str, out: str | None = None) -> Dat
     res = inv.apply_returns(load_db(spark, root))
     res.events.write.partitionBy("accepted").parquet(os.path.join(out, "return_events"))
     events = spark.read.parquet(os.path.join(out, "return_events"))
-    changes = events.where("accepted").groupBy("transaction_id").agg(F.max_by("return_date", "seq").alias("return_date"))
+    changes = events.where(F.col("accepted").cast("boolean")).groupBy("transaction_id").agg(F.max_by("return_date", "seq").alias("return_date"))
     changes.withColumn("transaction_type", F.lit("Return")).write.parquet(os.path.join(out, "loan_changes"))
     res.stock.write.parquet(os.path.join(out, "stock"))
     return spark.read.parquet(os.path.join(out, "stock"))
