@@ -12,6 +12,8 @@ run folder in `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from circulation.operators import analytics, feed, recommend
 from circulation.operators import desk as desk_ops
@@ -40,6 +42,7 @@ def main(argv=None) -> None:
     p.add_argument("job", nargs="?", help="job name (see --list)")
     p.add_argument("root", nargs="?", help="dataset folder holding <table>.parquet")
     p.add_argument("--out", help="write the result here as Parquet")
+    p.add_argument("--as-of", type=dt.date.fromisoformat, metavar="YYYY-MM-DD", help="the day to report on, for jobs that depend on it (default: today, UTC)")
     p.add_argument("--list", action="store_true", help="list the jobs")
     args = p.parse_args(argv)
     if args.list or not args.job:
@@ -48,10 +51,13 @@ def main(argv=None) -> None:
             doc = doc.strip().split("\n")[0]
             print(f"{name:40s} {doc}")
         return
+    dated = {"as_of": args.as_of} if args.as_of else {}
+    if dated and "as_of" not in inspect.signature(JOBS[args.job]).parameters:
+        p.error(f"{args.job} does not depend on a day")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"circulation-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.root)
+    df = JOBS[args.job](spark, args.root, **dated)
     if args.out:
         df.write.parquet(args.out)
     else:

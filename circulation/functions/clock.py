@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
+def today() -> dt.date:
+    """The current UTC day."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def as_timestamp(now) -> Column:
+    if now is None:
+        now = dt.datetime.now(dt.timezone.utc)
     if isinstance(now, Column):
         return now.cast("timestamp")
     if isinstance(now, str):

@@ -14,10 +14,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import today
 from circulation.functions.text import ieq
 
 
 def as_date(d) -> Column:
+    """A day as a column: a date, ISO text, or today (UTC) for None."""
+    if d is None:
+        d = today()
     if isinstance(d, Column):
         return d
     if isinstance(d, str):

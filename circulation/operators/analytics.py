@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from circulation.functions.loans import as_date, is_borrow, is_open, is_renew, is_return, unique_loans
 from circulation.functions.text import full_name, ieq, iin
-from circulation.operators.reports import DEFAULT_AS_OF
 from circulation.schema import TRANSACTION_TYPES
 
 
@@ -83,7 +82,7 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
-def member_activity(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def member_activity(db, as_of=None) -> DataFrame:
     """Per member: loans of any type, borrows, returns, renewals, open and
     overdue loans, and first and last loan dates (0 and null when none)."""
     a = as_date(as_of)
@@ -135,7 +134,7 @@ FROM members m LEFT JOIN p ON p.member_id = m.member_id
 """
 
 
-def due_and_hold_reminders(db, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
+def due_and_hold_reminders(db, as_of=None, days: int = 3) -> DataFrame:
     """Open loans due, and active holds expiring, from `as_of` to `as_of +
     days` inclusive, with the member's email."""
     a = as_date(as_of)
@@ -223,7 +222,7 @@ SELECT b.category_id, l.delay FROM l JOIN books b ON b.book_id = l.book_id
 """
 
 
-def hold_pressure(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def hold_pressure(db, as_of=None) -> DataFrame:
     """Books whose active, unexpired holds exceed the copies on the shelf:
     `book_id, title, active_holds, available_copies, shortfall`, where the
     shortfall is holds minus available copies (negative stock counts as 0).
@@ -263,7 +262,7 @@ WHERE h.active_holds > greatest(b.available_copies, 0)
 OVERDUE_BANDS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
 
 
-def overdue_aging(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def overdue_aging(db, as_of=None) -> DataFrame:
     """Open overdue loans per membership tier and age band (days past due:
     1-7, 8-30, 31-90, 91+), with the fines accruing on them:
     `type_id, band, loans, fines_due`. Loans whose member or tier is unknown

@@ -21,7 +21,7 @@ from circulation.functions.ranking import with_positions
 from circulation.operators.inventory import replay_summaries
 from circulation.operators.mutations import assign_ids
 from circulation.operators.policies import renew_loans
-from circulation.runtime import small
+from circulation.runtime import shared_dir, small
 
 ACTIONS = ("borrow", "return", "renew")
 DEFAULT_LOAN_DAYS = 14
@@ -194,7 +194,9 @@ def process_desk_requests(db, today, now=None, requests: DataFrame | None = None
     """
     t = as_date(today)
     ts = as_timestamp(now if now is not None else today)
-    resolved = resolve_desk_requests(db, requests)
+    # Every table the day changes derives from these rows.
+    shared_dir(db["loan_records"].sparkSession)
+    resolved = resolve_desk_requests(db, requests).checkpoint()
     order = [F.col("received_at").asc_nulls_last(), F.col("request_id")]
     valid = resolved.where("valid")
 

@@ -1,7 +1,7 @@
 """Lending policies: due dates by tier, borrowing limits, renewals, the hold
 queue, expiry of holds and memberships, fine assessment and fine totals.
 
-All dates come from an explicit `as_of` argument rather than the clock, so a
+All dates come from the `as_of` argument, by default today (UTC), so a
 job can be re-run for any day and gives the same answer.
 """
 
@@ -16,7 +16,7 @@ from circulation.functions.clock import as_timestamp
 from circulation.functions.loans import as_date, is_open, open_loans, unique_loans
 from circulation.functions.ranking import with_positions
 from circulation.functions.text import full_name, ieq
-from circulation.operators.reports import DEFAULT_AS_OF, FINE_TYPE, fines_due_rows
+from circulation.operators.reports import FINE_TYPE, fines_due_rows
 from circulation.runtime import small
 
 
@@ -94,7 +94,7 @@ class RenewalResult:
     renew_rows: DataFrame
 
 
-def renew_loans(db, requests: DataFrame, as_of=DEFAULT_AS_OF, now=None) -> RenewalResult:
+def renew_loans(db, requests: DataFrame, as_of=None, now=None) -> RenewalResult:
     """Extend each requested open loan's due date by one tier loan period
     (once per loan, however often requested) and log a `Renew` row dated
     `as_of` with no due or return date, so the fine views cannot fine the
@@ -136,7 +136,7 @@ def renew_loans(db, requests: DataFrame, as_of=DEFAULT_AS_OF, now=None) -> Renew
     return RenewalResult(renewed=renewed, loans=updated.unionByName(new_rows), renew_rows=new_rows)
 
 
-def reservation_queue(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def reservation_queue(db, as_of=None) -> DataFrame:
     """Queue position of each active, unexpired hold within its book, by
     priority number, then reservation date, then reservation id.
 
@@ -160,7 +160,7 @@ FROM reservations WHERE lower(status) = 'active' AND expiry_date >= DATE '2024-0
 """
 
 
-def expire_reservations(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def expire_reservations(db, as_of=None) -> DataFrame:
     """The reservations table with active holds past their expiry date marked
     `Expired`; every other status is kept as stored, null included."""
     a = as_date(as_of)
@@ -176,7 +176,7 @@ FROM reservations
 """
 
 
-def refresh_member_status(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def refresh_member_status(db, as_of=None) -> DataFrame:
     """The members table with active members whose membership ended before
     `as_of` marked `Expired`."""
     a = as_date(as_of)
@@ -258,7 +258,7 @@ def _fine_sums(db, as_of, assessed_rows: DataFrame | None = None) -> DataFrame:
     )
 
 
-def member_fine_totals(db, as_of=DEFAULT_AS_OF, assessed: DataFrame | None = None) -> DataFrame:
+def member_fine_totals(db, as_of=None, assessed: DataFrame | None = None) -> DataFrame:
     """Total fines per member: assessed fines on returned loans plus fines
     accruing on open loans; 0.00 when none. The stored total is ignored."""
     sums = _fine_sums(db, as_of, assessed)
@@ -294,15 +294,16 @@ FROM members m LEFT JOIN a ON a.member_id = m.member_id LEFT JOIN c ON c.member_
 """
 
 
-def members_with_fine_totals(db, as_of=DEFAULT_AS_OF, assessed: DataFrame | None = None) -> DataFrame:
+def members_with_fine_totals(db, as_of=None, assessed: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
     """The members table with `total_fines` recomputed. The stored column holds
-    at most 999,999.99; `member_fine_totals` has larger totals in full."""
+    at most 999,999.99; `member_fine_totals` has larger totals in full,
+    and `totals` may pass them in."""
     m = db["members"]
-    totals = member_fine_totals(db, as_of, assessed).withColumnRenamed("total_fines", "_total")
+    totals = (totals if totals is not None else member_fine_totals(db, as_of, assessed)).withColumnRenamed("total_fines", "_total")
     return m.join(totals, "member_id", "left").withColumn("total_fines", F.least(F.col("_total"), F.lit("999999.99").cast("decimal(8,2)")).cast("decimal(8,2)")).select(*m.columns)
 
 
-def fines_and_fees_by_tier(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fines_and_fees_by_tier(db, as_of=None) -> DataFrame:
     """Per tier: members, membership fee income, assessed and accruing fines.
     Members of unknown tiers are left out; empty sums are 0.00."""
     per_member = db["members"].select("member_id", "type_id").join(_fine_sums(db, as_of), "member_id", "left")

@@ -15,7 +15,6 @@ hot book or member.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -32,7 +31,6 @@ from circulation.functions.loans import (
 from circulation.functions.text import folded_eq, full_name, iin
 from circulation.runtime import small
 
-DEFAULT_AS_OF = dt.date(2024, 3, 1)
 
 FINE_TYPE = "decimal(16,2)"
 
@@ -41,7 +39,7 @@ def _members(db: Mapping[str, DataFrame], *extra: str) -> DataFrame:
     return db["members"].select("member_id", "member_number", full_name().alias("member_name"), *extra)
 
 
-def currently_borrowed_books(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def currently_borrowed_books(db, as_of=None) -> DataFrame:
     """Open loans with their member and book, days overdue floored at zero."""
     loans = open_loans(db["loan_records"], "transaction_id", "member_id", "book_id", "transaction_date", "due_date")
     return (
@@ -71,7 +69,7 @@ FROM l JOIN members m ON m.member_id = l.member_id JOIN books b ON b.book_id = l
 """
 
 
-def borrowed_books_signed(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def borrowed_books_signed(db, as_of=None) -> DataFrame:
     """Open loans with signed days overdue: negative while not yet due, null
     without a due date."""
     a = as_date(as_of)
@@ -99,7 +97,7 @@ FROM l JOIN members m ON m.member_id = l.member_id JOIN books b ON b.book_id = l
 """
 
 
-def fines_due_rows(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fines_due_rows(db, as_of=None) -> DataFrame:
     """Open loans whose member, tier and book exist, with `member_id` and the
     fine accruing at `as_of`."""
     loans = open_loans(db["loan_records"], "transaction_id", "member_id", "book_id", "due_date")
@@ -120,7 +118,7 @@ def fines_due_rows(db, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def fines_due(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fines_due(db, as_of=None) -> DataFrame:
     """Fine accruing on each open loan: days overdue times the member's current
     tier daily rate, exact decimal, zero fines kept."""
     return fines_due_rows(db, as_of).select(
@@ -142,7 +140,7 @@ FROM l JOIN members m ON m.member_id = l.member_id
 """
 
 
-def fines_all_transactions(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fines_all_transactions(db, as_of=None) -> DataFrame:
     """Fine view over every loan row of any type: a row past due without a
     return date accrues, whatever its type."""
     a = as_date(as_of)
@@ -348,7 +346,7 @@ GROUP BY b.book_id, b.title ORDER BY borrow_count DESC, b.book_id LIMIT 10
 """
 
 
-def members_with_overdue_books(db, as_of=DEFAULT_AS_OF) -> DataFrame:
+def members_with_overdue_books(db, as_of=None) -> DataFrame:
     """Each member with at least one open loan past due, listed once."""
     late = db["loan_records"].where(is_open() & is_overdue(as_of)).select("member_id")
     return db["members"].join(late, "member_id", "left_semi").select(

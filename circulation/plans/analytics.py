@@ -16,12 +16,12 @@ def popular_authors(spark: SparkSession, root: str) -> DataFrame:
     return an.popular_authors(load_db(spark, root))
 
 
-def member_activity(spark: SparkSession, root: str) -> DataFrame:
-    return an.member_activity(load_db(spark, root))
+def member_activity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return an.member_activity(load_db(spark, root), as_of)
 
 
-def due_and_hold_reminders(spark: SparkSession, root: str) -> DataFrame:
-    return an.due_and_hold_reminders(load_db(spark, root))
+def due_and_hold_reminders(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return an.due_and_hold_reminders(load_db(spark, root), as_of)
 
 
 def approx_distinct_borrowers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -38,12 +38,12 @@ def co_borrowing_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend(load_db(spark, root))
 
 
-def hold_pressure(spark: SparkSession, root: str) -> DataFrame:
-    return an.hold_pressure(load_db(spark, root))
+def hold_pressure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return an.hold_pressure(load_db(spark, root), as_of)
 
 
-def overdue_aging(spark: SparkSession, root: str) -> DataFrame:
-    return an.overdue_aging(load_db(spark, root))
+def overdue_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return an.overdue_aging(load_db(spark, root), as_of)
 
 
 def staff_desk_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulation.functions.clock import as_timestamp
+from circulation.functions.clock import as_timestamp, today
 from circulation.operators import desk
-from circulation.operators.reports import DEFAULT_AS_OF
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
@@ -21,27 +20,29 @@ def resolve_desk_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def process_loans(spark: SparkSession, root: str, today=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def process_loans(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Record the valid borrow requests as loans; write them, the loan table
     with them appended and the book table with lowered stock; return the
     loans. Both tables are derived from the written loans, so they agree."""
+    as_of = as_of or today()
     out = out or run_dir(spark, "process_loans")
     db = load_db(spark, root)
     borrows = desk.resolve_desk_requests(db).where(F.col("valid") & (F.col("action") == "borrow"))
     loans_path = os.path.join(out, "new_loans")
-    desk.process_loans(db, borrows, today).loans.write.parquet(loans_path)
+    desk.process_loans(db, borrows, as_of).loans.write.parquet(loans_path)
     new_loans = spark.read.parquet(loans_path)
-    ts = as_timestamp(today)
+    ts = as_timestamp(as_of)
     db["loan_records"].unionByName(desk.as_loan_rows(new_loans, ts)).write.parquet(os.path.join(out, "loan_records"))
     desk.lower_stock(db["books"], new_loans).write.parquet(os.path.join(out, "books"))
     return new_loans.select("request_id", "transaction_id", "member_id", "book_id", "staff_id", "transaction_date", "due_date")
 
 
-def process_desk_requests(spark: SparkSession, root: str, today=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def process_desk_requests(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Apply the day's desk requests; write the loan and book tables after the
     day and the per-request outcomes; return the outcomes."""
+    as_of = as_of or today()
     out = out or run_dir(spark, "process_desk_requests")
-    day = desk.process_desk_requests(load_db(spark, root), today)
+    day = desk.process_desk_requests(load_db(spark, root), as_of)
     day.outcomes.write.parquet(os.path.join(out, "outcomes"))
     day.loan_table.write.parquet(os.path.join(out, "loan_records"))
     day.books.write.parquet(os.path.join(out, "books"))

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import today
 from circulation.functions.loans import as_date
 from circulation.operators import reports as r
 from circulation.runtime import run_dir
@@ -78,8 +79,9 @@ VIEWS = {
 }
 
 
-def register_views(spark: SparkSession, root: str, as_of=r.DEFAULT_AS_OF) -> None:
+def register_views(spark: SparkSession, root: str, as_of=None) -> None:
     """Register the ten tables and the three published views as temp views."""
+    as_of = as_of or today()
     db = load_db(spark, root)
     for t in SCHEMA_TABLES:
         db[t.name].createOrReplaceTempView(t.name)
@@ -95,9 +97,9 @@ GROUP BY member_number
 """
 
 
-def query_views(spark: SparkSession, root: str, sql: str = FINES_BY_MEMBER_SQL) -> DataFrame:
+def query_views(spark: SparkSession, root: str, sql: str = FINES_BY_MEMBER_SQL, as_of=None) -> DataFrame:
     """Run a user's SQL over the named tables and the published views."""
-    register_views(spark, root)
+    register_views(spark, root, as_of)
     return spark.sql(sql)
 
 

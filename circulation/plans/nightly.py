@@ -14,15 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.clock import today
 from circulation.operators import policies as po
-from circulation.operators.reports import DEFAULT_AS_OF
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
 
-def nightly_circulation_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def nightly_circulation_refresh(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write `reservations`, `members` and `loan_records` under `out`; return
     `table_name, rows_written, rows_changed` per written table."""
+    as_of = as_of or today()
     out = out or run_dir(spark, "nightly_circulation_refresh")
     db = load_db(spark, root)
     # Fines on returned loans feed both the loan table and member totals:

@@ -1,5 +1,5 @@
-"""Lending-policy jobs at the snapshot day of the extract: due dates, limits,
-the hold queue, expiry of holds and memberships, fines, the audit trail."""
+"""Lending-policy jobs: due dates, limits, the hold queue, expiry of holds and
+memberships, fines, the audit trail. `as_of` is the day to judge by, by default today (UTC)."""
 
 from __future__ import annotations
 
@@ -20,21 +20,21 @@ def borrowing_limits(spark: SparkSession, root: str) -> DataFrame:
     return po.borrowing_limits(load_db(spark, root))
 
 
-def reservation_queue(spark: SparkSession, root: str) -> DataFrame:
-    return po.reservation_queue(load_db(spark, root))
+def reservation_queue(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return po.reservation_queue(load_db(spark, root), as_of)
 
 
-def expire_reservations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def expire_reservations(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write the reservations table with lapsed holds expired."""
     out = out or run_dir(spark, "expire_reservations")
-    po.expire_reservations(load_db(spark, root)).write.parquet(os.path.join(out, "reservations"))
+    po.expire_reservations(load_db(spark, root), as_of).write.parquet(os.path.join(out, "reservations"))
     return spark.read.parquet(os.path.join(out, "reservations")).select("reservation_id", "status")
 
 
-def refresh_member_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def refresh_member_status(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write the members table with ended memberships expired."""
     out = out or run_dir(spark, "refresh_member_status")
-    po.refresh_member_status(load_db(spark, root)).write.parquet(os.path.join(out, "members"))
+    po.refresh_member_status(load_db(spark, root), as_of).write.parquet(os.path.join(out, "members"))
     return spark.read.parquet(os.path.join(out, "members")).select("member_id", "status")
 
 
@@ -42,20 +42,26 @@ def assess_fines(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Write the loan table with fines set on returned loans; return the fines."""
     out = out or run_dir(spark, "assess_fines")
     db = load_db(spark, root)
-    po.loans_with_assessed_fines(db).write.parquet(os.path.join(out, "loan_records"))
-    return po.assess_fines(db)
+    path = os.path.join(out, "assessed_fines")
+    po.assessed_fine_rows(db).write.parquet(path)
+    assessed = spark.read.parquet(path)
+    po.loans_with_assessed_fines(db, assessed).write.parquet(os.path.join(out, "loan_records"))
+    return assessed.select("transaction_id", "fine_amount")
 
 
-def member_fine_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def member_fine_totals(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write the members table with recomputed fine totals; return the totals."""
     out = out or run_dir(spark, "member_fine_totals")
     db = load_db(spark, root)
-    po.members_with_fine_totals(db).write.parquet(os.path.join(out, "members"))
-    return po.member_fine_totals(db)
+    path = os.path.join(out, "fine_totals")
+    po.member_fine_totals(db, as_of).write.parquet(path)
+    totals = spark.read.parquet(path)
+    po.members_with_fine_totals(db, totals=totals).write.parquet(os.path.join(out, "members"))
+    return totals
 
 
-def fines_and_fees_by_tier(spark: SparkSession, root: str) -> DataFrame:
-    return po.fines_and_fees_by_tier(load_db(spark, root))
+def fines_and_fees_by_tier(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return po.fines_and_fees_by_tier(load_db(spark, root), as_of)
 
 
 def transaction_audit_trail(spark: SparkSession, root: str) -> DataFrame:

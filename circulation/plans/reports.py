@@ -1,4 +1,4 @@
-"""Report jobs over a dataset root, at the snapshot day of the extract."""
+"""Report jobs over a dataset root. `as_of` is the day that overdue days and fines are counted to, by default today (UTC)."""
 
 from __future__ import annotations
 
@@ -8,20 +8,20 @@ from circulation.operators import reports as r
 from circulation.sources import load_db
 
 
-def currently_borrowed_books(spark: SparkSession, root: str) -> DataFrame:
-    return r.currently_borrowed_books(load_db(spark, root))
+def currently_borrowed_books(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return r.currently_borrowed_books(load_db(spark, root), as_of)
 
 
-def borrowed_books_signed(spark: SparkSession, root: str) -> DataFrame:
-    return r.borrowed_books_signed(load_db(spark, root))
+def borrowed_books_signed(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return r.borrowed_books_signed(load_db(spark, root), as_of)
 
 
-def fines_due(spark: SparkSession, root: str) -> DataFrame:
-    return r.fines_due(load_db(spark, root))
+def fines_due(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return r.fines_due(load_db(spark, root), as_of)
 
 
-def fines_all_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return r.fines_all_transactions(load_db(spark, root))
+def fines_all_transactions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return r.fines_all_transactions(load_db(spark, root), as_of)
 
 
 def book_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +44,8 @@ def most_popular_books(spark: SparkSession, root: str) -> DataFrame:
     return r.most_popular_books(load_db(spark, root), 10, ("Borrow",))
 
 
-def members_with_overdue_books(spark: SparkSession, root: str) -> DataFrame:
-    return r.members_with_overdue_books(load_db(spark, root))
+def members_with_overdue_books(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return r.members_with_overdue_books(load_db(spark, root), as_of)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:

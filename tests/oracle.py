@@ -2,6 +2,8 @@
 
 import datetime as dt
 import decimal
+import functools
+import inspect
 import os
 
 import duckdb
@@ -12,6 +14,14 @@ TABLES = (
 ).split()
 
 
+SNAPSHOT_DAY = dt.date(2024, 3, 1)
+
+
+def on_snapshot_day(build):
+    """The job on the day that the reference SQL is written for, if it depends on a day."""
+    return functools.partial(build, as_of=SNAPSHOT_DAY) if "as_of" in inspect.signature(build).parameters else build
+
+
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

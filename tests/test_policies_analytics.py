@@ -5,7 +5,7 @@ from circulation.operators import desk
 from circulation.operators import feed as fd
 from circulation.operators import policies as po
 from circulation.sources import load_db
-from oracle import assert_same, duck
+from oracle import SNAPSHOT_DAY, assert_same, duck, on_snapshot_day
 
 CASES = [
     ("tier_due_dates", po.tier_due_dates, po.TIER_DUE_DATES_SQL),
@@ -15,8 +15,8 @@ CASES = [
     ("member_fine_totals", po.member_fine_totals, po.MEMBER_FINE_TOTALS_SQL),
     ("fines_and_fees_by_tier", po.fines_and_fees_by_tier, po.FINES_AND_FEES_BY_TIER_SQL),
     ("transaction_audit_trail", po.transaction_audit_trail, po.TRANSACTION_AUDIT_TRAIL_SQL),
-    ("expire_reservations", lambda db: po.expire_reservations(db).select("reservation_id", "status"), po.EXPIRE_RESERVATIONS_SQL),
-    ("refresh_member_status", lambda db: po.refresh_member_status(db).select("member_id", "status"), po.REFRESH_MEMBER_STATUS_SQL),
+    ("expire_reservations", lambda db: po.expire_reservations(db, SNAPSHOT_DAY).select("reservation_id", "status"), po.EXPIRE_RESERVATIONS_SQL),
+    ("refresh_member_status", lambda db: po.refresh_member_status(db, SNAPSHOT_DAY).select("member_id", "status"), po.REFRESH_MEMBER_STATUS_SQL),
     ("usage_statistics_rollup", an.usage_statistics_rollup, an.USAGE_STATISTICS_ROLLUP_SQL),
     ("popular_authors", an.popular_authors, an.POPULAR_AUTHORS_SQL),
     ("member_activity", an.member_activity, an.MEMBER_ACTIVITY_SQL),
@@ -39,7 +39,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_matches_sql(spark, request, scale, name, build, sql):
     root = request.getfixturevalue(scale)
-    assert_same(build(load_db(spark, root)), root, sql)
+    assert_same(on_snapshot_day(build)(load_db(spark, root)), root, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

@@ -2,19 +2,19 @@ import pytest
 
 from circulation.operators import reports as r
 from circulation.sources import load_db
-from oracle import assert_same
+from oracle import assert_same, on_snapshot_day
 
 CASES = [
-    ("currently_borrowed_books", lambda db: r.currently_borrowed_books(db), r.CURRENTLY_BORROWED_BOOKS_SQL),
-    ("borrowed_books_signed", lambda db: r.borrowed_books_signed(db), r.BORROWED_BOOKS_SIGNED_SQL),
-    ("fines_due", lambda db: r.fines_due(db), r.FINES_DUE_SQL),
-    ("fines_all_transactions", lambda db: r.fines_all_transactions(db), r.FINES_ALL_TRANSACTIONS_SQL),
-    ("book_catalog", lambda db: r.book_catalog(db), r.BOOK_CATALOG_SQL),
-    ("book_catalog_brief", lambda db: r.book_catalog_brief(db), r.BOOK_CATALOG_BRIEF_SQL),
+    ("currently_borrowed_books", r.currently_borrowed_books, r.CURRENTLY_BORROWED_BOOKS_SQL),
+    ("borrowed_books_signed", r.borrowed_books_signed, r.BORROWED_BOOKS_SIGNED_SQL),
+    ("fines_due", r.fines_due, r.FINES_DUE_SQL),
+    ("fines_all_transactions", r.fines_all_transactions, r.FINES_ALL_TRANSACTIONS_SQL),
+    ("book_catalog", r.book_catalog, r.BOOK_CATALOG_SQL),
+    ("book_catalog_brief", r.book_catalog_brief, r.BOOK_CATALOG_BRIEF_SQL),
     ("available_books_by_category", lambda db: r.available_books_by_category(db, "crime fiction"), r.AVAILABLE_BOOKS_BY_CATEGORY_SQL),
-    ("most_popular_books", lambda db: r.most_popular_books(db), r.MOST_POPULAR_BOOKS_SQL),
-    ("members_with_overdue_books", lambda db: r.members_with_overdue_books(db), r.MEMBERS_WITH_OVERDUE_BOOKS_SQL),
-    ("table_counts", lambda db: r.table_counts(db), r.TABLE_COUNTS_SQL),
+    ("most_popular_books", r.most_popular_books, r.MOST_POPULAR_BOOKS_SQL),
+    ("members_with_overdue_books", r.members_with_overdue_books, r.MEMBERS_WITH_OVERDUE_BOOKS_SQL),
+    ("table_counts", r.table_counts, r.TABLE_COUNTS_SQL),
 ]
 
 
@@ -22,7 +22,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_report_matches_sql(spark, request, scale, name, build, sql):
     root = request.getfixturevalue(scale)
-    assert_same(build(load_db(spark, root)), root, sql)
+    assert_same(on_snapshot_day(build)(load_db(spark, root)), root, sql)
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
