@@ -42,9 +42,23 @@ PATTERNS = {
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?(?:\d[ .-])?\d{2,5}[ .-]?\d{2}|(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d))",
 }
 DIGITAL = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()))
+#: Numbers that may follow a phone number after a space and are none of its groups.
+OTHER_NUMBER = re.compile("|".join(PATTERNS[k] for k in ("ip", "card", "ssn")))
+PHONE_GROUP = re.compile(r"[ .-]?(?:\(\d{1,5}\)|\d+(?!\w))")
+#: Country codes of one and two digits; all others have three.
+SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+#: How many digits follow a country code, at least and at most. Elsewhere it is 7 or more, with at most 15 in all.
+NATIONAL = {
+    code: bounds
+    for bounds, codes in {
+        (8, 8): "45 47 65 216 370 371 386 852", (8, 9): "32 36 51 66 359 385 886 971 972", (9, 9): "27 31 33 34 40 41 48 56 61 93 94 212 254 351 375 380 420 421 966",
+        (7, 9): "353", (8, 10): "20 60 63 64 82", (9, 10): "44 81 84 92", (10, 10): "1 7 30 52 57 58 90 91 98", (10, 11): "54 55 86", (6, 11): "39 49",
+    }.items()
+    for code in codes.split()
+}
 NAMED = re.compile(rf"(?<!\w)(?:{TITLES})\.? (?P<name>(?!(?:{TITLES})\b){_NAME}(?: {_NAME}){{0,2}})")
 
 
@@ -99,17 +113,49 @@ def octets(text: str) -> bool:
     return all(int(x) < 256 and str(int(x)) == x for x in text.split("."))
 
 
+def country_code(digits: str) -> str:
+    short = SHORT_CODES.match(digits)
+    return short[0] if short else digits[:3]
+
+
+def phone_end(text: str, start: int) -> int:
+    """Where the phone number with a country code that starts at `start` ends; `start` if there is none.
+
+    It takes groups of digits until it is complete. Further ones belong to it
+    only if numbers of its country can be that long and nothing shows that a
+    separate number begins: a space after six or more digits in a row, or the
+    form of an IP address, card or social-security number.
+    """
+    group = PHONE_GROUP.match(text, start + 1)
+    if not group:
+        return start
+    digits, end, row = group[0], group.end(), len(group[0])
+    code = country_code(digits)
+    least, most = NATIONAL.get(code, (7, 15 - len(code)))
+    own = len(digits) - len(code)
+    while group := PHONE_GROUP.match(text, end):
+        more = sum(map(str.isdecimal, group[0])) - group[0].endswith("(0)")
+        spaced = group[0][0] == " "
+        if own + more > 15 - len(code) or own and ("(" in group[0] or spaced and OTHER_NUMBER.match(text, group.start() + 1)):
+            break
+        if own >= least and (own + more > most or spaced and row > 5):
+            break
+        own, end, row = own + more, group.end(), more
+    return end if 5 <= own + len(code) <= 15 else start
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity of a kind.
 
     Numbers that differ only in their separators get the same digits. A card
-    number keeps its checksum, so valid ones stay valid. An address keeps its
+    number keeps its checksum, so valid ones stay valid, and a phone number its
+    country code. An address keeps its
     top-level domain, and a name the last two letters of each part, which carry
     its gender in many languages; the form of address before it stays as well.
     """
     if kind in ("card", "phone", "ssn"):
         digits = "".join(filter(str.isdecimal, text))
-        keep = frozenset(range(len(digits) - 10)) if kind == "phone" else frozenset()
+        keep = frozenset(range(len(country_code(digits)))) if text[0] == "+" else frozenset()
         same = luhn(digits)
         made = iter(reshaped(digits, key, kind, [DIGITS], (lambda x: luhn(x) == same) if kind == "card" else lambda _: True, keep))
         return "".join(next(made) if c.isdecimal() else c for c in text)
@@ -127,6 +173,24 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return " ".join(reshaped(part, key, kind, LETTERS, fixed=frozenset(range(max(1, len(part) - 2), len(part)))) for part in text.split(" "))
 
 
+def digital(text: str, swap: Callable[[str, str], str]) -> Iterator[str]:
+    """The pieces of a text, with whatever has a form of its own (all but names) swapped."""
+    done = at = 0
+    while found := DIGITAL.search(text, at):
+        kind, start, at = found.lastgroup, *found.span()
+        if found["value"]:
+            kind, start = "secret", found.start("value")
+        elif kind == "phone" and text[start] == "+":
+            at = phone_end(text, start)
+            if at == start:
+                at += 1
+                continue
+        yield text[done:start]
+        yield swap(kind, text[start:at])
+        done = at
+    yield text[done:]
+
+
 def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[str, list[str]]:
     """The text with surrogates for the entities found in it, and their kinds."""
     kinds: list[str] = []
@@ -149,7 +213,7 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
         return match[0][:start] + swap("name", own) + match[0][start + len(own) :]
 
     if re.search(r"[0-9@]", text):
-        text = DIGITAL.sub(lambda m: m[0][: m.start("value") - m.start()] + swap("secret", m["value"]) if m["value"] else swap(m.lastgroup, m[0]), text)
+        text = "".join(digital(text, swap))
     return NAMED.sub(name, text), kinds
 
 

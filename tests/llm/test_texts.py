@@ -10,7 +10,7 @@ from circulation.llm.mixing import mixed, mixing_rates
 from circulation.llm.piece_codec import Encoder, decoded, encoded, load
 from circulation.llm.quality_ranking import ranked
 from circulation.llm.quality_rules import judged
-from circulation.llm.surrogates import luhn, surrogate, with_surrogates
+from circulation.llm.surrogates import luhn, replaced, surrogate, with_surrogates
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "öl"]}
 
@@ -71,6 +71,18 @@ def test_surrogates(spark):
     assert got[5]["text"].startswith("password=") and "hunter" not in got[5]["text"]
 
 
+def test_phone_numbers_end_before_other_numbers():
+    """The numbers are made up for the test."""
+    for phone in ("+1 (826) 555-4081", "+18265554081", "+33 1 55 50 12 34", "+49 30 5550123", "+44 (0)20 7946 0958"):
+        alone, kinds = replaced(phone, b"test", {})
+        assert kinds == ["phone"] and alone[:2] == phone[:2] and len(alone) == len(phone)
+        for after, kind in (("190.137.223.204", ["ip"]), ("4539578763621486", ["card"]), ("12 copies", []), ("12@example.com", ["email"])):
+            made, kinds = replaced(f"{phone} {after}", b"test", {})
+            assert made.startswith(alone + " ") and kinds == ["phone", *kind]
+            assert (made == f"{alone} {after}") == (not kind)
+    assert replaced("+1 (826) 555-4081", b"test", {})[0][4:7] != "826"
+
+
 def test_pieces(spark):
     pieces = load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world\n", "", None, "▁", " a ▁▁ b\t", "漢字 😀 ß\x00", "x" * 5000, "ab" * 40 + " end", prose("bb", 500, 1)]
