@@ -33,11 +33,13 @@ DIGITS, HEX, HEX_CAPITALS = "0123456789", "0123456789abcdef", "0123456789ABCDEF"
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Господин|Госпожа|Κύριος|Κυρία"
 
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+#: A value goes on to its closing quote, or else to the next delimiter without the punctuation before it.
+_VALUE = r"""(?=[^\w\s]*\w)(?:(?<=")[^\s"]{6,}(?=")|(?<=')[^\s']{6,}(?=')|[^\s"'`<>(){}\[\],;&|]{6,}(?<![.:!?]))"""
 #: An assigned password or token is a secret wherever it stands; only its value is replaced.
 PATTERNS = {
-    "assigned": r"(?i:(?<![a-z])(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key))[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[0-9A-Za-z_+/-]{6,200})",
+    "assigned": r"(?i:(?<![a-z])(?:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key))[\"']?\s{0,3}[=:]\s{0,3}[\"']?(?P<value>" + _VALUE + ")",
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-|xox[bp]-)[0-9A-Za-z-]{16,80})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])|(?:AKIA|ghp_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,}+)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d)",
@@ -45,6 +47,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?(?:\d[ .-])?\d{2,5}[ .-]?\d{2}|(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w]|-\d))",
 }
 DIGITAL = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()))
+#: What each text has that any of the patterns fits: a digit or sign, or a run as long as the shortest key.
+HINT = re.compile(r"[0-9@:=]|[0-9A-Za-z_-]{19}")
+#: Prefixes that tell the kind of a key and stay.
+KEY_PREFIX = re.compile("ghp_|sk-|xox[bp]-|")
+#: Longer secrets are replaced in parts of this length, as the work for one part grows with its square.
+LONG = 200
 #: Numbers that may follow a phone number after a space and are none of its groups.
 OTHER_NUMBER = re.compile("|".join(PATTERNS[k] for k in ("ip", "card", "ssn")))
 PHONE_GROUP = re.compile(r"[ .-]?(?:\(\d{1,5}\)|\d+(?!\w))")
@@ -163,7 +171,14 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return reshaped(text, key, kind, [DIGITS], octets)
     if kind == "secret":
         plain = re.fullmatch("[0-9a-f]+|[0-9A-F]+", text)
-        return reshaped(text, key, kind, [HEX if text == text.lower() else HEX_CAPITALS] if plain else [DIGITS, *LETTERS], fixed=frozenset() if plain else frozenset(range(0 if text.isalnum() else 4)))
+        alphabets = [HEX if text == text.lower() else HEX_CAPITALS] if plain else [DIGITS, *LETTERS]
+        fixed, made = frozenset(range(KEY_PREFIX.match(text).end())), []
+        for start in range(0, len(text), LONG):
+            part = text[start : start + LONG]
+            made.append(reshaped(part, key, kind, alphabets, fixed=fixed))
+            # Each part's key depends on all parts before it, so secrets that differ anywhere get different surrogates.
+            key, fixed = hmac.digest(key, part.encode(), hashlib.sha256), frozenset()
+        return "".join(made)
     if kind == "email":
         capitals = text.lower()
         made = reshaped(capitals, key, kind, [DIGITS, *LETTERS], fixed=frozenset(range(text.rindex("."), len(text))))
@@ -197,6 +212,8 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
 
     def swap(kind: str, value: str) -> str:
         kinds.append(kind)
+        if len(value) > LONG:
+            return surrogate(kind, value, key)
         if (kind, value) not in known:
             if len(known) > 100_000:
                 known.clear()
@@ -212,7 +229,7 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
         own = " ".join(parts[:some])
         return match[0][:start] + swap("name", own) + match[0][start + len(own) :]
 
-    if re.search(r"[0-9@]", text):
+    if HINT.search(text):
         text = "".join(digital(text, swap))
     return NAMED.sub(name, text), kinds
 

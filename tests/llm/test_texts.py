@@ -83,6 +83,20 @@ def test_phone_numbers_end_before_other_numbers():
     assert replaced("+1 (826) 555-4081", b"test", {})[0][4:7] != "826"
 
 
+def test_secrets_are_replaced_to_their_end():
+    """The passwords and keys are made up for the test."""
+    for text, start in (
+        ("password: correcthorse", 10), ("password=" + "correcthorse" * 40, 9), ("token = 'abc.def,ghi$jkl'", 9), ("pwd=horse$battery.staple", 4),
+        ("ab12" * 100, 0), ("abcdef" * 8, 0), ("sk-" + "Horse" * 30, 3), ("sk-proj-horse_battery_staple", 3), ("ghp_" + "battery" * 20, 4),
+    ):
+        made, kinds = replaced(f"See {text}. Done", b"test", {})
+        assert kinds == ["secret"] and len(made) == len(text) + 10 and made.startswith("See " + text[:start]) and made.endswith(". Done")
+        own, new = text[start:], made[4 + start : -6]
+        assert all(own[i : i + 12] != new[i : i + 12] for i in range(0, len(own) - 11, 12)) and own[-5:] != new[-5:]
+    one, other = (replaced("ab12" * 100 + end, b"test", {})[0] for end in ("c", "d"))
+    assert one != other
+
+
 def test_pieces(spark):
     pieces = load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world\n", "", None, "▁", " a ▁▁ b\t", "漢字 😀 ß\x00", "x" * 5000, "ab" * 40 + " end", prose("bb", 500, 1)]
