@@ -67,7 +67,8 @@ NATIONAL = {
     }.items()
     for code in codes.split()
 }
-NAMED = re.compile(rf"(?<!\w)(?:{TITLES})\.? (?P<name>(?!(?:{TITLES})\b){_NAME}(?: {_NAME}){{0,2}})")
+NAMED = re.compile(rf"(?<!\w)(?:{TITLES})\.? (?P<name>(?!(?:{TITLES})\b){_NAME}(?: (?!(?:{TITLES})\b){_NAME}){{0,2}})")
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 
 
 def permuted(number: int, size: int, key: bytes, tweak: bytes) -> int:
@@ -160,6 +161,8 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     country code. An address keeps its
     top-level domain, and a name the last two letters of each part, which carry
     its gender in many languages; the form of address before it stays as well.
+    The parts of a name are replaced one by one, so each has the same surrogate
+    alone and in the full name, also in capitals.
     """
     if kind in ("card", "phone", "ssn"):
         digits = "".join(filter(str.isdecimal, text))
@@ -185,7 +188,14 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return "".join(m.upper() if c.isupper() else m for c, m in zip(text, made, strict=True)) if len(capitals) == len(text) else made
     if kind == "iban":
         return reshaped(text, key, kind, [DIGITS, *LETTERS], fixed=frozenset((0, 1)))
-    return " ".join(reshaped(part, key, kind, LETTERS, fixed=frozenset(range(max(1, len(part) - 2), len(part)))) for part in text.split(" "))
+
+    def word(match: re.Match[str]) -> str:
+        own = match[0]
+        capitals = len(own) > 1 and own.isupper() and len(own.capitalize()) == len(own)
+        made = reshaped(own.capitalize() if capitals else own, key, kind, LETTERS, fixed=frozenset(range(max(1, len(own) - 2), len(own))))
+        return made.upper() if capitals else made
+
+    return WORD.sub(word, text)
 
 
 def digital(text: str, swap: Callable[[str, str], str]) -> Iterator[str]:
@@ -206,6 +216,26 @@ def digital(text: str, swap: Callable[[str, str], str]) -> Iterator[str]:
     yield text[done:]
 
 
+def names(text: str) -> list[tuple[int, int]]:
+    """Where the people stand whom the text names after a form of address anywhere: there, and wherever their name or a part of it stands alone."""
+    titled, known = set(), set()
+    for match in NAMED.finditer(text):
+        parts = match["name"].split(" ")
+        some = next((i for i, p in enumerate(parts) if not p[0].isupper()), len(parts))
+        if some:
+            titled.add(match.start("name"))
+            own = {w for p in parts[:some] for w in WORD.findall(re.sub("['’]s$", "", p)) if w[0].isupper()}
+            known |= own | {w.upper() for w in own} | {w.capitalize() for w in own}
+    found: list[tuple[int, int]] = []
+    for match in WORD.finditer(text) if known else ():
+        start, end = match.span()
+        if match[0] in known:
+            joined = found and start == found[-1][1] + 1 and text[start - 1] in " '’-" and start not in titled
+            found.append((found.pop()[0] if joined else start, end))
+    # A single letter is a name only where it follows a form of address.
+    return [(start, end) for start, end in found if end - start > 1 or start in titled]
+
+
 def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[str, list[str]]:
     """The text with surrogates for the entities found in it, and their kinds."""
     kinds: list[str] = []
@@ -220,25 +250,21 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
             known[kind, value] = surrogate(kind, value, key)
         return known[kind, value]
 
-    def name(match: re.Match[str]) -> str:
-        parts = match["name"].split(" ")
-        some = next((i for i, p in enumerate(parts) if not p[0].isupper()), len(parts))
-        if not some:
-            return match[0]
-        start = match.start("name") - match.start()
-        own = " ".join(parts[:some])
-        return match[0][:start] + swap("name", own) + match[0][start + len(own) :]
-
     if HINT.search(text):
         text = "".join(digital(text, swap))
-    return NAMED.sub(name, text), kinds
+    done, pieces = 0, []
+    for start, end in names(text):
+        pieces += text[done:start], swap("name", text[start:end])
+        done = end
+    return "".join([*pieces, text[done:]]), kinds
 
 
 def with_surrogates(docs: DataFrame, key: str, kinds: str = "pii_kinds") -> DataFrame:
     """`docs` with the personal data in `text` replaced, and the kinds of the entities found in a new column.
 
     Finds e-mail and IP addresses, phone, card, account and social-security
-    numbers, secrets such as access tokens, and names after a form of address.
+    numbers, secrets such as access tokens, and names that stand after a form
+    of address at least once in their text.
     Texts without any, empty ones and nulls stay as they are, as do all other
     columns; one named as the new column is replaced. Lengths do not change.
     """

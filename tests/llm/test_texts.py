@@ -97,6 +97,17 @@ def test_secrets_are_replaced_to_their_end():
     assert one != other
 
 
+def test_names_are_replaced_wherever_they_stand():
+    """The people are made up for the test."""
+    made, kinds = replaced("Petrova rang. Mrs. Anna Petrova paid. Anna Petrova left. PETROVA called Ann. Petrova's bill", b"test", {})
+    first, last = surrogate("name", "Anna Petrova", b"test").split(" ")
+    assert made == f"{last} rang. Mrs. {first} {last} paid. {first} {last} left. {last.upper()} called Ann. {last}'s bill"
+    assert kinds == ["name"] * 5 and first != "Anna" and last != "Petrova"
+    made, _ = replaced("Dr. O'Hara-Meier's son met Frau Lind Herr Berg. I saw Meier, O'Hara and Frau Berg.", b"test", {})
+    assert not any(name in made for name in ("Hara", "Meier", "Lind", "Berg")) and made.count("Frau") == 2 and " I saw " in made
+    assert replaced("Anna Petrova left.", b"test", {}) == ("Anna Petrova left.", [])
+
+
 def test_pieces(spark):
     pieces = load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world\n", "", None, "▁", " a ▁▁ b\t", "漢字 😀 ß\x00", "x" * 5000, "ab" * 40 + " end", prose("bb", 500, 1)]
