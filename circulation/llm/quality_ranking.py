@@ -9,8 +9,6 @@ as good.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,27 +30,15 @@ def features() -> list[Column]:
     return [*plain, *(F.sqrt(x) for x in plain[:4]), F.least(F.col("word_chars") / words / 20, F.lit(1.0)), F.least(F.log1p("n_words") / 12, F.lit(1.0))]
 
 
-class Ranking(NamedTuple):
-    weights: list[float]
-    cut: float
-    scale: float
-
-    def score(self) -> Column:
-        """From 0 to 1; a strength at the cut scores 0.7."""
-        strength = sum((F.lit(w) * x for w, x in zip(self.weights, features(), strict=True)), F.lit(0.0))
-        return 1 / (1 + F.exp(-((strength - self.cut) * self.scale + float(np.log(PASS / (1 - PASS))))))
+def strength(weights: list[float]) -> Column:
+    return sum((F.lit(w) * x for w, x in zip(weights, features(), strict=True)), F.lit(0.0))
 
 
-def fit(good: np.ndarray, bad: np.ndarray, share: float, rounds: int = 400) -> Ranking:
-    """Learn from every good and every bad example, each matched with several of the other kind.
-
-    `share` is the share of good texts among the labelled ones: the cut is the
-    quantile of all strengths that leaves as many above it, moved to the middle
-    of the gap between the neighbours.
-    """
+def fit(good: np.ndarray, bad: np.ndarray, rounds: int = 400) -> list[float]:
+    """The weights, learned from every good and every bad example, each matched with several of the other kind."""
     width = len(features())
     if not len(good) or not len(bad):
-        return Ranking([0.0] * width, 0.0, 1.0)
+        return [0.0] * width
     pairs = 8 * max(len(good), len(bad))
     chosen = np.random.default_rng(1)
     better, worse = (np.resize(chosen.permutation(len(x)), pairs) for x in (good, bad))
@@ -66,27 +52,47 @@ def fit(good: np.ndarray, bad: np.ndarray, share: float, rounds: int = 400) -> R
         weights += step * min(1, 5 / max(np.linalg.norm(step), 1e-12))
         if np.linalg.norm(step) < 1e-6:
             break
-    strength = np.r_[good @ weights, bad @ weights]
-    mass = np.r_[np.full(len(good), share / len(good)), np.full(len(bad), (1 - share) / len(bad))]
-    order = np.argsort(strength)
-    at = min(int(np.searchsorted(np.cumsum(mass[order]), 1 - share + 1e-9)), len(order) - 1)
-    cut = (strength[order[at]] + strength[order[max(at - 1, 0)]]) / 2
-    return Ranking(weights.tolist(), float(cut), 1.0)
+    return weights.tolist()
+
+
+def border(strengths: DataFrame, below: int) -> float:
+    """The middle between the `below` smallest values of `strength` and the others.
+
+    Each pass counts the values in 1,000 stretches of the range and goes on
+    within the one that holds the border, so only counts reach the driver.
+    """
+    low, high = strengths.agg(F.min("strength"), F.max("strength")).first()
+    while low < high:
+        place = F.floor((F.col("strength") - low) / (high - low) * 1000)
+        inside = strengths.where(F.col("strength").between(low, high)).groupBy(place.alias("place"))
+        parts = sorted(inside.agg(F.count("*").alias("n"), F.min("strength").alias("low"), F.max("strength").alias("high")).collect())
+        for part, after in zip(parts, [*parts[1:], None], strict=True):
+            if part.n == below and after:
+                return (part.high + after.low) / 2
+            if part.n >= below:
+                low, high = part.low, part.high
+                break
+            below -= part.n
+    return low
 
 
 def ranked(docs: DataFrame, labelled: DataFrame, most: int = 20_000) -> DataFrame:
     """Every document's `score` from 0 to 1 and whether it passes (`predicted`, at a score of 0.7 or more).
 
     `labelled` holds doc_id and quality (1 or 0) of the documents to learn
-    from; other labels and ids without a document are ignored. At most `most`
-    documents of either label are used, chosen by a hash of the id. Null and
-    empty texts get a score too. Without examples of both kinds every text
-    scores 0.7.
+    from; other labels and ids without a document are ignored. The weights come
+    from at most `most` documents of either label, chosen by a hash of the id.
+    The cut, which scores 0.7, comes from all of them: as many lie above it as
+    are good. Null and empty texts get a score too. Without examples of both
+    kinds every text scores 0.7.
     """
     table = materialise(measured(docs), "measures")
     known = labelled.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)").dropDuplicates(["doc_id"])
-    examples = table.join(known, "doc_id").select("quality", F.array(*features()).alias("features"), F.xxhash64("doc_id").alias("draw"))
+    examples = materialise(table.join(known, "doc_id"), "examples")
     total = {row["quality"]: row["count"] for row in examples.groupBy("quality").count().collect()}
-    good, bad = (np.array([r.features for r in examples.where(F.col("quality") == q).orderBy("draw").limit(most).collect()]) for q in (1, 0))
-    model = fit(good, bad, total.get(1, 0) / max(1, sum(total.values())))
-    return table.select("doc_id", model.score().alias("score")).withColumn("predicted", (F.col("score") >= PASS).cast("int"))
+    drawn = examples.select("quality", F.array(*features()).alias("features"), F.xxhash64("doc_id").alias("draw"))
+    good, bad = (np.array([r.features for r in drawn.where(F.col("quality") == q).orderBy("draw").limit(most).collect()]) for q in (1, 0))
+    weights = fit(good, bad)
+    cut = border(examples.select(strength(weights).alias("strength")), total[0]) if len(total) == 2 else 0.0
+    score = 1 / (1 + F.exp(-(strength(weights) - cut + float(np.log(PASS / (1 - PASS))))))
+    return table.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= PASS).cast("int"))

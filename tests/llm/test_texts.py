@@ -44,6 +44,13 @@ def test_quality(spark, docs):
     assert 0 <= scores[90]["score"] <= 1
 
 
+def test_quality_cut_covers_all_labels(spark):
+    """Texts with ever more signs, of which only a few teach the weights."""
+    rows = [(i, " ".join(w + "$" * (k < i) for k, w in enumerate(prose("aa", 80, i).split())), int(i < 45)) for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert ranked(texts, texts, most=3).where("predicted = 1").count() == 45
+
+
 def test_mixing(spark, docs):
     rates = mixing_rates(docs, docs.selectExpr("text", "lang domain"), {"aa": 0.5, "bb": 0.5})
     total = {"aa": 0.0, "bb": 0.0}
