@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from circulation.llm.rolling import Prefix, Texts, byte_codes, mix, slices, window_mask, words
 
 SYMBOLS = b"#*$%&|<>"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_echoes", "n_capitals", "n_digits", "n_letters", "n_marks"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_fresh_words", "n_echoes", "n_capitals", "n_digits", "n_letters", "n_marks"]
 
 
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -29,8 +29,14 @@ def again(codes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, first
 
 
-def measure(texts: Texts, window: int = 8) -> dict[str, np.ndarray]:
-    """The counts of each text of a slice; `n_repeat_words` are words in `window`-word stretches found twice or more in the text, `n_echoes` words equal to the one before."""
+def measure(texts: Texts, window: int = 8, stretch_words: int = 1000) -> dict[str, np.ndarray]:
+    """The counts of each text of a slice.
+
+    `n_repeat_words` are words in `window`-word stretches found twice or more in
+    the text, `n_echoes` words equal to the one before. `n_fresh_words` are the
+    distinct words of each `stretch_words` words in turn, added up: unlike the
+    distinct words of the whole text, their share does not fall with its length.
+    """
     data, offsets = texts.data, texts.offsets
     found = words(texts)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(found.offsets))
@@ -44,6 +50,8 @@ def measure(texts: Texts, window: int = 8) -> dict[str, np.ndarray]:
     np.add.at(depth, repeated, 1)
     np.add.at(depth, repeated + window, -1)
 
+    part = np.cumsum((np.arange(len(row)) - found.offsets[row]) % stretch_words == 0)
+
     echoes = np.zeros(len(row), bool)
     echoes[1:] = (found.code[1:] == found.code[:-1]) & (row[1:] == row[:-1])
 
@@ -68,6 +76,7 @@ def measure(texts: Texts, window: int = 8) -> dict[str, np.ndarray]:
         "n_dup_lines": n_lines - np.bincount(line_row, weights=new_line, minlength=len(offsets) - 1).astype(np.int64),
         "n_repeat_words": per_text(np.cumsum(depth[:-1]) > 0, found.offsets),
         "n_distinct_words": per_text(again(found.code, row)[1], found.offsets),
+        "n_fresh_words": per_text(again(found.code, part)[1], found.offsets),
         "n_echoes": per_text(echoes, found.offsets),
         "n_capitals": per_text(upper, offsets),
         "n_digits": per_text((data >= 48) & (data <= 57), offsets),

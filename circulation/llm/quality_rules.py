@@ -28,7 +28,7 @@ def votes() -> dict[str, Column]:
     symbols, marks, capitals = F.col("n_symbols") / words, F.col("n_marks") / words, F.col("n_capitals") / letters
     repeats, echoes, length = F.col("n_repeat_words") / words, F.col("n_echoes") / words, F.col("word_chars") / words
     lines = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
-    variety = F.col("n_distinct_words") / words
+    variety = F.col("n_fresh_words") / words
     return {
         "symbols": rule(symbols < 0.02, symbols > 0.1),
         "marks": rule(marks < 0.1, marks > 0.3),
@@ -36,7 +36,7 @@ def votes() -> dict[str, Column]:
         "repeats": rule(repeats < 0.1, repeats > 0.3),
         "echoes": rule(echoes < 0.05, echoes > 0.15),
         "lines": rule(lines < 0.1, lines > 0.4),
-        "variety": rule(variety > 0.4, (variety < 0.15) & (F.col("n_words") < 20_000)),
+        "variety": rule(variety > 0.4, variety < 0.15),
         "word_length": rule(length.between(3, 10), (length < 2) | (length > 15)),
     }
 

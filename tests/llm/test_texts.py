@@ -44,6 +44,13 @@ def test_quality(spark, docs):
     assert 0 <= scores[90]["score"] <= 1
 
 
+def test_variety_of_long_texts(spark):
+    rnd = random.Random(1)
+    few, many = (" ".join(rnd.choices([f"w{i}" for i in range(n)], k=25_000)) for n in (5, 3000))
+    votes = {r["doc_id"]: r["vote_variety"] for r in judged(spark.createDataFrame([(1, few), (2, many)], "doc_id long, text string")).collect()}
+    assert votes == {1: -1, 2: 1}
+
+
 def test_quality_cut_covers_all_labels(spark):
     """Texts with ever more signs, of which only a few teach the weights."""
     rows = [(i, " ".join(w + "$" * (k < i) for k, w in enumerate(prose("aa", 80, i).split())), int(i < 45)) for i in range(60)]
