@@ -1,13 +1,10 @@
 """Removing every byte string that a corpus holds more than once.
 
-The suffixes of all texts are put in order of their first bytes only as far
-as repeats need it. A cover of sample positions is chosen by content, so two
-equal strings hold sample positions at equal distance. Samples get ranks: one
-rank for all samples in equal surroundings. The suffixes before one sample
-form a bucket, and a bucket's long ties are settled by rank. Only suffixes in
-buckets with several ranks are compared further, by the wanted length.
-Spark sorts the buckets partition by partition and spills, so memory is
-bounded however often a string occurs.
+Strings are found by the hashed search for repeated windows, not by a suffix
+array: no order of the suffixes is built. Each window of the wanted length
+chooses an anchor by its content, so equal windows choose equal anchors, and
+only windows around an anchor that occurs again are compared, by 64-bit
+fingerprints.
 """
 
 from __future__ import annotations
