@@ -7,7 +7,7 @@ import pytest
 
 from circulation.llm.language_id import identified, learn
 from circulation.llm.mixing import mixed, mixing_rates
-from circulation.llm.piece_codec import Encoder, decoded, encoded, load
+from circulation.llm.piece_codec import SPACE, Encoder, Lookup, decoded, encoded, load, split, split_words
 from circulation.llm.quality_ranking import ranked
 from circulation.llm.quality_rules import judged
 from circulation.llm.surrogates import luhn, replaced, surrogate, with_surrogates
@@ -130,3 +130,10 @@ def test_pieces(spark):
     assert back == dict(enumerate(texts))
     ids = Encoder(pieces)(["the end"])[0]
     assert [pieces.texts[i] for i in ids] == ["▁the", "▁end"]
+
+
+def test_words_split_alike_alone_and_in_batches():
+    pieces = load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = [SPACE + w for lang in SYLLABLES for w in prose(lang, 1000, 2).split()] + [SPACE + w for w in "the international understanding of 12345 e-mails, naïve".split()]
+    ids, cuts = split_words(words, Lookup(pieces))
+    assert [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])] == [split(w, pieces) for w in words]
