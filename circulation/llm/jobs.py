@@ -14,6 +14,7 @@ from circulation.llm.mixing import mixing_rates
 from circulation.llm.piece_codec import decoded, encoded, load
 from circulation.llm.quality_ranking import ranked
 from circulation.llm.quality_rules import judged
+from circulation.llm.secret_scan import KINDS, with_secrets
 from circulation.llm.substring_dedup import remove_repeated_passages
 from circulation.llm.suffix_dedup import remove_repeated_bytes
 from circulation.llm.surrogates import with_surrogates
@@ -95,3 +96,16 @@ def document_pieces(spark: SparkSession, root: str, folder: str | None = None) -
     pieces = load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     texts = decoded(encoded(table(spark, root, "documents"), pieces), pieces)
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets each document has, and where: kind:start:stop, by start."""
+    found = with_secrets(table(spark, root, "documents").select("doc_id", "text"))
+
+    def listed(*kinds: str) -> Column:
+        own = F.filter("secrets", lambda s: s.kind.isin(*kinds))
+        return F.concat_ws(",", F.transform(own, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)))
+
+    patterns = KINDS[:3]
+    counts = (F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in patterns)
+    return found.select("doc_id", *counts, F.sha2(listed(*patterns), 256).alias("base_sha256"), listed(*KINDS).alias("spans"))
