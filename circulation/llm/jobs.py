@@ -102,10 +102,12 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """How many secrets each document has, and where: kind:start:stop, by start."""
     found = with_secrets(table(spark, root, "documents").select("doc_id", "text"))
 
+    def own(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
     def listed(*kinds: str) -> Column:
-        own = F.filter("secrets", lambda s: s.kind.isin(*kinds))
-        return F.concat_ws(",", F.transform(own, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)))
+        return F.concat_ws(",", F.transform(own(*kinds), lambda s: F.concat_ws(":", s.kind, s.start, s.stop)))
 
     patterns = KINDS[:3]
-    counts = (F.size(F.filter("secrets", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in patterns)
+    counts = (F.size(own(k)).cast("long").alias(f"n_{k}") for k in patterns)
     return found.select("doc_id", *counts, F.sha2(listed(*patterns), 256).alias("base_sha256"), listed(*KINDS).alias("spans"))
