@@ -15,20 +15,20 @@ import argparse
 import datetime as dt
 import inspect
 
-from circulation.operators import analytics, feed, recommend
+from circulation.operators import analytics, feed, history, lending, recommend, stockouts
 from circulation.operators import desk as desk_ops
 from circulation.operators import integrity as integrity_ops
 from circulation.operators import inventory as inventory_ops
 from circulation.operators import policies as policies_ops
 from circulation.operators import reports as reports_ops
 from circulation.plans import analytics as analytics_jobs
-from circulation.plans import desk, integrity, inventory, load, maintenance, nightly, policies, reports, streams
+from circulation.plans import batches, desk, integrity, inventory, load, maintenance, nightly, policies, reports, streams
 from circulation.plans import feed as feed_jobs
 
-OPERATORS = (analytics, feed, recommend, desk_ops, integrity_ops, inventory_ops, policies_ops, reports_ops)
+OPERATORS = (analytics, feed, history, lending, recommend, stockouts, desk_ops, integrity_ops, inventory_ops, policies_ops, reports_ops)
 
 JOBS = {}
-for module in (reports, integrity, inventory, policies, analytics_jobs, feed_jobs, desk, maintenance, load, nightly, streams):
+for module in (reports, integrity, inventory, policies, analytics_jobs, feed_jobs, desk, batches, maintenance, load, nightly, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):

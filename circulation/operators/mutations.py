@@ -236,8 +236,8 @@ class UpdateResult:
 
 def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
     """Keyed update: `changes` holds the key (unique per change) and the
-    columns to set. A change is refused and reported if it would introduce a
-    row-local violation, name a parent that does not exist, or take a unique
+    columns to set. A change is refused and reported if a value is none of its
+    column's type, or if it would introduce a row-local violation, name a parent that does not exist, or take a unique
     text value that another row has before or after the batch; `updated_at` moves to `now` only on rows where a
     value actually changed."""
     s = spec(table)
@@ -250,13 +250,13 @@ def update_rows(db, table: str, changes: DataFrame, now) -> UpdateResult:
     candidate = joined.withColumn("_before", F.array_compact(F.array(*local)))
     for c in cols:
         candidate = candidate.withColumn(f"_old_{c}", F.col(c)).withColumn(
-            c, F.when(F.col("_hit"), F.col(f"_new_{c}").cast(s.column(c).dtype)).otherwise(F.col(c))
+            c, F.when(F.col("_hit"), F.col(f"_new_{c}").try_cast(s.column(c).dtype)).otherwise(F.col(c))
         )
     candidate = candidate.withColumn("_after", F.array_compact(F.array(*local)))
     # A change is refused only for violations it introduces; a rule the
     # stored row already broke does not block changing another column.
     candidate = candidate.withColumn("reasons", F.array_except("_after", "_before"))
-    flags = []
+    flags = [F.when(F.col(f"_new_{c}").isNotNull() & F.col(f"_new_{c}").try_cast(s.column(c).dtype).isNull(), F.lit(f"malformed:{c}")) for c in cols]
     for fk in [f for f in s.foreign_keys if f.column in cols]:
         parents = db[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct().withColumn(f"_has_{fk.column}", F.lit(True))
         candidate = candidate.join(parents, fk.column, "left")

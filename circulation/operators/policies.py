@@ -228,9 +228,15 @@ FROM l JOIN members m ON m.member_id = l.member_id JOIN member_types t ON t.type
 """
 
 
+def too_large(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """The rows whose amount the stored money columns cannot hold, with a reason."""
+    return rows.where(F.col(amount).isNotNull() & F.col(amount).try_cast("decimal(8,2)").isNull()).select(key, amount, F.lit("above 999999.99").alias("reason"))
+
+
 def loans_with_assessed_fines(db, assessed: DataFrame | None = None) -> DataFrame:
     """The loan table with `fine_amount` set on returned loans (`assessed`
-    may pass in already computed `assessed_fine_rows`)."""
+    may pass in already computed `assessed_fine_rows`). A fine that the column
+    cannot hold is stored as null; `too_large` lists such fines."""
     loans = db["loan_records"]
     rows = assessed if assessed is not None else assessed_fine_rows(db)
     fines = rows.select("transaction_id", F.col("fine_amount").alias("assessed"))
@@ -238,7 +244,7 @@ def loans_with_assessed_fines(db, assessed: DataFrame | None = None) -> DataFram
         loans.join(fines, "transaction_id", "left")
         .withColumn(
             "fine_amount",
-            F.when(F.col("assessed").isNotNull(), F.least(F.col("assessed"), F.lit("999999.99").cast("decimal(8,2)")).cast("decimal(8,2)")).otherwise(F.col("fine_amount")),
+            F.when(F.col("assessed").isNotNull(), F.col("assessed").try_cast("decimal(8,2)")).otherwise(F.col("fine_amount")),
         )
         .select(*loans.columns)
     )
@@ -295,12 +301,12 @@ FROM members m LEFT JOIN a ON a.member_id = m.member_id LEFT JOIN c ON c.member_
 
 
 def members_with_fine_totals(db, as_of=None, assessed: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
-    """The members table with `total_fines` recomputed. The stored column holds
-    at most 999,999.99; `member_fine_totals` has larger totals in full,
-    and `totals` may pass them in."""
+    """The members table with `total_fines` recomputed (`totals` may pass in
+    `member_fine_totals`). A total that the column cannot hold is stored as
+    null; `too_large` lists such totals."""
     m = db["members"]
     totals = (totals if totals is not None else member_fine_totals(db, as_of, assessed)).withColumnRenamed("total_fines", "_total")
-    return m.join(totals, "member_id", "left").withColumn("total_fines", F.least(F.col("_total"), F.lit("999999.99").cast("decimal(8,2)")).cast("decimal(8,2)")).select(*m.columns)
+    return m.join(totals, "member_id", "left").withColumn("total_fines", F.col("_total").try_cast("decimal(8,2)")).select(*m.columns)
 
 
 def fines_and_fees_by_tier(db, as_of=None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.clock import as_timestamp, today
-from circulation.operators import desk
+from circulation.operators import desk, lending
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
@@ -20,6 +20,10 @@ def resolve_desk_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lend_within_limits(spark: SparkSession, root: str) -> DataFrame:
+    return lending.lend_within_limits(load_db(spark, root))
+
+
 def process_loans(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Record the valid borrow requests as loans; write them, the loan table
     with them appended and the book table with lowered stock; return the

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from circulation.operators import feed as fd
+from circulation.operators import history
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
@@ -31,3 +32,11 @@ def reconcile_feed_with_loans(spark: SparkSession, root: str) -> DataFrame:
 
 def late_feed_events(spark: SparkSession, root: str) -> DataFrame:
     return fd.late_feed_events(load_db(spark, root)["stock_feed"])
+
+
+def loan_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every version of every loan, from which the loan table can be read
+    as of any change (`history.loans_as_of`), and return them."""
+    out = out or os.path.join(run_dir(spark, "loan_version_history"), "loan_versions")
+    history.loan_version_history(load_db(spark, root)["stock_feed"]).write.parquet(out)
+    return spark.read.parquet(out)

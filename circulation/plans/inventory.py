@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators import inventory as inv
+from circulation.operators import stockouts
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
@@ -32,3 +33,7 @@ def apply_returns(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def replay_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inv.replay_inventory(load_db(spark, root))
+
+
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    return stockouts.stockout_periods(load_db(spark, root))

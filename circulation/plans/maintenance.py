@@ -6,14 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from circulation.functions.clock import today
 from circulation.functions.loans import as_date
 from circulation.operators import reports as r
 from circulation.runtime import run_dir
-from circulation.schema import SCHEMA_TABLES
+from circulation.schema import SCHEMA_TABLES, spec
 from circulation.sources import load_db, scan_table as scan
 
 
@@ -45,6 +46,45 @@ def write_clustered_loans(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(out)
 
 
+def write_for_lookups(df: DataFrame, path: str, columns: list[str], files: int) -> None:
+    """Write `df` so that a lookup by any one of `columns` reads only part of the files.
+
+    All files are dealt out to ranges of the first column, those of each range
+    to ranges of the second, and so on, by approximate quantiles; with 64 files
+    and three columns that makes 4 x 4 x 4. Rows of one frequent value may lie
+    in several ranges, so files stay about equally large. The rows are
+    shuffled once; only the bounds, fewer than `files`, pass through the driver.
+    """
+    names, spread = df.columns, F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20)
+
+    def value(c: str) -> Column:
+        number = F.unix_date(c) if df.schema[c].dataType == DateType() else F.col(c)
+        return F.coalesce(number.cast("double") + spread, F.lit(float("-inf")))
+
+    placed, shares = df.withColumn("_file", F.lit(0)), {0: files}
+    for i, c in enumerate(columns):
+        starts = {}
+        for first, n in shares.items():
+            ranges = max(1, round(n ** (1 / (len(columns) - i))))
+            starts[first] = [j * n // ranges for j in range(ranges)] if i < len(columns) - 1 else list(range(n))
+        cuts = sorted({j / shares[first] for first, own in starts.items() for j in own})
+        found = {r._file: dict(zip(cuts, r.at, strict=True)) for r in placed.groupBy("_file").agg(F.percentile_approx(value(c), cuts, 10_000).alias("at")).collect()}
+        bounds = [(first, [first + j for j in starts[first]], [at[j / shares[first]] for j in starts[first][1:]]) for first, at in found.items()]
+        ranged = df.sparkSession.createDataFrame(bounds, "_file int, _starts array<int>, _bounds array<double>")
+        placed = placed.join(F.broadcast(ranged), "_file").withColumn("_value", value(c))
+        placed = placed.select(*names, F.element_at("_starts", 1 + F.size(F.filter("_bounds", lambda b: b <= F.col("_value")))).alias("_file"))
+        shares = {first + j: k - j for first, own in starts.items() for j, k in zip(own, [*own[1:], shares[first]], strict=True)}
+    placed.repartitionById(files, "_file").sortWithinPartitions(*columns).select(*names).write.parquet(path)
+
+
+def write_loans_for_lookups(spark: SparkSession, root: str, files: int = 64, out: str | None = None) -> DataFrame:
+    """Rewrite the loan table, repeated rows included, so that lookups by member,
+    by book and by loan date each read only part of its files; return the rows as written."""
+    out = out or os.path.join(run_dir(spark, "write_loans_for_lookups"), "loan_records")
+    write_for_lookups(scan(spark, root, "loan_records"), out, ["member_id", "book_id", "transaction_date"], files)
+    return spark.read.schema(spec("loan_records").struct).parquet(out)
+
+
 def archive_closed_loans(spark: SparkSession, root: str, cutoff=dt.date(2023, 3, 1), out: str | None = None) -> DataFrame:
     """Move loans returned before `cutoff` (any type) into an archive
     partitioned by loan month and keep the rest in a live table; each unique
@@ -109,6 +149,8 @@ DEDUPLICATE_LOAN_RECORDS_SQL = "SELECT DISTINCT * FROM loan_records"
 
 WRITE_CLUSTERED_LOANS_SQL = "SELECT * FROM loan_records"
 
+WRITE_LOANS_FOR_LOOKUPS_SQL = "SELECT * FROM loan_records"
+
 ARCHIVE_CLOSED_LOANS_SQL = """
 WITH l AS (SELECT DISTINCT transaction_id, transaction_date, return_date FROM loan_records)
 SELECT transaction_id, coalesce(return_date < DATE '2023-03-01', false) AS archived,

@@ -33,7 +33,10 @@ def nightly_circulation_refresh(spark: SparkSession, root: str, as_of=None, out:
     assessed = spark.read.parquet(assessed_path)
     holds = po.expire_reservations(db, as_of)
     members = po.refresh_member_status(db, as_of)
-    members = po.members_with_fine_totals(db.replace(members=members), as_of, assessed)
+    totals = po.member_fine_totals(db, as_of, assessed)
+    members = po.members_with_fine_totals(db.replace(members=members), totals=totals)
+    po.too_large(assessed, "transaction_id", "fine_amount").write.parquet(os.path.join(out, "fines_too_large"))
+    po.too_large(totals, "member_id", "total_fines").write.parquet(os.path.join(out, "totals_too_large"))
     loans = po.loans_with_assessed_fines(db, assessed)
     written = {"reservations": holds, "members": members, "loan_records": loans}
     keys = {"reservations": "reservation_id", "members": "member_id", "loan_records": "transaction_id"}

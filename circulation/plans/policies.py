@@ -39,24 +39,28 @@ def refresh_member_status(spark: SparkSession, root: str, as_of=None, out: str |
 
 
 def assess_fines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the loan table with fines set on returned loans; return the fines."""
+    """Write the loan table with fines set on returned loans, and apart the
+    fines that its column cannot hold; return all fines."""
     out = out or run_dir(spark, "assess_fines")
     db = load_db(spark, root)
     path = os.path.join(out, "assessed_fines")
     po.assessed_fine_rows(db).write.parquet(path)
     assessed = spark.read.parquet(path)
     po.loans_with_assessed_fines(db, assessed).write.parquet(os.path.join(out, "loan_records"))
+    po.too_large(assessed, "transaction_id", "fine_amount").write.parquet(os.path.join(out, "fines_too_large"))
     return assessed.select("transaction_id", "fine_amount")
 
 
 def member_fine_totals(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
-    """Write the members table with recomputed fine totals; return the totals."""
+    """Write the members table with recomputed fine totals, and apart the
+    totals that its column cannot hold; return all totals."""
     out = out or run_dir(spark, "member_fine_totals")
     db = load_db(spark, root)
     path = os.path.join(out, "fine_totals")
     po.member_fine_totals(db, as_of).write.parquet(path)
     totals = spark.read.parquet(path)
     po.members_with_fine_totals(db, totals=totals).write.parquet(os.path.join(out, "members"))
+    po.too_large(totals, "member_id", "total_fines").write.parquet(os.path.join(out, "totals_too_large"))
     return totals
 
 

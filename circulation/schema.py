@@ -366,6 +366,36 @@ DESK_REQUESTS = TableSpec(
     generated_key=False,
 )
 
+# Loans that another system exported as text, in batches.
+LOAN_EXPORT = TableSpec(
+    "loan_export",
+    (
+        col("line_id", LONG),
+        col("batch_id", LONG),
+        col("member_id", LONG),
+        col("book_id", LONG),
+        col("staff_id", LONG),
+        *(col(c, STR) for c in ("transaction_type", "transaction_date", "due_date", "return_date", "fine_amount", "notes")),
+    ),
+    key=("line_id",),
+    generated_key=False,
+)
+
+# Requested updates of members; a null field is not part of the change.
+MEMBER_CHANGES = TableSpec(
+    "member_changes",
+    (
+        col("change_id", LONG),
+        col("member_id", LONG),
+        col("email", STR),
+        col("type_id", LONG),
+        col("status", STR),
+        col("membership_end_date", DATE),
+    ),
+    key=("change_id",),
+    generated_key=False,
+)
+
 # The ten tables of the relational schema, parents before children.
 SCHEMA_TABLES: tuple[TableSpec, ...] = (
     CATEGORIES,
@@ -380,7 +410,7 @@ SCHEMA_TABLES: tuple[TableSpec, ...] = (
     RESERVATIONS,
 )
 
-ALL_TABLES: tuple[TableSpec, ...] = SCHEMA_TABLES + (STOCK_FEED, DESK_REQUESTS)
+ALL_TABLES: tuple[TableSpec, ...] = SCHEMA_TABLES + (STOCK_FEED, DESK_REQUESTS, LOAN_EXPORT, MEMBER_CHANGES)
 
 SPECS: dict[str, TableSpec] = {t.name: t for t in ALL_TABLES}
 

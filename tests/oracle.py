@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "categories publishers authors books book_authors member_types members staff "
-    "loan_records reservations stock_feed desk_requests"
+    "loan_records reservations stock_feed desk_requests loan_export member_changes"
 ).split()
 
 
