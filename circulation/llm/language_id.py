@@ -21,7 +21,7 @@ def letters_table() -> np.ndarray:
 
 
 def grams(texts: list[str], letter: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hashed n-grams of lower-cased letters, every other stretch taken as one space; each text's bounds; and its number of letters."""
+    """Hashed n-grams of lower-cased letters, every other stretch taken as one space; each text's bounds; and its number of letters. Where no n-gram of a size ends within the text stands -1."""
     low = [f" {t.lower()} " for t in texts]
     codes = np.frombuffer("".join(low).encode("utf-32-le", "replace"), np.uint32)
     bounds = np.r_[0, np.cumsum([len(t) for t in low])]
@@ -32,9 +32,11 @@ def grams(texts: list[str], letter: np.ndarray) -> tuple[list[np.ndarray], np.nd
     count = np.diff(np.r_[0, np.cumsum(real)][bounds])
     codes, bounds = np.where(real, codes, 32)[keep].astype(np.uint32), before[bounds]
     hashed, found = np.zeros(len(codes), np.uint32), []
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(codes))
     for size in SIZES:
         hashed[: len(codes) - size + 1] = (hashed[: len(codes) - size + 1] + codes[size - 1 :]) * np.uint32(0x9E3779B1)
-        found.append(((hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(18)).astype(np.int32))
+        spread = ((hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(18)).astype(np.int32)
+        found.append(np.where(left >= size, spread, -1))
     return found, bounds, count
 
 
@@ -69,7 +71,7 @@ def learn(labelled: DataFrame) -> Languages:
                 found, bounds, _ = grams(texts, letter)
                 names, kind = np.unique(np.array(langs[first : first + len(texts)], object).astype(str), return_inverse=True)
                 row = np.repeat(kind, np.diff(bounds)) * BUCKETS
-                tally = sum(np.bincount(row + g, minlength=len(names) * BUCKETS) for g in found).reshape(-1, BUCKETS)
+                tally = sum(np.bincount((row + g)[g >= 0], minlength=len(names) * BUCKETS) for g in found).reshape(-1, BUCKETS)
                 for i, name in enumerate(names.tolist()):
                     totals[name] = totals.get(name, 0) + tally[i]
                     rows[name] = rows.get(name, 0) + int((kind == i).sum())
@@ -105,6 +107,7 @@ def identified(docs: DataFrame, languages: Languages) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = letters_table()
         table, prior = shared.value
+        table = np.c_[table, np.zeros(len(table))]  # an n-gram of -1 says nothing
         for batch in batches:
             langs, scores = [], []
             for _, texts in chunks(batch["text"].to_pylist()):

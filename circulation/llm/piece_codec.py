@@ -1,269 +1,182 @@
-"""Encoding texts into word pieces and back.
-
-The likeliest split of a text is found by a Viterbi search that runs along
-with the text. It keeps only the stretch that open paths still differ on: as
-soon as all of them lead back to one boundary, the pieces before it are final.
-As no piece goes on into the next word, that is at every word at the latest,
-and the ids of a common word are looked up.
+"""Encoding texts into the word pieces of a given model, and back.
+
+A merge-based model leaves just one valid last piece for each beginning of a
+text: the one whose boundary with the piece before it stays when the model
+splits the two together. So a search along the text keeps one way back from
+each boundary, and only boundaries that a further piece can start from. As soon
+as all ways from them lead over one boundary, the pieces before it are final.
+The ids are those of the model itself.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-REMEMBERED = 300_000
+#: Characters of the words whose pieces a worker remembers; with their pieces they take about ten times as many bytes.
+REMEMBERED = 1 << 22
+#: Pairs of pieces that a worker remembers.
+PAIRS = 1 << 19
 
 
 class Pieces(NamedTuple):
-    """A vocabulary: cost and id of each piece, and of each beginning of one (infinite if it is none itself); the text or byte of each id; the first byte's id; the longest piece; and whether pieces end with the word."""
+    """A vocabulary: the id of each piece, the bytes that each id stands for, the first single byte's id, the longest piece, the pattern of stretches that no piece goes beyond, and the stored model."""
 
-    starts: dict[str, tuple[float, int]]
-    texts: list[str | int]
+    ids: dict[str, int]
+    texts: list[bytes]
     first_byte: int
     longest: int
-    by_word: bool
+    stretch: str
+    model: bytes
 
 
 def load(path: str) -> Pieces:
-    """Read a SentencePiece model that has pieces for single bytes.
-
-    Pieces of a unigram model cost their negative log-probability. A
-    merge-based model only ranks its pieces; there the log-probability is taken
-    to fall with the logarithm of the rank.
-    """
+    """Read a merge-based SentencePiece model that has pieces for single bytes."""
     model = SentencePieceProcessor(model_file=path)
     n = model.get_piece_size()
     names = [model.id_to_piece(i) for i in range(n)]
-    scores = [model.get_score(i) for i in range(n)]
-    plain = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    known = [-scores[i] for i in plain if scores[i] > -1e6]
-    by_rank = all(s == int(s) for s in known)
-    cost = {i: math.log(min(-scores[i], n) + 2) + 1 if by_rank else -scores[i] for i in plain}
-    bytes_ = [i for i in range(n) if model.is_byte(i)]
-    texts: list[str | int] = ["" if model.is_control(i) or model.is_unknown(i) else name for i, name in enumerate(names)]
-    for value, i in enumerate(bytes_):
-        texts[i] = value
-    by_word = not any(SPACE in names[i].lstrip(SPACE) for i in plain)
-    starts = {names[i][:k]: (math.inf, -1) for i in plain for k in range(1, len(names[i]))}
-    starts |= {names[i]: (cost[i], i) for i in plain}
-    return Pieces(starts, texts, bytes_[0], max(len(names[i]) for i in plain), by_word)
-
-
-def split(text: str, pieces: Pieces) -> list[int]:
-    """The cheapest pieces of a text. Characters in no piece are spelt in bytes."""
-    starts, longest, size = pieces.starts, pieces.longest, len(text)
-    dear = 2 * math.log(len(pieces.texts)) + 20
-    ids: list[int] = []
-    done = 0
-    best, back = [0.0], [(0, 0)]  # by distance from the last final boundary
-
-    def commit(end: int) -> None:
-        own, at = [], end - done
-        while at:
-            start, piece = back[at]
-            if piece < 0:
-                own.extend(pieces.first_byte + b for b in reversed(text[done + start : done + at].encode("utf-8", "surrogatepass")))
-            else:
-                own.append(piece)
-            at = start
-        ids.extend(reversed(own))
-
-    for at in range(size):
-        here = at - done
-        so_far = best[here]
-        if len(best) == here + 1:
-            best.append(so_far + dear)
-            back.append((here, -1))
-        elif best[here + 1] > so_far + dear:
-            best[here + 1], back[here + 1] = so_far + dear, (here, -1)
-        for stop in range(at + 1, min(at + longest, size) + 1):
-            found = starts.get(text[at:stop])
-            if found is None:
-                break
-            cost, piece = found
-            cost += so_far
-            to = stop - done
-            while len(best) <= to:
-                best.append(math.inf)
-                back.append((0, 0))
-            if cost < best[to]:
-                best[to], back[to] = cost, (here, piece)
-        if here >= 2 * longest:
-            live = {i for i in range(here + 1, len(best)) if best[i] < math.inf}
-            while len(live) > 1:
-                last = max(live)
-                live.remove(last)
-                live.add(back[last][0])
-            end = live.pop()
-            if end:
-                commit(done + end)
-                done += end
-                best, back = best[end:], [(start - end, piece) for start, piece in back[end:]]
-    commit(size)
-    return ids
-
-
-class Lookup:
-    """Fingerprints of the beginnings of pieces, with the id and cost of those that are pieces (else -1)."""
-
-    SLOTS = 22
-
-    def __init__(self, pieces: Pieces):
-        self.longest = pieces.longest
-        names = list(pieces.starts)
-        prints = np.zeros(len(names), np.uint64)
-        for i in range(self.longest):
-            some = np.array([k for k, name in enumerate(names) if len(name) > i])
-            prints[some] = self.next(prints[some], np.array([ord(names[k][i]) for k in some], np.uint64))
-        order = np.argsort(prints)
-        self.prints = prints[order]
-        self.costs, self.ids = (np.array([pieces.starts[names[k]][j] for k in order]) for j in (0, 1))
-        slot = (self.prints >> np.uint64(64 - self.SLOTS)).astype(np.int64)
-        self.slots = np.full(1 << self.SLOTS, -1, np.int32)
-        self.slots[slot] = np.arange(len(slot))
-        crowded = slot[1:][slot[1:] == slot[:-1]]
-        self.slots[crowded] = -2
-
-    @staticmethod
-    def next(prints: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        x = (prints ^ codes) * np.uint64(0x9E3779B97F4A7C15)
-        return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-    def find(self, prints: np.ndarray) -> np.ndarray:
-        """The place of each fingerprint, or -1."""
-        at = self.slots[prints >> np.uint64(64 - self.SLOTS)]
-        crowded = np.flatnonzero(at == -2)
-        at[crowded] = np.minimum(np.searchsorted(self.prints, prints[crowded]), len(self.prints) - 1)
-        return np.where(self.prints[at] == prints, at, -1)
-
-
-def split_words(words: list[str], lookup: Lookup) -> tuple[list[int], list[int]]:
-    """The same search for many short words at once, position by position.
-
-    Returns the ids of all words and where each word's begin. A word with a
-    character in no piece gets a negative id.
-    """
-    sizes = np.array(list(map(len, words)))
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), sizes)
-    ends = np.cumsum(sizes)
-    start, prints, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
-    for size in range(1, lookup.longest + 1):
-        room = start + size <= ends[word[start]]
-        start = start[room]
-        prints = lookup.next(prints[room], codes[start + size - 1])
-        at = lookup.find(prints)
-        real = np.flatnonzero((at >= 0) & (lookup.ids[at] >= 0))
-        edges.append((start[real], np.full(len(real), size), lookup.costs[at[real]], lookup.ids[at[real]]))
-        if size == 1:
-            none = np.setdiff1d(start, start[real], assume_unique=True)
-            edges.append((none, np.ones(len(none), int), np.full(len(none), 50.0), np.full(len(none), -1)))
-        start, prints = start[at >= 0], prints[at >= 0]
-    start, size, cost, ids = map(np.concatenate, zip(*edges, strict=True))
-    here = start + word[start]  # boundaries: one more than characters in each word
-    stop = here + size
-    depth = start + size - (ends - sizes)[word[start]]
-    order = np.lexsort((stop, depth))
-    here, stop, cost, ids, depth = here[order], stop[order], cost[order], ids[order], depth[order]
-    best, back = np.zeros(len(codes) + len(words)), np.zeros(len(codes) + len(words), np.int64)
-    cuts = np.searchsorted(depth, np.arange(1, depth[-1] + 2))
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        total, to = best[here[a:b]] + cost[a:b], stop[a:b]
-        first = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
-        least = np.minimum.reduceat(total, first)
-        best[to[first]] = least
-        won = np.flatnonzero(total == np.repeat(least, np.diff(np.r_[first, b - a])))
-        back[to[won]] = won + a
-    at, open_, found = ends + np.arange(len(words)), np.arange(len(words)), []
-    begin = ends - sizes + np.arange(len(words))
-    while len(open_):
-        edge = back[at]
-        found.append((open_, ids[edge]))
-        at = here[edge]
-        left = at > begin[open_]
-        at, open_ = at[left], open_[left]
-    owner, ids = np.concatenate([w for w, _ in reversed(found)]), np.concatenate([i for _, i in reversed(found)])
-    return ids[np.argsort(owner, kind="stable")].tolist(), np.r_[0, np.cumsum(np.bincount(owner, minlength=len(words)))].tolist()
+    single = [i for i in range(n) if model.is_byte(i)]
+    plain = {names[i]: i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
+    texts = [name.replace(SPACE, " ").encode() if name in plain else b"" for name in names]
+    for value, i in enumerate(single):
+        texts[i] = bytes([value])
+    return Pieces(plain, texts, single[0], max(map(len, plain)), stretch_pattern(plain), model.serialized_model_proto())
+
+
+def stretch_pattern(names: Iterable[str]) -> str:
+    """Where a text can be cut so that no piece lies across: before a space, around line ends, and after a letter that no piece has before the next sign."""
+    if any(SPACE in name.lstrip(SPACE) for name in names):
+        return "(?s).+"
+    pairs = {(a, b) for name in names for a, b in zip(name, name[1:])}
+    after = regex.escape("".join(sorted({b for a, b in pairs if a.isalpha() and not b.isalpha()})), special_only=False)
+    apart = "".join(c for c in "\n\r\t" if not any(c in name for name in names))
+    other = rf"[^{SPACE}\p{{L}}{apart}]*\p{{L}}*"
+    more = f"(?:[{after}]{other})*" if after else ""
+    return (f"[{apart}]+|" if apart else "") + f"(?!\\Z){SPACE}*{other}{more}"
 
 
 class Encoder:
-    """Encodes texts, remembering the pieces of some hundred thousand words."""
+    """Encodes texts, remembering the pieces of words it has seen, up to a bound."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.lookup = pieces, Lookup(pieces)
-        self.known: dict[str, list[int]] = {}
-        self.words = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+") if pieces.by_word else regex.compile("(?s).+")
+        self.pieces, self.model = pieces, SentencePieceProcessor(model_proto=pieces.model)
+        self.words = regex.compile(pieces.stretch)
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+        self.pairs: dict[int, bool] = {}
+
+    def stays(self, left: int, right: int, text: str) -> bool:
+        """Whether the model splits the text of two pieces into just these. A line end before it is a piece of its own and keeps the text from being taken as the start of a word."""
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        found = self.pairs[left << 32 | right] = self.model.encode("\n" + text)[2:] == ([left, right] if left >= 0 else [right])
+        return found
+
+    def split(self, text: str) -> list[int]:
+        """The pieces of a text. Characters in no piece are spelt in bytes, and no other piece goes beyond them."""
+        ids, longest, find, known = [], self.pieces.longest, self.pieces.ids.get, self.pairs.get
+        done = 0  # the last final boundary
+        back: list[tuple[int, int]] = [(0, -1)]  # for each boundary from there on: where its last piece starts, and that piece
+        for end in range(1, len(text) + 1):
+            found = None
+            for start in range(end - 1, max(done, end - longest) - 1, -1):
+                piece = find(text[start:end])
+                if piece is not None:
+                    before, left = back[start - done]
+                    stays = known(left << 32 | piece)
+                    if stays or (stays is None and self.stays(left, piece, text[before:end])):
+                        found = start, piece
+                        break
+            if found is None:  # the character before this boundary is in no piece
+                ids += self.way(back, end - 1, done)
+                ids += (self.pieces.first_byte + b for b in text[end - 1].encode("utf-8", "replace"))
+                done, back = end, [(end, -1)]
+                continue
+            back.append(found)
+            if len(back) > 4 * longest:
+                open_ = set(range(end - longest + 1, end + 1))
+                while len(open_) > 1:
+                    last = max(open_)
+                    open_.remove(last)
+                    open_.add(back[last - done][0])
+                meeting = open_.pop()
+                if meeting > done:
+                    ids += self.way(back, meeting, done)
+                    back, done = back[meeting - done :], meeting
+        return ids + self.way(back, len(text), done)
 
-    def __call__(self, texts: list[str | None]) -> list[list[int] | None]:
-        """A space is put before each text and taken off again when decoding."""
-        if len(self.known) > REMEMBERED:
+    @staticmethod
+    def way(back: list[tuple[int, int]], end: int, done: int) -> list[int]:
+        """The pieces between the last final boundary and `end`."""
+        own = []
+        while end > done:
+            end, piece = back[end - done]
+            own.append(piece)
+        return own[::-1]
+
+    def word(self, word: str) -> bytes:
+        found = np.array(self.split(word), np.int32).tobytes()
+        if self.size > REMEMBERED:
             self.known.clear()
-        found = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t and SPACE not in t else [] for t in texts]
-        self.learn(list({w for own in found for w in own if w not in self.known}))
-        known = self.known
-        return [None if t is None else self.spelt(t) if SPACE in t else [i for w in own for i in known[w]] for t, own in zip(texts, found, strict=True)]
-
-    def learn(self, words: list[str]) -> None:
-        short = [w for w in words if len(w) <= 48]
-        if short:
-            ids, cuts = split_words(short, self.lookup)
-            self.known.update((w, ids[a:b]) for w, a, b in zip(short, cuts[:-1], cuts[1:], strict=True))
-        for w in words:
-            if len(w) > 48 or min(self.known[w]) < 0:
-                self.known[w] = split(w, self.pieces)
-
-    def spelt(self, text: str) -> list[int]:
-        """A text that itself has the sign which stands for spaces: that sign is spelt in bytes."""
-        sign = [self.pieces.first_byte + b for b in SPACE.encode()]
-        parts: list[list[int]] = []
-        for i, part in enumerate(text.split(SPACE)):
-            parts += [sign] if i else []
-            parts.append(split(("" if i else SPACE) + part.replace(" ", SPACE), self.pieces))
-        return [i for part in parts for i in part]
-
-
-def joined(ids: list[int], pieces: Pieces) -> str:
+            self.size = 0
+        self.size += len(word) + 8
+        self.known[word] = found
+        return found
+
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers. A space is put before it. If it has the sign that stands for spaces, that sign is spelt in bytes."""
+        if not text:
+            return b""
+        if SPACE in text:
+            sign = np.array([self.pieces.first_byte + b for b in SPACE.encode()], np.int32).tobytes()
+            parts = [("" if i else SPACE) + part.replace(" ", SPACE) for i, part in enumerate(text.split(SPACE))]
+            return sign.join(self.spelt(part) for part in parts)
+        return self.spelt(SPACE + text.replace(" ", SPACE))
+
+    def spelt(self, text: str) -> bytes:
+        known = self.known.get
+        return b"".join([known(w) or self.word(w) for w in self.words.findall(text)])
+
+
+def joined(ids: list[int], texts: list[bytes]) -> str:
     """The text that the ids stand for."""
-    texts = list(map(pieces.texts.__getitem__, ids))
-    try:
-        whole = "".join(texts).replace(SPACE, " ")
-    except TypeError:
-        whole = b"".join(bytes([t]) if isinstance(t, int) else t.replace(SPACE, " ").encode("utf-8", "surrogatepass") for t in texts).decode("utf-8", "replace")
-    return whole[1:]
+    return b"".join(map(texts.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id and ids: the piece ids of the whole text. Null stays null, an empty text has no ids, and other columns are ignored."""
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Pieces(*tables.value))
+        encoder = Encoder(Pieces(*shared.value))
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = [None if own is None else np.array(own, np.int32) for own in encoder(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                found = [None if t is None else encoder(t) for t in part["text"].to_pylist()]
+                ends = np.cumsum([0, *(len(f or b"") // 4 for f in found)])
+                bounds = pa.array(ends.astype(np.int32), mask=np.array([*(f is None for f in found), False]))
+                ids = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decoded(rows: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id, ids and the text that they stand for. Null ids give a null text."""
-    tables = rows.sparkSession.sparkContext.broadcast(tuple(pieces))
+    shared = rows.sparkSession.sparkContext.broadcast(pieces.texts)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Pieces(*tables.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array([None if i is None else joined(i, own) for i in batch["ids"].to_pylist()], pa.string())], ["doc_id", "ids", "text"])
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                texts = [joined(i.values.to_numpy().tolist(), shared.value) if i.is_valid else None for i in part["ids"]]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return rows.select("doc_id", F.col("ids")).mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return rows.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -3,11 +3,14 @@
 import os
 import random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from circulation.llm.language_id import identified, learn
+from circulation.llm.language_id import grams, identified, learn, letters_table
 from circulation.llm.mixing import mixed, mixing_rates
-from circulation.llm.piece_codec import SPACE, Encoder, Lookup, decoded, encoded, load, split, split_words
+from circulation.llm.piece_codec import SPACE, Encoder, decoded, encoded, load
 from circulation.llm.quality_ranking import ranked
 from circulation.llm.quality_rules import judged
 from circulation.llm.surrogates import luhn, replaced, surrogate, with_surrogates
@@ -128,12 +131,27 @@ def test_pieces(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     back = {r["doc_id"]: r["text"] for r in decoded(encoded(rows, pieces), pieces).collect()}
     assert back == dict(enumerate(texts))
-    ids = Encoder(pieces)(["the end"])[0]
-    assert [pieces.texts[i] for i in ids] == ["▁the", "▁end"]
 
 
-def test_words_split_alike_alone_and_in_batches():
-    pieces = load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    words = [SPACE + w for lang in SYLLABLES for w in prose(lang, 1000, 2).split()] + [SPACE + w for w in "the international understanding of 12345 e-mails, naïve".split()]
-    ids, cuts = split_words(words, Lookup(pieces))
-    assert [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])] == [split(w, pieces) for w in words]
+def test_ids_are_the_models_own():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, encoder = SentencePieceProcessor(model_file=path), Encoder(load(path))
+    texts = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))["text"].to_pylist()
+    texts += [prose("bb", 300, 1), "x" * 3000, "ab" * 700 + " the  end\n\n", "漢字😀" * 40, " ", "\t a", "internationalization" * 20]
+    for text in filter(None, texts):
+        assert SPACE not in text and np.frombuffer(encoder(text), np.int32).tolist() == model.encode(text)
+
+
+def test_languages_by_text_alone(spark, docs):
+    """The n-grams of a text, and so its language, are the same whatever stands beside it."""
+    letter, texts = letters_table(), ["Ka lo", "", "öl", "x", "mi-tu 3", "ß"]
+    found, bounds, _ = grams(texts, letter)
+    for i, text in enumerate(texts):
+        alone, _, _ = grams([text], letter)
+        plain = " ".join(["", *"".join(c if c.isalpha() else " " for c in text.lower()).split(), ""]) if any(map(str.isalpha, text)) else " "
+        for size, (all_, own) in enumerate(zip(found, alone), 1):
+            assert all_[bounds[i] : bounds[i + 1]].tolist() == own.tolist()
+            assert (own >= 0).sum() == max(0, len(plain) - size + 1)
+    model = learn(docs)
+    one, other = ({r["doc_id"]: (r["lang_pred"], r["score"]) for r in identified(d, model).collect()} for d in (docs.coalesce(1).orderBy("text"), docs.repartition(7)))
+    assert one.keys() == other.keys() and all(one[i][0] == other[i][0] and abs(one[i][1] - other[i][1]) < 1e-9 for i in one)
