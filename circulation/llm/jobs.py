@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,9 +77,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held_out(3, 1), F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
+@cache
 def surrogate_key() -> str:
-    """The key from the environment variable SURROGATE_KEY. Without one, anybody can derive the surrogates."""
-    return os.environ.get("SURROGATE_KEY", "surrogates")
+    """The key from the environment variable SURROGATE_KEY, or else a random one that lasts as long as this process."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,9 @@ A surrogate keeps the shape of what it replaces: digits become digits, letters
 become letters of the same script, case and kind (vowel or consonant), and
 everything else stays. Within one shape the replacement is a keyed permutation,
 so two different entities never get the same surrogate, and the same entity
-gets the same one in every text of every run with the same key. A candidate
-that equals its original or is not valid for its type is passed through the
-permutation again, which keeps it a permutation.
+gets the same one in every text of every run with the same key. The permutation
+is one circle through all texts of the shape: the surrogate is the next one that
+is valid for its type, and so never the original.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ DIGITS, HEX, HEX_CAPITALS = "0123456789", "0123456789abcdef", "0123456789ABCDEF"
 #: Forms of address, after which a name stands.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Господин|Госпожа|Κύριος|Κυρία"
 
+#: Words after which people give their name.
+INTRODUCTIONS = "my name is|je m'appelle|mon nom est|ich heiße|mein name ist|me llamo|mi nombre es|меня зовут|με λένε"
+#: Words in lower case that may stand inside a name.
+PARTICLES = frozenset("af al av bin d da das de degli dei del della den der di do dos du e el el la las le les los of ten ter tot van vom von y zu zum zur".split())
+
 _NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
 #: A value goes on to its closing quote, or else to the next delimiter without the punctuation before it.
 _VALUE = r"""(?=[^\w\s]*\w)(?:(?<=")[^\s"]{6,}(?=")|(?<=')[^\s']{6,}(?=')|[^\s"'`<>(){}\[\],;&|]{6,}(?<![.:!?]))"""
@@ -67,22 +72,24 @@ NATIONAL = {
     }.items()
     for code in codes.split()
 }
-NAMED = re.compile(rf"(?<!\w)(?:{TITLES})\.? (?P<name>(?!(?:{TITLES})\b){_NAME}(?: (?!(?:{TITLES})\b){_NAME}){{0,2}})")
+NAMED = re.compile(rf"(?<!\w)(?:(?:{TITLES})\.?|(?i:{INTRODUCTIONS})) (?P<name>(?!(?:{TITLES})\b){_NAME}(?: (?!(?:{TITLES})\b){_NAME})*)")
 WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 
 
-def permuted(number: int, size: int, key: bytes, tweak: bytes) -> int:
-    """Where a keyed permutation of range(size) takes `number`: a balanced Feistel network, repeated while it leads outside the range."""
+def permuted(number: int, size: int, key: bytes, tweak: bytes, back: bool = False) -> int:
+    """Where a keyed permutation of range(size) takes `number`, or from where with `back`: a balanced Feistel network, repeated while it leads outside the range."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
     mask = (1 << half) - 1
     while True:
         left, right = number >> half, number & mask
-        for turn in range(6):
+        if back:
+            left, right = right, left
+        for turn in reversed(range(6)) if back else range(6):
             noise = hmac.digest(key, b"%d|%s|%d" % (turn, tweak, right), hashlib.sha256)
             if half > 256:
                 noise = hashlib.shake_256(noise).digest(half // 8 + 1)
             left, right = right, left ^ int.from_bytes(noise, "little") & mask
-        number = left << half | right
+        number = right << half | left if back else left << half | right
         if number < size:
             return number
 
@@ -101,15 +108,15 @@ def reshaped(text: str, key: bytes, kind: str, alphabets: list[str], valid: Call
     for i, alphabet in places:
         shape[i] = alphabet[0]
     tweak = f"{kind}|{''.join(shape)}".encode()
-    first = number
+    place = permuted(number, size, key, tweak)
     while True:
-        number = permuted(number, size, key, tweak)
-        rest, out = number, list(text)
+        place = (place + 1) % size
+        rest, out = permuted(place, size, key, tweak, back=True), list(text)
         for i, alphabet in places:
             rest, at = divmod(rest, len(alphabet))
             out[i] = alphabet[at]
         made = "".join(out)
-        if number == first or (made != text and valid(made)):
+        if made == text or valid(made):
             return made
 
 
@@ -118,6 +125,11 @@ def luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def remainder(account: str) -> int:
+    """The checksum of an account number; 1 for a valid one."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
 def octets(text: str) -> bool:
     return all(int(x) < 256 and str(int(x)) == x for x in text.split("."))
 
@@ -156,11 +168,12 @@ def phone_end(text: str, start: int) -> int:
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity of a kind.
 
-    Numbers that differ only in their separators get the same digits. A card
-    number keeps its checksum, so valid ones stay valid, and a phone number its
-    country code. An address keeps its
-    top-level domain, and a name the last two letters of each part, which carry
-    its gender in many languages; the form of address before it stays as well.
+    Numbers that differ only in their separators get the same digits. Card and
+    account numbers keep their checksum, so valid ones stay valid, and phone and
+    account numbers their country code. An address keeps its top-level domain,
+    and a name up to two letters at the end of each part but never one of its
+    first three; they carry its gender in many languages. The form of address
+    before it stays as well.
     The parts of a name are replaced one by one, so each has the same surrogate
     alone and in the full name, also in capitals.
     """
@@ -187,12 +200,15 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         made = reshaped(capitals, key, kind, [DIGITS, *LETTERS], fixed=frozenset(range(text.rindex("."), len(text))))
         return "".join(m.upper() if c.isupper() else m for c, m in zip(text, made, strict=True)) if len(capitals) == len(text) else made
     if kind == "iban":
-        return reshaped(text, key, kind, [DIGITS, *LETTERS], fixed=frozenset((0, 1)))
+        plain = text.replace(" ", "")
+        same = remainder(plain)
+        made = iter(reshaped(plain, key, kind, [DIGITS, *LETTERS], lambda x: remainder(x) == same, frozenset((0, 1))))
+        return "".join(c if c == " " else next(made) for c in text)
 
     def word(match: re.Match[str]) -> str:
         own = match[0]
         capitals = len(own) > 1 and own.isupper() and len(own.capitalize()) == len(own)
-        made = reshaped(own.capitalize() if capitals else own, key, kind, LETTERS, fixed=frozenset(range(max(1, len(own) - 2), len(own))))
+        made = reshaped(own.capitalize() if capitals else own, key, kind, LETTERS, fixed=frozenset(range(max(3, len(own) - 2), len(own))))
         return made.upper() if capitals else made
 
     return WORD.sub(word, text)
@@ -217,11 +233,12 @@ def digital(text: str, swap: Callable[[str, str], str]) -> Iterator[str]:
 
 
 def names(text: str) -> list[tuple[int, int]]:
-    """Where the people stand whom the text names after a form of address anywhere: there, and wherever their name or a part of it stands alone."""
+    """Where the people stand whom the text names after a form of address or an introduction anywhere: there, and wherever their name or a part of it stands alone."""
     titled, known = set(), set()
     for match in NAMED.finditer(text):
         parts = match["name"].split(" ")
-        some = next((i for i, p in enumerate(parts) if not p[0].isupper()), len(parts))
+        end = next((i for i, p in enumerate(parts) if not p[0].isupper() and p not in PARTICLES), len(parts))
+        some = max((i + 1 for i, p in enumerate(parts[:end]) if p[0].isupper()), default=0) if parts[0][0].isupper() or parts[0] in PARTICLES else 0
         if some:
             titled.add(match.start("name"))
             own = {w for p in parts[:some] for w in WORD.findall(re.sub("['’]s$", "", p)) if w[0].isupper()}
@@ -264,7 +281,7 @@ def with_surrogates(docs: DataFrame, key: str, kinds: str = "pii_kinds") -> Data
 
     Finds e-mail and IP addresses, phone, card, account and social-security
     numbers, secrets such as access tokens, and names that stand after a form
-    of address at least once in their text.
+    of address or an introduction such as "my name is" at least once in their text.
     Texts without any, empty ones and nulls stay as they are, as do all other
     columns; one named as the new column is replaced. Lengths do not change.
     """

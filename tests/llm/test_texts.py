@@ -13,7 +13,7 @@ from circulation.llm.mixing import mixed, mixing_rates
 from circulation.llm.piece_codec import SPACE, Encoder, decoded, encoded, load
 from circulation.llm.quality_ranking import ranked
 from circulation.llm.quality_rules import judged
-from circulation.llm.surrogates import luhn, replaced, surrogate, with_surrogates
+from circulation.llm.surrogates import luhn, permuted, remainder, replaced, surrogate, with_surrogates
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "ung", "eit", "öl"]}
 
@@ -88,6 +88,39 @@ def test_surrogates(spark):
     assert got[5]["text"].startswith("password=") and "hunter" not in got[5]["text"]
 
 
+def test_nothing_stays_as_it_was():
+    """Short names and numbers, made up for the test, under many keys."""
+    own = ["Ann", "Una", "Bo", "Li", "Ed", "Max", "Ana", "Ann Lee", "Éva", "Ян"]
+    for i in range(300):
+        key = b"key %d" % i
+        made = [surrogate("name", x, key) for x in own]
+        assert not any(set(a.split()) & set(b.split()) for a, b in zip(own, made)) and len(set(made)) == len(own)
+        assert surrogate("ip", "1.2.3.4", key) != "1.2.3.4"
+    assert sorted(permuted(permuted(i, 77, b"k", b""), 77, b"k", b"", back=True) for i in range(77)) == list(range(77))
+
+
+def test_account_numbers_stay_valid():
+    """The account numbers are the public examples of their format."""
+    for account in ("DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"):
+        made, kinds = replaced(f"Pay to {account}.", b"test", {})
+        made = made[7:-1]
+        assert kinds == ["iban"] and made != account and made[:2] == account[:2] and remainder(made.replace(" ", "")) == 1
+
+
+def test_names_of_any_length_and_without_title():
+    """The people are made up for the test."""
+    for text, hidden in (
+        ("Señor Juan Carlos Pérez Gómez left. Gómez rang.", "Juan Carlos Pérez Gómez"),
+        ("Hello, my name is Anna Petrova and I live here.", "Anna Petrova"),
+        ("Doña María de la Cruz y Vega came. Vega paid.", "María Cruz Vega"),
+        ("Ich heiße Ole Lind.", "Ole Lind"),
+    ):
+        made, kinds = replaced(text, b"test", {})
+        assert set(kinds) == {"name"} and not any(name in made for name in hidden.split()) and len(made) == len(text)
+    for text in ("My name is not important.", "Mr. and Mrs. are titles."):
+        assert replaced(text, b"test", {}) == (text, [])
+
+
 def test_phone_numbers_end_before_other_numbers():
     """The numbers are made up for the test."""
     for phone in ("+1 (826) 555-4081", "+18265554081", "+33 1 55 50 12 34", "+49 30 5550123", "+44 (0)20 7946 0958"):
