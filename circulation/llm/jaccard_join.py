@@ -10,6 +10,10 @@ share one of. Lists of that index are read with two kinds of skipping:
 - Between sets: each set is first compared with one leading set of its lists,
   then with another. Sets that link take over each other's group,
   and a list is only read further where it still holds sets of several groups.
+- In long lists, sets are never compared as a whole. How each differs from the
+  leading set is known, and the overlap of two sets follows from that of the
+  leading set and what their differences share. So only sets meet that share
+  enough of their differences, which are short and rarely alike.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from circulation.llm.store import Scratch, materialise
 
 COMMON = 16
 TURNS = 2
+#: Lists with more sets than this are joined by differences.
+LONG = 64
 
 
 def shingles(texts: Texts, size: int) -> Iterator[np.ndarray]:
@@ -45,7 +51,7 @@ def shingles(texts: Texts, size: int) -> Iterator[np.ndarray]:
             yield mix(prefix.spans(np.array([a]), np.array([b]))) if b > a else every[:0]
 
 
-def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int = CELLS) -> DataFrame:
+def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int = CELLS, long: int = LONG) -> DataFrame:
     """Group documents linked by 100 * intersection >= `percent` * union of their `size`-word shingle sets.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable
@@ -80,13 +86,13 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int
     with Scratch(docs.sparkSession, "shingles") as scratch:
         table = scratch.keep(docs.mapInArrow(described, "doc_id long, n_shingles long, node long, shingles binary"))
         sets = scratch.keep(table.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")))
-        links = similar_sets(sets, percent, cells, scratch)
+        links = similar_sets(sets, percent, cells, long, scratch)
         grouped = groups(table.where("node is not null").select("node", F.col("doc_id").alias("member"), "n_shingles"), links)
         alone = table.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         return materialise(grouped.select(F.col("member").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")).unionByName(alone), "document-groups")
 
 
-def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) -> DataFrame:
+def similar_sets(sets: DataFrame, percent: int, cells: int, long: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between distinct sets (node, shingles) that join all sets connected by sufficient similarity."""
 
     def members(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -123,6 +129,10 @@ def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) ->
         placed = placed.drop("component").join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
         placed = scratch.keep(placed.join(several, "shingle", "left_semi"))
+    size = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct((1 - F.col("found") / F.col("n")).alias("order"), "node")).alias("lead"))
+    crowded = placed.join(size.where(F.col("sets") > long).select("shingle", F.col("lead.node").alias("lead")), "shingle")
+    links = links.unionByName(scratch.keep(linked_by_difference(crowded.select("node", "component", "lead").distinct(), sets, percent, scratch)))
+    placed = placed.join(size.where(F.col("sets") <= long).select("shingle"), "shingle", "left_semi")
     placed = placed.withColumn("block", F.floor(F.log("n") / F.log(F.lit(100 / percent))))
     left = placed.select("shingle", "block", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "found", "place", "component")))
     right = placed.withColumn("block", F.explode(F.array("block", F.col("block") + 1, F.col("block") - 1)))
@@ -140,6 +150,56 @@ def similar_sets(sets: DataFrame, percent: int, cells: int, scratch: Scratch) ->
     return links.unionByName(verified(pairs, sets, percent))
 
 
+def linked_by_difference(led: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between sets of one lead (node, component, lead) that join all that are similar enough.
+
+    Take a set that lacks x shingles of the lead's l and has y others, and let
+    its weight be w = 100x + percent * y. It links with the lead if
+    w <= (100 - percent) * l. Two sets whose differences share s shingles link if
+    (100 + percent) * s >= w + w' - (100 - percent) * l. If that needs no shared
+    one, both link with the lead. Otherwise they meet in a shingle so early in
+    both differences that enough can follow. Shingles that the lead lacks come
+    first, as they are rare.
+    """
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list[np.ndarray]] = [[] for _ in range(8)]
+            rows = zip(batch["lead"].to_pylist(), batch["node"].to_pylist(), batch["component"].to_pylist(), batch["own"], batch["leading"], strict=True)
+            for lead, node, component, own, leading in rows:
+                own, leading = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, leading))
+                more, less = np.setdiff1d(own, leading, assume_unique=True), np.setdiff1d(leading, own, assume_unique=True)
+                weight, slack, n = 100 * len(less) + percent * len(more), (100 - percent) * len(leading), len(more) + len(less)
+                # The least that any partner must share: see above, with a partner's weight at least `percent` for each shared shingle.
+                least = max(1, weight // (100 + percent) + 1 if weight <= slack else -((slack - weight) // 100))
+                take = max(0, n - least + 1)
+                values = np.r_[more, less][:take].view(np.int64)
+                if weight <= slack:  # a row that stands for the link with the lead
+                    values, take = np.r_[values, 0], take + 1
+                place = np.arange(take)
+                if weight <= slack:
+                    place[-1] = -1
+                for column, x in zip(columns, (np.full(take, lead), values, np.full(take, node), np.full(take, component), place, np.full(take, n), np.full(take, weight), np.full(take, slack)), strict=True):
+                    column.append(x)
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns], ["lead", "shingle", "node", "component", "place", "n", "weight", "slack"])
+
+    both = led.join(sets.select("node", F.col("shingles").alias("own")), "node").join(sets.select(F.col("node").alias("lead"), F.col("shingles").alias("leading")), "lead")
+    table = scratch.keep(both.select("lead", "node", "component", "own", "leading").mapInArrow(differences, ", ".join(f"{c} long" for c in ("lead", "shingle", "node", "component", "place", "n", "weight", "slack"))))
+    direct = table.where("place = -1 and node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    rows = table.where("place >= 0")
+    other = rows.select("lead", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "place", "n", "weight")))
+    follow = F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a"))
+    pairs = (
+        rows.join(other, ["lead", "shingle"])
+        .where("node_a < node and component_a <> component")
+        .where((100 + percent) * follow >= F.col("weight") + F.col("weight_a") - F.col("slack"))
+        .select(F.col("node_a").alias("a"), F.col("node").alias("b"))
+        .distinct()
+    )
+    return direct.unionByName(verified(pairs, sets, percent)).distinct()
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough, by exact comparison."""
 

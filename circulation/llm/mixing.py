@@ -9,6 +9,8 @@ round; a round returns one number per domain.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -31,8 +33,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     the rate rounded up or down by a hash of the key, so that sums are kept.
     `total` is the size of the mixture in tokens; by default the least at which
     no domain has to give up documents. Null and empty texts have no tokens
-    and a rate of their own like any other. Without examples of every domain
-    all rates are 1.
+    and a rate of their own like any other. Without examples or tokens of every
+    domain all rates are 1. A warning tells whenever the targets are not met,
+    with the shares reached.
     """
     names = list(targets)
     goal = [targets[n] / sum(targets.values()) for n in names]
@@ -41,6 +44,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     examples = counted.transform(labelled.where(F.col("domain").isin(names)).select(index.alias("label"), tokens().alias("tokens"))).select("label", "features")
     key = F.xxhash64("doc_id", "text").alias("key")
     if examples.select("label").distinct().count() < len(names):
+        warnings.warn(f"no rates: not every domain of {names} has examples", stacklevel=2)
         flat = F.array(*[F.lit(g) for g in goal])
         return docs.select("doc_id", key, F.size(tokens()).cast("long").alias("n_tokens"), flat.alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     model = NaiveBayes(smoothing=1.0).fit(examples)
@@ -53,6 +57,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
     have = expected(F.lit(1.0))
     if min(have) <= 0:
+        warnings.warn(f"no rates: not every domain of {names} has tokens", stacklevel=2)
         return table.withColumns({"rate": F.lit(1.0), "copies": F.lit(1)})
     total = total or max(h / g for h, g in zip(have, goal, strict=True) if g)
     steps: list[list[float]] = []
@@ -63,6 +68,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
             break
         steps.append([m / h for m, h in zip(missing, have, strict=True)])
         now = expected(descended(steps))
+    else:
+        warnings.warn(f"targets not met after {rounds} rounds: tokens of {names} are {now}, wanted {[total * g for g in goal]}", stacklevel=2)
     rate = descended(steps)
     draw = F.pmod(F.xxhash64("key", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return table.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))

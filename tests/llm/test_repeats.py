@@ -78,6 +78,23 @@ def reachable(nodes, links):
     return least
 
 
+@pytest.mark.parametrize("long", [0, 3, 64])
+def test_families_of_near_copies(spark, long):
+    """Copies of one text with ever more changes, so that many are just similar enough, or just not."""
+    rnd = random.Random(long)
+    core, texts = [f"w{i}" for i in range(90)], []
+    for i in range(160):
+        own = list(core if i % 3 else rnd.choice([t.split() for t in texts] or [core]))
+        for _ in range(rnd.randint(0, 5)):
+            own[rnd.randrange(len(own))] = f"x{rnd.randint(0, 30)}"
+        texts.append(" ".join(own[rnd.choice([0, 0, 9]) :]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    want = reachable(range(len(sets)), links)
+    got = jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), long=long).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want and len(set(want.values())) > 3
+
+
 def test_jaccard_groups(docs):
     sets = {}
     for i, t in made_up_texts():
