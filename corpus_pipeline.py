@@ -1,7 +1,8 @@
 """From raw documents to token ids for language-model training.
 
-Each stage takes all documents that its predecessor kept. `run` writes every
-stage's result to the shared folder and reads it back for the next one.
+Each stage takes all documents that its predecessor kept, and all but the last
+return the columns that they were given, whatever those are called. `run` writes
+every stage's result to the shared folder and reads it back for the next one.
 """
 
 from __future__ import annotations
@@ -21,22 +22,22 @@ from circulation.llm.surrogates import with_surrogates
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language, and note the language of those that came without one."""
-    found = identified(docs.withColumnRenamed("lang", "given"), learn(docs.select("text", "lang")))
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).withColumn("lang", F.coalesce("given", "lang_pred"))
-    return known.select(docs.columns)
+    """Drop documents in no known language, and note the language of those that came without one. Null and empty texts are in none."""
+    found = identified(docs.select(F.struct("*").alias("row"), "text"), learn(docs.select("text", "lang")))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return known.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near duplicates, directly or through others, keep the one with the smallest id. Exact repeats of a row go too."""
+    """Of documents that are near duplicates, directly or through others, keep the one with the smallest id. Rows that repeat id and text go too."""
     first = jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-    return kept.withColumn("same", F.xxhash64("text")).dropDuplicates(["doc_id", "same"]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("same"))
+    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "same"]).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data."""
-    return with_surrogates(docs, surrogate_key()).select(docs.columns)
+    """Put surrogates in place of personal data. Null and empty texts, and all other columns, stay."""
+    return with_surrogates(docs, surrogate_key(), kinds="kinds of " + " ".join(docs.columns)).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
