@@ -15,7 +15,7 @@ import argparse
 import datetime as dt
 import inspect
 
-from circulation.operators import analytics, feed, history, lending, recommend, stockouts
+from circulation.operators import analytics, feed, history, lending, purchases, recommend, search_index, stockouts
 from circulation.operators import desk as desk_ops
 from circulation.operators import integrity as integrity_ops
 from circulation.operators import inventory as inventory_ops
@@ -25,7 +25,7 @@ from circulation.plans import analytics as analytics_jobs
 from circulation.plans import batches, desk, integrity, inventory, load, maintenance, nightly, policies, reports, streams
 from circulation.plans import feed as feed_jobs
 
-OPERATORS = (analytics, feed, history, lending, recommend, stockouts, desk_ops, integrity_ops, inventory_ops, policies_ops, reports_ops)
+OPERATORS = (analytics, feed, history, lending, purchases, recommend, search_index, stockouts, desk_ops, integrity_ops, inventory_ops, policies_ops, reports_ops)
 
 JOBS = {}
 for module in (reports, integrity, inventory, policies, analytics_jobs, feed_jobs, desk, batches, maintenance, load, nightly, streams):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators import inventory as inv
-from circulation.operators import stockouts
+from circulation.operators import purchases, stockouts
 from circulation.runtime import run_dir
 from circulation.sources import load_db
 
@@ -37,3 +37,7 @@ def replay_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
     return stockouts.stockout_periods(load_db(spark, root))
+
+
+def copies_to_buy(spark: SparkSession, root: str) -> DataFrame:
+    return purchases.copies_to_buy(load_db(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType
 from circulation.functions.clock import today
 from circulation.functions.loans import as_date
 from circulation.operators import reports as r
+from circulation.operators import search_index
 from circulation.runtime import run_dir
 from circulation.schema import SCHEMA_TABLES, spec
 from circulation.sources import load_db, scan_table as scan
@@ -112,6 +113,20 @@ def archive_closed_loans(spark: SparkSession, root: str, cutoff=dt.date(2023, 3,
     return a.unionByName(lv)
 
 
+def catalog_search_index(spark: SparkSession, root: str, files: int | None = None, out: str | None = None) -> DataFrame:
+    """Write the word index of the catalog, sorted by word into `files` files
+    (by default as many as a shuffle has parts), so that a search reads only
+    the parts that may hold its words."""
+    out = out or run_dir(spark, "catalog_search_index")
+    counted, index = os.path.join(out, "counted"), os.path.join(out, "index")
+    search_index.catalog_search_index(load_db(spark, root)).write.parquet(counted)
+    ranked = search_index.with_rarity(spark.read.parquet(counted))
+    order = ["word", "book_id"]
+    dealt = ranked.repartitionByRange(files, *order) if files else ranked.repartitionByRange(*order)
+    dealt.sortWithinPartitions(*order).select("word", "book_id", "in_title", "in_authors", "books_with_word").write.option("parquet.block.size", 8 << 20).parquet(index)
+    return spark.read.parquet(index)
+
+
 VIEWS = {
     "currently_borrowed_books": r.currently_borrowed_books,
     "book_catalog": r.book_catalog,

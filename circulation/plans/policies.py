@@ -6,7 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from circulation.operators import holds
 from circulation.operators import policies as po
 from circulation.runtime import run_dir
 from circulation.sources import load_db
@@ -31,6 +33,21 @@ def expire_reservations(spark: SparkSession, root: str, as_of=None, out: str | N
     return spark.read.parquet(os.path.join(out, "reservations")).select("reservation_id", "status")
 
 
+def fulfil_holds(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Give each returned copy to the first member waiting for it. Writes the
+    reservations afterwards and a notice for each hold that got a copy; returns
+    what became of each hold that was waiting."""
+    out, db = out or run_dir(spark, "fulfil_holds"), load_db(spark, root)
+    given, after, notices = (os.path.join(out, name) for name in ("copies_given", "holds", "notices"))
+    holds.fulfilled_holds(db).write.parquet(given)
+    table = holds.holds_after(db, spark.read.parquet(given), as_of)
+    table.select(*db["reservations"].columns).write.parquet(os.path.join(out, "reservations"))
+    table.where("waited").select("reservation_id", "book_id", "member_id", F.initcap("status").alias("status"), "copy_seq", "ready_on").write.parquet(after)
+    done = spark.read.parquet(after)
+    done.where("status = 'Fulfilled'").select("member_id", "reservation_id", "book_id", "ready_on").write.parquet(notices)
+    return done
+
+
 def refresh_member_status(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Write the members table with ended memberships expired."""
     out = out or run_dir(spark, "refresh_member_status")
