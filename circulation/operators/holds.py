@@ -90,8 +90,8 @@ def fulfilled_holds(db) -> DataFrame:
     on which the copy came back. Every copy ranks the holds alike and every
     hold ranks the copies alike, so there is only one outcome in which nobody
     is passed over, and letting the holds choose in their order leads to it
-    too. That way holds pass through one at a time, and a task keeps no more
-    than the dates of one book's returned copies that anybody may want.
+    too. That way holds pass through one at a time, and a task keeps only the
+    returned copies of one book. A book's holds are all followed in one task.
     """
     holds = db["reservations"].where(ieq("status", "Active")).select("book_id", "reservation_id", "priority_number", "reservation_date", "expiry_date")
     number = {c: F.unix_date(c) for c in ("reservation_date", "expiry_date")}
