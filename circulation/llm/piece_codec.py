@@ -10,6 +10,8 @@ The ids are those of the model itself.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -24,6 +26,11 @@ SPACE = "▁"
 REMEMBERED = 1 << 22
 #: Pairs of pieces that a worker remembers.
 PAIRS = 1 << 19
+#: How many first characters of a word lead to a remembered state of the search, and how many such states a worker keeps.
+BEGINNING = 6
+BEGINNINGS = 1 << 16
+#: The pattern of a text that must stay whole.
+WHOLE = "(?s).+"
 
 
 class Pieces(NamedTuple):
@@ -53,7 +60,7 @@ def load(path: str) -> Pieces:
 def stretch_pattern(names: Iterable[str]) -> str:
     """Where a text can be cut so that no piece lies across: before a space, around line ends, and after a letter that no piece has before the next sign."""
     if any(SPACE in name.lstrip(SPACE) for name in names):
-        return "(?s).+"
+        return WHOLE
     pairs = {(a, b) for name in names for a, b in zip(name, name[1:])}
     after = regex.escape("".join(sorted({b for a, b in pairs if a.isalpha() and not b.isalpha()})), special_only=False)
     apart = "".join(c for c in "\n\r\t" if not any(c in name for name in names))
@@ -67,8 +74,10 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.model = pieces, SentencePieceProcessor(model_proto=pieces.model)
-        self.words = regex.compile(pieces.stretch)
+        self.stretches = regex.compile(pieces.stretch)
+        self.words = re.compile(WHOLE if pieces.stretch == WHOLE else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
+        self.begun: dict[str, list[tuple[int, int]]] = {}
         self.size = 0
         self.pairs: dict[int, bool] = {}
 
@@ -80,11 +89,15 @@ class Encoder:
         return found
 
     def split(self, text: str) -> list[int]:
-        """The pieces of a text. Characters in no piece are spelt in bytes, and no other piece goes beyond them."""
+        """The pieces of a text. Characters in no piece are spelt in bytes, and no other piece goes beyond them.
+
+        The ways back from the first boundaries depend on nothing after them, so texts that begin alike share them.
+        """
         ids, longest, find, known = [], self.pieces.longest, self.pieces.ids.get, self.pairs.get
         done = 0  # the last final boundary
-        back: list[tuple[int, int]] = [(0, -1)]  # for each boundary from there on: where its last piece starts, and that piece
-        for end in range(1, len(text) + 1):
+        begun = self.begun.get(text[:BEGINNING])
+        back = begun.copy() if begun else [(0, -1)]  # for each boundary from there on: where its last piece starts, and that piece
+        for end in range(len(back), len(text) + 1):
             found = None
             for start in range(end - 1, max(done, end - longest) - 1, -1):
                 piece = find(text[start:end])
@@ -110,6 +123,10 @@ class Encoder:
                 if meeting > done:
                     ids += self.way(back, meeting, done)
                     back, done = back[meeting - done :], meeting
+        if begun is None and done == 0 and len(text) >= BEGINNING:
+            if len(self.begun) >= BEGINNINGS:
+                self.begun.clear()
+            self.begun[text[:BEGINNING]] = back[: BEGINNING + 1]
         return ids + self.way(back, len(text), done)
 
     @staticmethod
@@ -122,7 +139,13 @@ class Encoder:
         return own[::-1]
 
     def word(self, word: str) -> bytes:
-        found = np.array(self.split(word), np.int32).tobytes()
+        """The ids of a word with all signs around it, which are found for each stretch by itself."""
+        parts = self.stretches.findall(word)
+        if len(parts) > 1:
+            known = self.known.get
+            found = b"".join([known(part) or self.word(part) for part in parts])
+        else:
+            found = array("i", self.split(word)).tobytes()
         if self.size > REMEMBERED:
             self.known.clear()
             self.size = 0
