@@ -171,6 +171,7 @@ def test_ids_are_the_models_own():
     model, encoder = SentencePieceProcessor(model_file=path), Encoder(load(path))
     texts = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))["text"].to_pylist()
     texts += [prose("bb", 300, 1), "x" * 3000, "ab" * 700 + " the  end\n\n", "漢字😀" * 40, " ", "\t a", "internationalization" * 20]
+    texts += ["national nationality nationwide, nation's\nnation", "  nation   nation ", "nation漢 nation漢字s nation"]  # words that begin alike
     for text in filter(None, texts):
         assert SPACE not in text and np.frombuffer(encoder(text), np.int32).tolist() == model.encode(text)
 
