@@ -41,6 +41,12 @@ def is_renew() -> Column:
     return ieq("transaction_type", "Renew")
 
 
+def type_number() -> Column:
+    """1 for Borrow, 2 for Return, 3 for Renew, 0 for any other or no type.
+    Unlike text, a number can be deduplicated by hashing, without a sort."""
+    return F.when(is_borrow(), 1).when(is_return(), 2).when(is_renew(), 3).otherwise(0)
+
+
 def is_open() -> Column:
     return is_borrow() & F.col("return_date").isNull()
 

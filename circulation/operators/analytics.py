@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from circulation.functions.loans import as_date, is_borrow, is_open, is_renew, is_return, unique_loans
+from circulation.functions.loans import as_date, is_borrow, is_open, is_return, open_loans, type_number, unique_loans
 from circulation.functions.text import full_name, ieq, iin
+from circulation.runtime import small
 from circulation.schema import TRANSACTION_TYPES
 
 
@@ -86,20 +87,21 @@ def member_activity(db, as_of=None) -> DataFrame:
     """Per member: loans of any type, borrows, returns, renewals, open and
     overdue loans, and first and last loan dates (0 and null when none)."""
     a = as_date(as_of)
-    loans = unique_loans(
-        db["loan_records"].select("transaction_id", "member_id", "transaction_type", "transaction_date", "due_date", "return_date")
+    rows = db["loan_records"].select(
+        "transaction_id", "member_id", "transaction_date", "due_date", type_number().alias("type"), is_open().alias("open")
     )
+    loans = unique_loans(rows)
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
     per = loans.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("loans"),
-        n(is_borrow()).alias("borrows"),
-        n(is_return()).alias("returns"),
-        n(is_renew()).alias("renews"),
-        n(is_open()).alias("open_loans"),
-        n(is_open() & (F.col("due_date") < a)).alias("overdue_loans"),
+        n(F.col("type") == 1).alias("borrows"),
+        n(F.col("type") == 2).alias("returns"),
+        n(F.col("type") == 3).alias("renews"),
+        n(F.col("open")).alias("open_loans"),
+        n(F.col("open") & (F.col("due_date") < a)).alias("overdue_loans"),
         F.min("transaction_date").alias("first_loan_date"),
         F.max("transaction_date").alias("last_loan_date"),
     )
@@ -267,20 +269,17 @@ def overdue_aging(db, as_of=None) -> DataFrame:
     1-7, 8-30, 31-90, 91+), with the fines accruing on them:
     `type_id, band, loans, fines_due`. Loans whose member or tier is unknown
     are left out, as in the fines view."""
-    from circulation.operators.reports import fines_due_rows
-
     a = as_date(as_of)
-    rows = fines_due_rows(db, as_of).where(F.col("due_date") < a)
+    loans = open_loans(db["loan_records"].where(F.col("due_date") < a), "transaction_id", "member_id", "book_id", "due_date")
+    tiers = small(db["member_types"].select("type_id", "fine_per_day"), "member_types")
+    rows = loans.join(db["members"].select("member_id", "type_id"), "member_id").join(tiers, "type_id").join(db["books"].select("book_id"), "book_id")
     days = F.datediff(a, F.col("due_date"))
     band = None
     for label, lo, hi in OVERDUE_BANDS:
         cond = days >= lo if hi is None else days.between(lo, hi)
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
-    tiers = db["members"].select("member_id", "type_id")
-    return (
-        rows.join(tiers, "member_id")
-        .groupBy("type_id", band.alias("band"))
-        .agg(F.count(F.lit(1)).alias("loans"), F.sum("fine_due").cast("decimal(28,2)").alias("fines_due"))
+    return rows.groupBy("type_id", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("loans"), F.sum(days * F.col("fine_per_day")).cast("decimal(28,2)").alias("fines_due")
     )
 
 
@@ -301,19 +300,11 @@ def staff_desk_activity(db) -> DataFrame:
     """Loan rows handled per employee and month, by type:
     `staff_id, employee_id, month, borrows, returns, renews, other`. Rows of
     unknown staff are left out; dirty type spellings count as `other`."""
-    loans = unique_loans(db["loan_records"].select("transaction_id", "staff_id", "transaction_type", "transaction_date"))
-
-    def n(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
+    loans = unique_loans(db["loan_records"].select("transaction_id", "staff_id", "transaction_date", type_number().alias("type")))
+    types = enumerate(("other", "borrows", "returns", "renews"))
     per = loans.groupBy("staff_id", F.trunc("transaction_date", "month").alias("month")).agg(
-        n(is_borrow()).alias("borrows"),
-        n(is_return()).alias("returns"),
-        n(is_renew()).alias("renews"),
-        n(~iin("transaction_type", TRANSACTION_TYPES) | F.col("transaction_type").isNull()).alias("other"),
+        *(F.count(F.when(F.col("type") == i, F.lit(1))).alias(name) for i, name in types)
     )
-    from circulation.runtime import small
-
     staff = small(db["staff"].select("staff_id", "employee_id"), "staff")
     return per.join(staff, "staff_id").select("staff_id", "employee_id", "month", "borrows", "returns", "renews", "other")
 

@@ -26,6 +26,9 @@ from circulation.functions import stock
 from circulation.functions.loans import open_loans
 from circulation.functions.ranking import with_positions
 
+#: The events that one task folds at a time, at most about this many.
+CHUNK_EVENTS = 500_000
+
 
 def apply_borrows(db) -> DataFrame:
     """Stock after taking one copy per open loan of each book, stopping at 0.
@@ -65,10 +68,10 @@ def _chunked(feed: DataFrame, chunks: int | None = None) -> DataFrame:
     """Feed rows range-partitioned by `seq`, tagged with their chunk number.
 
     Chunks are contiguous, ascending `seq` ranges of balanced size; copies of
-    one event (same `seq`) always share a chunk. `chunks` defaults to the
-    session's shuffle partitions; a (book, chunk) group holds at most one
-    chunk's events, so size it like any shuffle partition."""
-    n = chunks or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one event (same `seq`) always share a chunk. A (book, chunk) group holds
+    at most one chunk's events, so the number of chunks grows with the feed;
+    the session's shuffle partitions are the least, to keep all cores busy."""
+    n = chunks or max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-feed.count() // CHUNK_EVENTS))
     return feed.repartitionByRange(n, "seq").withColumn("chunk", F.spark_partition_id())
 
 

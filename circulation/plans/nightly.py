@@ -39,21 +39,19 @@ def nightly_circulation_refresh(spark: SparkSession, root: str, as_of=None, out:
     po.too_large(totals, "member_id", "total_fines").write.parquet(os.path.join(out, "totals_too_large"))
     loans = po.loans_with_assessed_fines(db, assessed)
     written = {"reservations": holds, "members": members, "loan_records": loans}
-    keys = {"reservations": "reservation_id", "members": "member_id", "loan_records": "transaction_id"}
+    # The key of each table, and the columns that this batch sets.
+    updated = {
+        "reservations": ("reservation_id", "status"),
+        "members": ("member_id", "status", "total_fines"),
+        "loan_records": ("transaction_id", "fine_amount"),
+    }
     for name, df in written.items():
         df.write.parquet(os.path.join(out, name))
     parts = []
-    for name, key in keys.items():
+    for name, (key, *columns) in updated.items():
         new = spark.read.parquet(os.path.join(out, name))
-        old = db[name]
-        cols = [c for c in new.columns]
-        same = None
-        for c in cols:
-            e = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-            same = e if same is None else (same & e)
         # Exact repeated input rows are compared once per key.
-        o = old.dropDuplicates([key]).alias("o")
-        n = new.dropDuplicates([key]).alias("n")
-        changed = n.join(o, F.col(f"n.{key}") == F.col(f"o.{key}"), "left").where(~same).count()
+        n, o = (df.select(key, F.struct(*columns).alias(side)).dropDuplicates([key]) for df, side in ((new, "new"), (db[name], "old")))
+        changed = n.join(o, key).where(~F.col("new").eqNullSafe(F.col("old"))).count()
         parts.append((name, new.count(), changed))
     return spark.createDataFrame(parts, "table_name string, rows_written long, rows_changed long")
