@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.llm.rolling import Prefix, Texts, byte_codes, mix, runs, slices, window_mask, words
-from circulation.llm.sketch import CELLS, sketch
+from circulation.llm.sketch import cells_for, sketch
 from circulation.llm.store import Scratch, materialise
 
 
@@ -62,7 +62,7 @@ def deal(texts: Texts, window: Window) -> Dealt:
     return Dealt(own.first, own.last, grams[own.anchor], mix(prefix.spans(own.first, own.last + window.size) + place), offsets, prefix)
 
 
-def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cells: int = CELLS) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False) -> DataFrame:
     """The repeated windows of `docs` (key, doc_id, text) as `key`, `runs`: a list of first and last window.
 
     A window counts if it starts elsewhere too, in the same text or another;
@@ -70,10 +70,11 @@ def repeated_windows(docs: DataFrame, window: Window, earlier: bool = False, cel
     with a null doc_id then neither cause nor suffer removal.
     """
     with Scratch(docs.sparkSession, "repeats") as scratch:
-        return found_windows(docs, window, earlier, cells, scratch)
+        return found_windows(docs, window, earlier, scratch)
 
 
-def found_windows(docs: DataFrame, window: Window, earlier: bool, cells: int, scratch: Scratch) -> DataFrame:
+def found_windows(docs: DataFrame, window: Window, earlier: bool, scratch: Scratch) -> DataFrame:
+    cells = cells_for(docs, 1 / 8)
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for texts in slices(batch["text"]):
