@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from circulation.llm.components import components, groups
 from circulation.llm.rolling import Prefix, Texts, mix, slices, words
-from circulation.llm.sketch import CELLS, sketch
+from circulation.llm.sketch import cells_for, sketch
 from circulation.llm.store import Scratch, materialise
 
 COMMON = 16
@@ -51,7 +51,7 @@ def shingles(texts: Texts, size: int) -> Iterator[np.ndarray]:
             yield mix(prefix.spans(np.array([a]), np.array([b]))) if b > a else every[:0]
 
 
-def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int = CELLS, long: int = LONG) -> DataFrame:
+def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, long: int = LONG) -> DataFrame:
     """Group documents linked by 100 * intersection >= `percent` * union of their `size`-word shingle sets.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable
@@ -66,7 +66,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int
             yield np.concatenate(list(shingles(texts, size)))
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = sketch(docs.select("text"), counted, cells=2 * cells)
+    # A set stays if most of its shingles are reported, so one row is precise enough.
+    cells = cells_for(docs, 1 / 2, rows=1)
+    seen = sketch(docs.select("text"), counted, cells=cells, rows=1)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +88,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, cells: int
     with Scratch(docs.sparkSession, "shingles") as scratch:
         table = scratch.keep(docs.mapInArrow(described, "doc_id long, n_shingles long, node long, shingles binary"))
         sets = scratch.keep(table.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")))
-        links = similar_sets(sets, percent, cells, long, scratch)
+        links = similar_sets(sets, percent, cells // 4, long, scratch)
         grouped = groups(table.where("node is not null").select("node", F.col("doc_id").alias("member"), "n_shingles"), links)
         alone = table.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         return materialise(grouped.select(F.col("member").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")).unionByName(alone), "document-groups")
