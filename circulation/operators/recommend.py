@@ -6,8 +6,9 @@ every pair of books within each member's history, which is quadratic in the
 busiest (institutional) account. Instead the member-by-book borrow matrix is
 factorised with Spark MLlib's implicit-feedback ALS: books that share
 borrowers get close factors, and a member's score for a book is the product
-of their factors. Training is distributed by blocks of members and books;
-recommending is a blocked top-k per member.
+of their factors. Training is distributed by blocks of members and books.
+Recommending compares each block of members with all blocks of books in one
+task, which leaves out what they borrowed and passes on the best few only.
 
 ALS needs dense integer ids, so member and book ids are numbered with the
 exact, skew-safe `with_positions` and mapped back afterwards.
@@ -15,6 +16,10 @@ exact, skew-safe `with_positions` and mapped back afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,9 @@ from circulation.functions.ranking import with_positions
 from circulation.functions.text import iin
 from circulation.schema import TRANSACTION_TYPES
 
+#: Members or books in one block.
+BLOCK = 2048
+
 
 def borrow_matrix(db) -> DataFrame:
     """`member_id, book_id, borrows`: how often each member borrowed each
@@ -71,35 +79,78 @@ def co_borrowing_recommendations(
         nonnegative=True,
         coldStartStrategy="drop",
         seed=seed,
+        # Training drops the shuffle files of earlier iterations only when it checkpoints.
+        checkpointInterval=2,
     )
     model = als.fit(train)
 
-    # The best k books a member has not borrowed are among the model's best
-    # k + (books the member borrowed). Most members are asked for k + c
-    # candidates, c being the 99th percentile of history sizes; the few with
-    # longer histories are asked for k + their own maximum, so every member
-    # gets exactly min(k, books not yet borrowed) recommendations.
-    sizes = train.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    # Two scalars in one aggregate: the 99th percentile and the largest size.
-    p99, largest = sizes.agg(F.percentile_approx("n", 0.99, 1000), F.max("n")).first()
-    c = int(p99 or 0)
-    most = model.recommendForUserSubset(sizes.where(F.col("n") <= c).select("u"), k + c)
-    parts = [most]
-    if largest and largest > c:
-        heavy = sizes.where(F.col("n") > c).select("u")
-        parts.append(model.recommendForUserSubset(heavy, k + int(largest)))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    recs = recs.select("u", F.explode("recommendations").alias("r")).select(
-        "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score")
-    )
-    seen = train.select("u", "i")
-    fresh = recs.join(seen, ["u", "i"], "left_anti")
+    borrowed = train.groupBy(F.col("u").alias("id")).agg(F.collect_list("i").alias("borrowed"))
+    fresh = best_unborrowed(model.userFactors.join(borrowed, "id"), model.itemFactors, k)
     out = fresh.join(members.select(F.col("u").cast("int").alias("u"), "member_id"), "u").join(
         books.select(F.col("i").cast("int").alias("i"), "book_id"), "i"
     )
-    # At most k + c candidates (k + the largest history for heavy members) per member.
+    # At most k candidates per member.
     by_score = Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id")
     ranked = out.select("member_id", "book_id", "score", F.row_number().over(by_score).cast("int").alias("rank"))
     return ranked.where(F.col("rank") <= k)
+
+
+def packed(factors: DataFrame, prefix: str) -> DataFrame:
+    """Blocks of rows (id, features, and `borrowed` for members), each as one row of binary arrays, by ascending id."""
+    names = [f"{prefix}{c}" for c in ("id", "features", *(("sizes", "borrowed") if "borrowed" in factors.columns else ()))]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                part = batch.slice(start, BLOCK)
+                part = part.take(pa.array(np.argsort(np.asarray(part["id"]))))
+                arrays = [np.asarray(part["id"], np.int32), np.asarray(part["features"].flatten(), np.float32)]
+                if "borrowed" in part.schema.names:
+                    arrays += [np.asarray(part["borrowed"].value_lengths(), np.int32), np.asarray(part["borrowed"].flatten(), np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], names)
+
+    return factors.mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
+
+
+def best_unborrowed(members: DataFrame, books: DataFrame, k: int) -> DataFrame:
+    """For each member (id, features, borrowed) the `k` books (id, features) with the highest scores that are not in `borrowed`: `u, i, score`.
+
+    A task follows one block of members through all blocks of books and holds
+    only the best `k` so far, so what is written grows with the members and
+    not with the pairs.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ids, score, item = None, np.zeros(0, np.int32), np.zeros((0, k), np.float32), np.zeros((0, k), np.int32)
+
+        def found() -> pa.RecordBatch:
+            row, column = np.nonzero(score > -np.inf)
+            return pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(item[row, column]), pa.array(score[row, column].astype(np.float64))], ["u", "i", "score"])
+
+        for batch in batches:
+            for at in range(len(batch)):
+                u, features, sizes, borrowed, i, other = (batch[c][at].as_buffer() for c in ("u_id", "u_features", "u_sizes", "u_borrowed", "i_id", "i_features"))
+                if block is None or not u.equals(block):
+                    if block is not None:
+                        yield found()
+                    block = pa.py_buffer(u.to_pybytes())
+                    ids = np.frombuffer(block, np.int32)
+                    own = np.frombuffer(features.to_pybytes(), np.float32).reshape(len(ids), -1)
+                    rows, taken = np.repeat(np.arange(len(ids)), np.frombuffer(sizes, np.int32)), np.frombuffer(borrowed.to_pybytes(), np.int32)
+                    score, item = np.full((len(ids), k), -np.inf, np.float32), np.zeros((len(ids), k), np.int32)
+                books_ = np.frombuffer(i, np.int32)
+                scores = own @ np.frombuffer(other, np.float32).reshape(len(books_), -1).T
+                place = np.minimum(np.searchsorted(books_, taken), len(books_) - 1)
+                hit = books_[place] == taken
+                scores[rows[hit], place[hit]] = -np.inf
+                better = np.flatnonzero(scores.max(axis=1) > score.min(axis=1))
+                both = np.concatenate([score[better], scores[better]], axis=1)
+                top = np.argpartition(-both, k - 1, axis=1)[:, :k]
+                known = np.concatenate([item[better], np.broadcast_to(books_, (len(better), len(books_)))], axis=1)
+                score[better], item[better] = np.take_along_axis(both, top, 1), np.take_along_axis(known, top, 1)
+        if block is not None:
+            yield found()
+
+    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism
+    pairs = packed(members, "u_").repartition(tasks).crossJoin(packed(books, "i_").repartition(1).hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(best, "u int, i int, score double")

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,3 +26,21 @@ def test_recommendations_find_held_out_borrows(spark):
     assert per_member.where("n < 10").count() == 0
     assert per_member.count() == train.select("member_id").distinct().count()
     assert recs.join(train, ["member_id", "book_id"]).count() == 0
+
+
+def test_best_unborrowed_books_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(rc, "BLOCK", 7)
+    rnd = np.random.default_rng(3)
+    members, books = rnd.random((30, 4), np.float32), rnd.random((40, 4), np.float32)
+    # One member has borrowed all books but three, another one all.
+    borrowed = [sorted(rnd.choice(40, n, replace=False).tolist()) for n in [37, 40, *rnd.integers(0, 9, 28)]]
+    left = spark.createDataFrame([(u, f.tolist(), b) for u, (f, b) in enumerate(zip(members, borrowed, strict=True))], "id int, features array<float>, borrowed array<int>")
+    right = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(books)], "id int, features array<float>")
+    best = rc.best_unborrowed(left, right, 5).collect()
+    expected = set()
+    for u, scores in enumerate(members @ books.T):
+        free = [i for i in np.argsort(-scores).tolist() if i not in borrowed[u]]
+        expected |= {(u, i) for i in free[:5]}
+    # No more than the wanted rows leave the comparison, however long a history is.
+    assert len(best) == len(expected)
+    assert {(r.u, r.i) for r in best} == expected
