@@ -87,6 +87,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, long: int
 
     with Scratch(docs.sparkSession, "shingles") as scratch:
         table = scratch.keep(docs.mapInArrow(described, "doc_id long, n_shingles long, node long, shingles binary"))
+        seen.drop()
         sets = scratch.keep(table.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles")))
         links = similar_sets(sets, percent, cells // 4, long, scratch)
         grouped = groups(table.where("node is not null").select("node", F.col("doc_id").alias("member"), "n_shingles"), links)
@@ -119,6 +120,8 @@ def similar_sets(sets: DataFrame, percent: int, cells: int, long: int, scratch:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)], ["shingle", "node", "n", "found", "place"])
 
     lists = scratch.keep(sets.mapInArrow(indexed, "shingle long, node long, n int, found int, place int"))
+    seen.drop()
+    common.drop()
     placed, links = lists.withColumn("component", F.col("node")), None
     for turn in range(TURNS):
         # The set with the smallest share of shingles of its own leads first, then any other.

@@ -95,6 +95,7 @@ def found_windows(docs: DataFrame, window: Window, earlier: bool, scratch: Scrat
 
     place = "key long, doc_id long, first int"
     table = scratch.keep(docs.mapInArrow(candidates, f"{place}, last int, cover int, rank long"))
+    seen.drop()
     specimen = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")) if earlier else F.min("key")
     more = [F.min("doc_id").alias("owner")] if earlier else []
     kinds = table.groupBy("rank").agg(F.min("cover").alias("cover"), F.count(F.lit(1)).alias("n"), specimen.alias("specimen"), *more)
@@ -119,6 +120,7 @@ def found_windows(docs: DataFrame, window: Window, earlier: bool, scratch: Scrat
                 yield located(batch, texts, found.offsets, at, {"window": lambda _: pa.array(found.prefix.spans(at, at + window.size).view(np.int64))})
 
     windows = scratch.keep(docs.mapInArrow(single, f"{place}, window long"))
+    wanted.drop()
     if earlier:
         known = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other")).where("other > owner").select("window", "owner")
     else:

@@ -36,6 +36,10 @@ class Sketch:
         self.packed, self.cells, self.rows = packed, cells, rows
         self.bits: np.ndarray | None = None
 
+    def drop(self) -> None:
+        """Free it on the driver and the executors, once all that asks it is written."""
+        self.packed.destroy()
+
     def reported(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether it may have reached the wanted count."""
         if self.bits is None:
