@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from circulation.functions import stock
 from circulation.functions.loans import open_loans
 from circulation.functions.ranking import with_positions
-
-#: The events that one task folds at a time, at most about this many.
-CHUNK_EVENTS = 500_000
+from circulation.runtime import parts_for
 
 
 def apply_borrows(db) -> DataFrame:
@@ -71,8 +69,7 @@ def _chunked(feed: DataFrame, chunks: int | None = None) -> DataFrame:
     one event (same `seq`) always share a chunk. A (book, chunk) group holds
     at most one chunk's events, so the number of chunks grows with the feed;
     the session's shuffle partitions are the least, to keep all cores busy."""
-    n = chunks or max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-feed.count() // CHUNK_EVENTS))
-    return feed.repartitionByRange(n, "seq").withColumn("chunk", F.spark_partition_id())
+    return feed.repartitionByRange(chunks or parts_for(feed), "seq").withColumn("chunk", F.spark_partition_id())
 
 
 @dataclass

@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.schema import BOUNDED_TABLES
 
+#: The rows that one task sorts, groups or folds at a time, about this many at most.
+TASK_ROWS = 500_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -36,6 +41,39 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "circulation-runs", job, uuid.uuid4().hex)
 
 
+def parts_for(df: DataFrame) -> int:
+    """How many parts a stored table should be dealt into so that a task's share does not grow with it.
+
+    The session's shuffle partitions are the least, to keep all cores busy."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // TASK_ROWS))
+
+
+@contextmanager
+def small_tasks(largest: DataFrame) -> Iterator[None]:
+    """Queries that run in this block read and group little in each task, however large the `largest` table is.
+
+    Adaptive execution joins partitions by their compressed size, in which
+    millions of keys look small, and grouping them takes many times as much memory.
+    """
+    conf = largest.sparkSession.conf
+    wanted = {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts_for(largest)),
+    }
+    before = {name: conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
 def small(df: DataFrame, table: str) -> DataFrame:
     """Broadcast hint for the lookup tables whose size is fixed by the
     library's setup (genres, publishers, tiers, staff); any other table is

@@ -10,7 +10,7 @@ from conftest import data_dir
 from library import day, library, rows
 
 from circulation.operators.holds import fulfilled_holds
-from circulation.operators.purchases import copies_to_buy
+from circulation.operators.purchases import copies_lacking, copies_to_buy
 from circulation.operators.search_index import books_with_words
 from circulation.plans import inventory, maintenance, policies
 from circulation.sources import load_db
@@ -117,6 +117,25 @@ def test_exactly_the_allowed_share_is_enough(spark):
     assert sorted(tuple(r) for r in copies_to_buy(db).collect()) == [(11, 20, 17, 16), (12, 0, 0, 0), (13, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_one_pass_tells_what_any_number_of_copies_meets(spark, parts):
+    """Borrows and returns made up so that the busy book goes on over several chunks."""
+    rnd = random.Random(5)
+    events = [(book, seq, rnd.random() < (0.6 if seq < 300 else 0.45), total, out) for book, n, total, out in [(1, 9, 2, 2), (2, 700, 4, 1), (3, 30, 0, 0)] for seq in range(n)]
+    got = defaultdict(list)
+    for book, more in copies_lacking(spark.createDataFrame(events, "book_id long, seq long, borrow boolean, total long, out long"), parts).collect():
+        got[book].append(more)
+    for book in got:
+        own = [e for e in events if e[0] == book]
+        for more in range(max(got[book]) + 2):
+            copies, unmet = own[0][3] - own[0][4] + more, 0
+            for _, _, borrow, total, _ in own:
+                unmet += borrow and copies == 0
+                copies = min(max(copies + (-1 if borrow else 1), 0), total + more)
+            assert unmet == sum(m > more for m in got[book])
+        assert len(got[book]) == sum(e[2] for e in own)
+
+
 def words_by_hand(text):
     kept = [c for c in unicodedata.normalize("NFD", (text or "").casefold()) if unicodedata.category(c) != "Mn"]
     return "".join(c if unicodedata.category(c)[0] in "LMN" else "\n" for c in kept).split("\n")
