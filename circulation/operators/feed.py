@@ -7,12 +7,19 @@ question of "latest"; `event_time` is only when a change happened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.functions.loans import unique_loans
+from circulation.runtime import parts_for, shared_dir
 
 STATE_COLUMNS = ("transaction_id", "book_id", "transaction_type", "return_date", "last_seq")
+#: Before the time of any event, in microseconds.
+NEVER = -(1 << 63)
 
 
 def merge_feed_into_loans(feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
@@ -112,30 +119,33 @@ def late_feed_events(feed: DataFrame) -> DataFrame:
     """Events applied after an event that happened later: for each, the lag
     behind the latest `event_time` among events with a smaller `seq`.
 
-    The running maximum over `seq` is computed in balanced `seq` chunks: a
-    window inside each chunk, plus the maximum of all earlier chunks from a
-    small per-chunk summary, so no window spans the whole feed."""
-    ev = feed.select("seq", "transaction_id", "book_id", "event_time")
-    chunked = ev.repartitionByRange("seq").withColumn("_chunk", F.spark_partition_id()).dropDuplicates(["seq"])
-    from circulation.runtime import shared_dir
-
+    The feed is sorted into consecutive chunks, more of them the longer it is.
+    Each is read once in order, beginning with the latest time of all earlier
+    chunks, so no task holds more than a chunk and no window spans the feed."""
+    events = feed.select("seq", "transaction_id", "book_id", F.unix_micros("event_time").alias("at"))
     shared_dir(feed.sparkSession)
-    chunked = chunked.checkpoint(eager=True)
-    inside = chunked.withColumn(
-        "_prev",
-        F.max("event_time").over(Window.partitionBy("_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    per_chunk = chunked.groupBy("_chunk").agg(F.max("event_time").alias("_m"))
-    earlier = per_chunk.select(
-        "_chunk",
-        F.max("_m").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    j = inside.join(earlier, "_chunk")
-    latest = F.greatest(F.col("_prev"), F.col("_before"))
-    lag = (F.unix_micros(latest) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
-    return j.where(latest > F.col("event_time")).select(
-        "seq", "transaction_id", "book_id", "event_time", lag.cast("double").alias("lateness_seconds")
-    )
+    events = events.repartitionByRange(parts_for(feed), "seq").sortWithinPartitions("seq").withColumn("chunk", F.spark_partition_id()).checkpoint()
+    before, latest = {}, NEVER
+    for chunk, at in sorted(events.where("at is not null").groupBy("chunk").agg(F.max("at")).collect()):
+        before[chunk], latest = latest, max(latest, at)
+
+    def late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            if latest is None:
+                latest = before.get(batch["chunk"][0].as_py(), NEVER)
+            seq, at = batch["seq"].to_numpy(), batch["at"].fill_null(NEVER).to_numpy()
+            reached = np.maximum.accumulate(np.r_[latest, at])
+            first = np.r_[seq[0] != last, seq[1:] != seq[:-1]]  # copies of an event follow it
+            found = pa.array(first & (at > NEVER) & (reached[:-1] > at))
+            latest, last = reached[-1], seq[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(reached[:-1])], [*batch.schema.names[:4], "latest"]).filter(found)
+
+    found = events.mapInArrow(late, "seq long, transaction_id long, book_id long, at long, latest long")
+    lag = (F.col("latest") - F.col("at")) / F.lit(1_000_000.0)
+    return found.select("seq", "transaction_id", "book_id", F.timestamp_micros("at").alias("event_time"), lag.cast("double").alias("lateness_seconds"))
 
 
 LATE_FEED_EVENTS_SQL = """

@@ -1,8 +1,10 @@
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from circulation import runtime
 from circulation.operators import feed as fd
 from circulation.plans import feed as feed_jobs
 from circulation.plans import integrity
@@ -33,3 +35,20 @@ def test_audit_job_writes_violations_and_counts(spark, odd):
     v = integrity.integrity_audit(spark, odd, out=os.path.join(out, "run"))
     counts = spark.read.parquet(os.path.join(out, "run", "violation_counts"))
     assert counts.agg(F.sum("violations")).first()[0] == v.count() > 0
+
+
+def test_late_events_are_found_in_more_chunks_the_longer_the_feed(spark, monkeypatch):
+    """Made-up events, some delivered twice and some without a time."""
+    monkeypatch.setattr(runtime, "TASK_ROWS", 20)
+    rnd = random.Random(1)
+    events = [(i, i, 1, rnd.choice([None, *range(i, i + 60)])) for i in range(600)]
+    feed = spark.createDataFrame(events + events[::7], "seq long, transaction_id long, book_id long, at long").withColumn("event_time", F.timestamp_seconds("at"))
+    want, latest = {}, -1
+    for seq, _, _, at in events:
+        if at is not None:
+            if at < latest:
+                want[seq] = float(latest - at)
+            latest = max(latest, at)
+    late = fd.late_feed_events(feed)
+    assert late.rdd.getNumPartitions() > 30
+    assert sorted((r.seq, r.lateness_seconds) for r in late.collect()) == sorted(want.items())
