@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from circulation.operators import integrity as ic
-from circulation.runtime import run_dir
+from circulation.runtime import run_dir, small_tasks
 from circulation.sources import load_db
 
 
@@ -48,9 +48,10 @@ def integrity_audit(spark: SparkSession, root: str, out: str | None = None) -> D
     """Write every violation and the per-rule counts; return the violations
     as written."""
     out = out or run_dir(spark, "integrity_audit")
-    violations = ic.integrity_audit(load_db(spark, root))
+    db = load_db(spark, root)
     vpath = os.path.join(out, "violations")
-    violations.write.parquet(vpath)
+    with small_tasks(db["loan_records"]):
+        ic.integrity_audit(db).write.parquet(vpath)
     written = spark.read.parquet(vpath)
     ic.violation_counts(written).coalesce(1).write.parquet(os.path.join(out, "violation_counts"))
     return written

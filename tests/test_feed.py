@@ -2,6 +2,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from circulation import runtime
@@ -52,3 +53,21 @@ def test_late_events_are_found_in_more_chunks_the_longer_the_feed(spark, monkeyp
     late = fd.late_feed_events(feed)
     assert late.rdd.getNumPartitions() > 30
     assert sorted((r.seq, r.lateness_seconds) for r in late.collect()) == sorted(want.items())
+
+
+@pytest.mark.parametrize("job", [integrity.integrity_audit])
+def test_tasks_of_an_audit_do_not_grow_with_the_tables(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 10)
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    module, seen = integrity.ic, []
+    audit = module.integrity_audit
+
+    def watched(db):
+        seen.append([spark.conf.get(n, None) for n in names])
+        return audit(db)
+
+    monkeypatch.setattr(module, "integrity_audit", watched)
+    before = [spark.conf.get(n, None) for n in names]
+    job(spark, sf001)
+    assert seen == [["16m", "4m", str(-(-load_db(spark, sf001)["loan_records"].count() // 10))]]
+    assert [spark.conf.get(n, None) for n in names] == before
