@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from circulation import runtime
 from circulation.operators import feed as fd
 from circulation.plans import feed as feed_jobs
-from circulation.plans import integrity
+from circulation.plans import integrity, load
 from circulation.sources import load_db
 
 
@@ -55,11 +55,11 @@ def test_late_events_are_found_in_more_chunks_the_longer_the_feed(spark, monkeyp
     assert sorted((r.seq, r.lateness_seconds) for r in late.collect()) == sorted(want.items())
 
 
-@pytest.mark.parametrize("job", [integrity.integrity_audit])
+@pytest.mark.parametrize("job", [integrity.integrity_audit, load.load_library_dataset])
 def test_tasks_of_an_audit_do_not_grow_with_the_tables(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(runtime, "TASK_ROWS", 10)
     names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
-    module, seen = integrity.ic, []
+    module, seen = (integrity.ic if job is integrity.integrity_audit else load), []
     audit = module.integrity_audit
 
     def watched(db):
