@@ -30,9 +30,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are near duplicates, directly or through others, keep the one with the smallest id. Rows that repeat id and text go too."""
-    first = jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("same"))
-    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "same"]).select("row.*")
+    # The join and the removal of copies both go by these two, which are never null, so that texts are shuffled only once.
+    number = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("unnumbered")]
+    first = jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*number)
+    rows = docs.select(F.struct("*").alias("row"), *number, F.xxhash64("text").alias("same"))
+    return rows.join(first, ["id", "unnumbered"], "left_semi").dropDuplicates(["id", "unnumbered", "same"]).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,3 +40,28 @@ def test_stages_and_run(spark, tmp_path):
     texts = {r["doc_id"]: r["text"] for r in kept["mixing"]}
     assert all(joined(list(r["ids"]), pieces.texts) == texts[r["doc_id"]] for r in kept["encoding"])
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(single)
+
+
+def test_removing_near_duplicates_shuffles_texts_once(spark, capsys):
+    docs = documents(spark)
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        capsys.readouterr()
+        kept.explain()
+        # One for the documents, one for the ids to keep.
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+        # Null and empty texts are in no group, so they stay.
+        assert sorted(r["doc_id"] for r in kept.collect()) == [*range(32), 41, 42, 43]
+    finally:
+        spark.conf.set(joins, before)
+
+
+def test_near_duplicates_without_an_id(spark):
+    """A missing id is not the id 0, and rows without one differ by their texts."""
+    texts = [" ".join(f"{word}{i}" for i in range(20)) for word in "abc"]
+    rows = [(0, texts[0]), (0, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[2])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0, r["text"]) for r in kept) == [(False, 0, texts[0]), (False, 5, texts[2]), (True, 0, texts[1]), (True, 0, texts[2])]
